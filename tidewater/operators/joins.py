@@ -46,10 +46,6 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str], how: str = "
     return facts.join(dim, on, how)
 
 
-def with_window_start(df: DataFrame, ts: str, size: str, name: str = "window_start") -> DataFrame:
-    return df.withColumn(name, F.window(ts, size).start)
-
-
 def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, size_ms: int,
                 slide_ms: int | None = None, how: str = "inner") -> DataFrame:
     """Join rows of equal ``key`` that share a tumbling (or sliding) window; adds ``window_start``.
@@ -73,16 +69,6 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
     return joined.withColumn("window_start", F.timestamp_millis(F.col("_tw_ws"))).drop("_tw_ws")
 
 
-def session_pairs(left: DataFrame, right: DataFrame, key: str, sessions_of) -> DataFrame:
-    """Tag both sides, form sessions over their union with ``sessions_of``, then pair within sessions."""
-    tagged = (left.withColumn("_tw_side", F.lit(0))
-              .unionByName(right.withColumn("_tw_side", F.lit(1)), allowMissingColumns=True))
-    sessioned = sessions_of(tagged)
-    l_rows = sessioned.where(F.col("_tw_side") == 0).select(key, "session_start", *[c for c in left.columns if c != key])
-    r_rows = sessioned.where(F.col("_tw_side") == 1).select(key, "session_start", *[c for c in right.columns if c != key])
-    return l_rows.join(r_rows, [key, "session_start"])
-
-
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ms: str, right_ms: str,
                   lo_ms: int, hi_ms: int) -> DataFrame:
     """Pairs with equal ``key`` and ``left_ms + lo_ms <= right_ms <= left_ms + hi_ms``.
