@@ -22,9 +22,16 @@ def json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def is_object(v: Column) -> Column:
-    """True when the whole payload is one JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def is_object(v: Column, payload: Column | None = None) -> Column:
+    """True when the whole payload is one JSON object.
+
+    The parser stops after the first complete value, so text after the
+    closing brace is caught by requiring the payload to end with it.
+    """
+    whole = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    if payload is not None:
+        whole = whole & F.coalesce(F.rtrim(payload).endswith("}"), F.lit(False))
+    return whole
 
 
 def json_bigint(v: Column, path: str) -> Column:

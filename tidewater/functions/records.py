@@ -80,7 +80,7 @@ def behavior_value(value: Column) -> dict[str, Column]:
 def session_payload(payload: Column) -> dict[str, Column]:
     """Decode one client log object; all fields are null when it is corrupt."""
     v = J.parse(payload)
-    whole = J.is_object(v)
+    whole = J.is_object(v, payload)
     fields = {
         "guid": J.json_bigint(v, "$.guid"),
         "session_id": J.json_string(v, "$.sessionId"),
@@ -97,7 +97,7 @@ def session_checks(payload: Column) -> Column:
     """First failed check of a client log line, or null when it is valid."""
     v = J.parse(payload)
     return (
-        F.when(~J.is_object(v), F.lit("malformed"))
+        F.when(~J.is_object(v, payload), F.lit("malformed"))
         .when(~J.json_present(v, "$.guid"), F.lit("missing_guid"))
         .when(~J.json_present(v, "$.eventId"), F.lit("missing_event"))
         .when(~J.is_json_number(v, "$.eventTime"), F.lit("bad_time"))
@@ -126,7 +126,7 @@ REG_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 def user_payload(payload: Column) -> dict[str, Column]:
     """Decode a user profile object with a fixed nested schema."""
     v = J.parse(payload)
-    whole = J.is_object(v)
+    whole = J.is_object(v, payload)
     reg_text = J.json_string(v, "$.regTime")
     fields = {
         "id": J.json_bigint(v, "$.id"),
