@@ -8,7 +8,6 @@ earlier rows, so the results do not depend on batching.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +23,6 @@ from tidewater.operators.ordering import (
 ALERT_SCHEMA = "brand_id bigint, amount double, deadline_ms bigint"
 
 
-def rising_runs(rows: pd.DataFrame, hold_ms: int) -> list[tuple[float, int]]:
-    """Alerts ``(amount, deadline)`` of one key's rows, sorted, starting from empty state.
-
-    ``rows`` has ``amount``, ``ts`` and ``hw`` (the watermark in force when
-    the row arrives).  Before a row, a set deadline below its watermark fires.
-    A row not lower than the stored amount stores it and, without a deadline,
-    sets one ``hold_ms`` after its time; a lower row clears the state.  At the
-    end of the rows a set deadline fires.
-    """
-    out: list[tuple[float, int]] = []
-    stored, deadline = 0.0, 0
-    for amount, ts, hw in zip(rows["amount"].to_numpy(), rows["ts"].to_numpy(), rows["hw"].to_numpy()):
-        if deadline and hw == hw and deadline < hw:  # hw == hw is false for NaN (no watermark yet)
-            out.append((stored, deadline))
-            stored, deadline = 0.0, 0
-        if amount >= stored:
-            stored = float(amount)
-            if not deadline:
-                deadline = int(ts) + hold_ms
-        else:
-            stored, deadline = 0.0, 0
-    if deadline:
-        out.append((stored, deadline))
-    return out
-
-
 def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str, hold_ms: int) -> DataFrame:
     """Alert per key when ``value`` has not fallen for ``hold_ms`` of event time.
 
@@ -61,9 +34,10 @@ def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str,
     * before a row whose watermark is more than ``hold_ms`` past every earlier
       event time of its key (any deadline set earlier has fired).
 
-    Segments are numbered with a prefix scan, then each ``(key, segment)``
-    runs the state machine in one pandas call.  A key with neither kind of
-    reset point stays one group.
+    Segments are numbered with a prefix scan and spread over partitions by
+    ``(key, segment)``; each partition is sorted and streamed through the
+    state machine in Arrow batches.  A key with neither kind of reset point
+    stays one segment.
     """
     rows = events.where(F.col(value).isNotNull())
     with_hw = with_high_water(rows, order, ts)
@@ -80,14 +54,43 @@ def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str,
                            F.col(value).cast("double").alias("amount"), F.col(ts).alias("ts"),
                            F.col("hw").cast("double").alias("hw"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("o")
-        alerts = rising_runs(pdf, hold_ms)
-        k = int(pdf["k"].iloc[0])
-        return pd.DataFrame({"brand_id": [k] * len(alerts), "amount": [a for a, _ in alerts],
-                             "deadline_ms": [d for _, d in alerts]})
-
-    out = work.groupBy("k", "seg").applyInPandas(run, ALERT_SCHEMA)
+    def run(batches):
+        # Rows arrive sorted by (key, segment, order); each (key, segment)
+        # starts from empty state.  Before a row, a set deadline below the
+        # row's watermark fires; a row not lower than the stored amount
+        # stores it (and, without a deadline, sets one hold_ms after its
+        # time); a lower row clears the state.  Deadlines still set when a
+        # segment ends fire.
+        import pandas as pd
+
+        group, stored, deadline = None, 0.0, 0
+        for pdf in batches:
+            out_k, out_a, out_d = [], [], []
+            cols = zip(pdf["k"].to_numpy(), pdf["seg"].to_numpy(), pdf["amount"].to_numpy(),
+                       pdf["ts"].to_numpy(), pdf["hw"].to_numpy())
+            for k, seg, amount, ts, hw in cols:
+                if (k, seg) != group:
+                    if deadline:
+                        out_k.append(group[0]), out_a.append(stored), out_d.append(deadline)
+                    group, stored, deadline = (k, seg), 0.0, 0
+                if deadline and hw == hw and deadline < hw:  # hw != hw only for NaN: no watermark yet
+                    out_k.append(k), out_a.append(stored), out_d.append(deadline)
+                    stored, deadline = 0.0, 0
+                if amount >= stored:
+                    stored = float(amount)
+                    if not deadline:
+                        deadline = int(ts) + hold_ms
+                else:
+                    stored, deadline = 0.0, 0
+            yield pd.DataFrame({"brand_id": pd.Series(out_k, dtype="int64"), "amount": pd.Series(out_a, dtype="float64"),
+                                "deadline_ms": pd.Series(out_d, dtype="int64")})
+        if deadline:
+            yield pd.DataFrame({"brand_id": pd.Series([group[0]], dtype="int64"),
+                                "amount": pd.Series([stored], dtype="float64"),
+                                "deadline_ms": pd.Series([deadline], dtype="int64")})
+
+    ordered = work.repartition("k", "seg").sortWithinPartitions("k", "seg", "o")
+    out = ordered.mapInPandas(run, ALERT_SCHEMA)
     return out.withColumnRenamed("brand_id", key) if key != "brand_id" else out
 
 

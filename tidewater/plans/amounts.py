@@ -591,36 +591,3 @@ FROM (SELECT brand_status, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day,
              CAST((event_ms // 3600000) % 24 AS INTEGER) AS hour FROM {DEDUP_EVENTS})
 GROUP BY GROUPING SETS ((brand_status, day), (brand_status, hour), (day), ())
 """
-
-
-JOBS = {
-    "map_project": map_project,
-    "filter_rows": filter_rows,
-    "flat_map_filter": flat_map_filter,
-    "brand_status_split": brand_status_split,
-    "event_dedup": event_dedup,
-    "running_sum": running_sum_job,
-    "running_count_global": running_count_global,
-    "running_max_by": running_max_by,
-    "running_min": running_min_job,
-    "running_reduce": running_reduce,
-    "state_list": state_list,
-    "state_aggregating": state_aggregating,
-    "udaf_mergeable": udaf_mergeable,
-    "window_tumbling": window_tumbling,
-    "window_sliding": window_sliding,
-    "window_cumulate": window_cumulate,
-    "window_aggregate": window_aggregate,
-    "window_apply": window_apply,
-    "window_top_n": window_top_n,
-    "window_count_tumbling": window_count_tumbling,
-    "window_count_sliding": window_count_sliding,
-    "window_trigger_evict": window_trigger_evict,
-    "watermark_bounded": watermark_bounded,
-    "late_window_counts": late_window_counts,
-    "window_late_rows": window_late_rows,
-    "global_window_counts": global_window_counts,
-    "brand_hourly_revenue": brand_hourly_revenue,
-    "agg_cube": agg_cube,
-    "agg_grouping_sets": agg_grouping_sets,
-}

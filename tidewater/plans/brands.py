@@ -253,16 +253,3 @@ def catalog_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     if "brand_info" not in tables or not catalogs:
         raise RuntimeError(f"catalog table {name} is not listed")
     return reader.table(name).select(*[f.name for f in BRAND_INFO.fields])
-
-
-JOBS = {
-    "scan_values": scan_values,
-    "brand_cdc_mirror": brand_cdc_mirror,
-    "sink_jdbc_exactly_once": sink_jdbc_exactly_once,
-    "sink_upsert_log": sink_upsert_log,
-    "scan_wide_column": scan_wide_column,
-    "brand_change_stats": brand_change_stats,
-    "brand_table_sync": brand_table_sync,
-    "jdbc_table_scan": jdbc_table_scan,
-    "catalog_table_scan": catalog_table_scan,
-}

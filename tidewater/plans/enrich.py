@@ -268,17 +268,3 @@ s AS (SELECT *, last_value(st IGNORE NULLS) OVER (PARTITION BY brand_id ORDER BY
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur FROM u)
 SELECT event_offset, brand_id, amount, cur.s AS status_seen FROM s WHERE kind = 1
 """
-
-
-JOBS = {
-    "broadcast_enrich": broadcast_enrich,
-    "join_lookup": join_lookup,
-    "join_tumbling": join_tumbling,
-    "join_sliding": join_sliding,
-    "join_window_outer": join_window_outer,
-    "join_session": join_session,
-    "join_interval": join_interval,
-    "join_temporal": join_temporal,
-    "cogroup_window": cogroup_window,
-    "brand_activity_connect": brand_activity_connect,
-}

@@ -177,15 +177,3 @@ r AS (SELECT recv_seq,
       FROM c)
 SELECT recv_seq, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason FROM r
 """
-
-
-JOBS = {
-    "parse_json": parse_json,
-    "session_event_counts": session_event_counts,
-    "session_event_changelog": session_event_changelog,
-    "window_distinct_users": window_distinct_users,
-    "window_distinct_users_approx": window_distinct_users_approx,
-    "watermark_ascending": watermark_ascending,
-    "window_session": window_session,
-    "session_log_validate": session_log_validate,
-}

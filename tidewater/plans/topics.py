@@ -261,18 +261,3 @@ SELECT b.topic_partition, b.topic_offset, p.topic_partition AS profile_partition
        b.user_id, b.behavior, p.name
 FROM {BEHAVIOR_DECODED_SQL} b JOIN {USER_DECODED_SQL} p ON p.id = b.user_id AND NOT p.corrupt
 """
-
-
-JOBS = {
-    "behavior_topic_decode": behavior_topic_decode,
-    "behavior_upsert_table": behavior_upsert_table,
-    "agg_rollup": agg_rollup,
-    "window_processing_time": window_processing_time,
-    "state_map": state_map,
-    "user_profile_decode": user_profile_decode,
-    "user_friends_flatten": user_friends_flatten,
-    "computed_columns": computed_columns,
-    "user_latest_profile": user_latest_profile,
-    "user_profile_wide_column": user_profile_wide_column,
-    "join_regular": join_regular,
-}
