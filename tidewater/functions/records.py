@@ -77,9 +77,9 @@ def behavior_value(value: Column) -> dict[str, Column]:
 # ---------------------------------------------------------------- client session log
 
 
-def session_payload(payload: Column) -> dict[str, Column]:
+def session_payload(payload: Column, parsed: Column | None = None) -> dict[str, Column]:
     """Decode one client log object; all fields are null when it is corrupt."""
-    v = J.parse(payload)
+    v = parsed if parsed is not None else J.parse(payload)
     whole = J.is_object(v, payload)
     fields = {
         "guid": J.json_bigint(v, "$.guid"),
@@ -105,9 +105,14 @@ def session_checks(payload: Column) -> Column:
 
 
 def decode_session_log(log: DataFrame) -> DataFrame:
-    """recv_seq, recv_ts and the decoded fields of every client log row."""
-    cols = session_payload(F.col("payload"))
-    return log.select("recv_seq", "recv_ts", *[c.alias(n) for n, c in cols.items()])
+    """recv_seq, recv_ts and the decoded fields of every client log row.
+
+    The payload is parsed once in its own projection; the optimizer keeps
+    that projection because inlining would repeat the parse per field.
+    """
+    parsed = log.select("recv_seq", "recv_ts", "payload", J.parse(F.col("payload")).alias("_v"))
+    cols = session_payload(F.col("payload"), F.col("_v"))
+    return parsed.select("recv_seq", "recv_ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def countable_sessions(log: DataFrame) -> DataFrame:
@@ -123,9 +128,9 @@ FRIENDS_TYPE = "array<struct<name:string,info:struct<addr:string,gender:string>>
 REG_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def user_payload(payload: Column) -> dict[str, Column]:
+def user_payload(payload: Column, parsed: Column | None = None) -> dict[str, Column]:
     """Decode a user profile object with a fixed nested schema."""
-    v = J.parse(payload)
+    v = parsed if parsed is not None else J.parse(payload)
     whole = J.is_object(v, payload)
     reg_text = J.json_string(v, "$.regTime")
     fields = {
@@ -145,6 +150,9 @@ def user_payload(payload: Column) -> dict[str, Column]:
 
 
 def decode_user_topic(topic: DataFrame) -> DataFrame:
-    cols = user_payload(F.col("payload"))
-    return topic.select("topic_partition", "topic_offset", "msg_ts", "msg_key",
-                        *[c.alias(n) for n, c in cols.items()])
+    """Position, broker metadata and the decoded profile of every user record (payload parsed once)."""
+    parsed = topic.select("topic_partition", "topic_offset", "msg_ts", "msg_key", "payload",
+                          J.parse(F.col("payload")).alias("_v"))
+    cols = user_payload(F.col("payload"), F.col("_v"))
+    return parsed.select("topic_partition", "topic_offset", "msg_ts", "msg_key",
+                         *[c.alias(n) for n, c in cols.items()])

@@ -15,10 +15,10 @@ stream runs agree.  The high-water mark comes from the skew-safe prefix scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordering import running_count, segmented_scan, with_high_water
+from tidewater.operators.ordering import with_high_water
 
 
 def window_end_ms(ts_ms, size_ms: int):
@@ -53,7 +53,9 @@ def late_window_counts(classified: DataFrame, keys: list[str], order: str) -> Da
     on_time = (counted.where(F.col("kind") == "on_time").groupBy(*group)
                .agg(F.count(F.lit(1)).alias("cnt")))
     late = counted.where(F.col("kind") == "late")
-    late_running = segmented_scan(late, group, [order], {"n_late": running_count()})
+    # A (key, window) group holds at most the rows of one key in one window, so
+    # a plain window over it stays bounded.
+    late_running = late.withColumn("n_late", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
     late_rows = (late_running.join(on_time.withColumnRenamed("cnt", "_on_time"), group, "left")
                  .select(*group, F.lit("late").alias("kind"), F.col(order).alias("trigger_offset"),
                          (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("n_late")).alias("cnt")))

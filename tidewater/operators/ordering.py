@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (
     Running,
+    bucket_expr,
     first_value,
     last_value,
     plan_cuts,
@@ -25,7 +26,8 @@ from tidewater.operators.scan import (
 
 __all__ = [
     "Running", "first_value", "last_value", "running_count", "running_max", "running_min",
-    "running_sum", "segmented_scan", "with_high_water", "bounded_frame_list", "distinct_rows",
+    "running_sum", "segmented_scan", "plan_cuts", "with_high_water", "bounded_frame_list", "distinct_rows",
+    "running_metrics",
 ]
 
 
@@ -35,7 +37,7 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_high_water(df: DataFrame, order: str, ts: str, name: str = "hw",
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, cuts: list[int] | None = None) -> DataFrame:
     """Add ``name``: the largest ``ts`` among all rows earlier in ``order`` (null for the first).
 
     This is the watermark a single ordered stream would have seen just before
@@ -43,7 +45,7 @@ def with_high_water(df: DataFrame, order: str, ts: str, name: str = "hw",
     dropped in the same shuffle.
     """
     return segmented_scan(df, [], [order], {name: running_max(F.col(ts), inclusive=False)},
-                          buckets=buckets, distinct_on=[order])
+                          buckets=buckets, distinct_on=[order], cuts=cuts)
 
 
 def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value: Column,
@@ -96,15 +98,11 @@ def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value
 
 
 def _bucket_of(x: Column, cuts: list[int]) -> Column:
-    from tidewater.operators.scan import _bucket_expr
-
-    return _bucket_expr(x, cuts) if cuts else F.lit(0)
+    return bucket_expr(x, cuts) if cuts else F.lit(0)
 
 
 def running_metrics(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Running],
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, cuts: list[int] | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, dropping copies of rows with equal ``order``."""
-    return segmented_scan(df, keys, [order], aggs, buckets=buckets, distinct_on=[order])
-
+    return segmented_scan(df, keys, [order], aggs, buckets=buckets, distinct_on=[order], cuts=cuts)
 
-__all__ += ["running_metrics"]

@@ -78,7 +78,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _bucket_expr(x: Column, cuts: list[int]) -> Column:
+def bucket_expr(x: Column, cuts: list[int]) -> Column:
     """Bucket id = number of cuts <= x, as a balanced tree of comparisons (depth log2 n)."""
 
     def build(lo: int, hi: int) -> Column:
@@ -132,7 +132,7 @@ def segmented_scan(
         cuts = plan_cuts(df, F.col(by), buckets)
     b = "_tw_bucket"
     vals = {name: f"_tw_v_{name}" for name in aggs}
-    base = df.withColumns({b: _bucket_expr(F.col(by), cuts) if cuts else F.lit(0)})
+    base = df.withColumns({b: bucket_expr(F.col(by), cuts) if cuts else F.lit(0)})
     base = base.withColumns({vals[n]: a.expr for n, a in aggs.items()})
     part = keys + [b]
     parts = base.repartition(*[F.col(c) for c in part])

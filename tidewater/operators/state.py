@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.ordering import (
     Running,
     last_value,
+    plan_cuts,
     running_count,
     running_max,
     segmented_scan,
@@ -40,16 +41,17 @@ def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str,
     stays one segment.
     """
     rows = events.where(F.col(value).isNotNull())
-    with_hw = with_high_water(rows, order, ts)
+    cuts = plan_cuts(rows, F.col(order))
+    with_hw = with_high_water(rows, order, ts, cuts=cuts)
     prev = segmented_scan(with_hw, [key], [order], {
         "_tw_prev_v": last_value([order], F.col(value), inclusive=False),
         "_tw_prev_max_ts": running_max(F.col(ts), inclusive=False),
-    })
+    }, cuts=cuts)
     reset = (F.col("_tw_prev_v").isNull()
              | (F.col("_tw_prev_v.v") < 0)
              | (F.col("hw") > F.col("_tw_prev_max_ts") + F.lit(hold_ms)))
     numbered = segmented_scan(prev.withColumn("_tw_reset", reset.cast("long")), [key], [order],
-                              {"_tw_seg": Running("sum", F.col("_tw_reset"))})
+                              {"_tw_seg": Running("sum", F.col("_tw_reset"))}, cuts=cuts)
     work = numbered.select(F.col(key).alias("k"), F.col("_tw_seg").alias("seg"), F.col(order).alias("o"),
                            F.col(value).cast("double").alias("amount"), F.col(ts).alias("ts"),
                            F.col("hw").cast("double").alias("hw"))
@@ -96,13 +98,15 @@ def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str,
 
 def ttl_counts(events: DataFrame, key: str, order: str, arrival: str, ttl_seconds: int) -> DataFrame:
     """Running count per key that restarts when a row comes more than ``ttl_seconds`` after the key's previous row."""
+    cuts = plan_cuts(events, F.col(order))
     prev = segmented_scan(events, [key], [order], {
         "_tw_prev": last_value([order], F.col(arrival), inclusive=False),
         "_tw_n": running_count(),
-    }, distinct_on=[order])
+    }, distinct_on=[order], cuts=cuts)
     gap = F.col(arrival).cast("double") - F.col("_tw_prev.v").cast("double")
     restart = F.col("_tw_prev").isNull() | (gap > F.lit(float(ttl_seconds)))
     flagged = prev.withColumn("_tw_restart_at", F.when(restart, F.col("_tw_n")))
-    scanned = segmented_scan(flagged, [key], [order], {"_tw_last_restart": running_max(F.col("_tw_restart_at"))})
+    scanned = segmented_scan(flagged, [key], [order], {"_tw_last_restart": running_max(F.col("_tw_restart_at"))},
+                             cuts=cuts)
     return scanned.withColumn("cnt", F.col("_tw_n") - F.col("_tw_last_restart") + F.lit(1)).drop(
         "_tw_prev", "_tw_n", "_tw_restart_at", "_tw_last_restart")

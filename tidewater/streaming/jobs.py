@@ -22,12 +22,20 @@ from tidewater.sources.tables import SCHEMAS
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream one table's Parquet files (``<name>.parquet`` or ``<name>/part-*``) from ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Stream a table's Parquet files with its fixed schema.
+
+    ``path`` is a folder searched recursively (files added later are picked
+    up by the next micro-batch); ``file_glob`` keeps only matching file names,
+    for a folder that holds several tables side by side.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(path)
 
 
 def finish(query: StreamingQuery, timeout_s: int = 600) -> None:
