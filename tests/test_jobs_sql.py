@@ -89,6 +89,7 @@ CASES = [
     (topics.user_latest_profile, topics.USER_LATEST_PROFILE_SQL),
     (sessions.session_log_validate, sessions.SESSION_LOG_VALIDATE_SQL),
     (brands.brand_change_stats, brands.BRAND_CHANGE_STATS_SQL),
+    (topics.watermark_idle_input, topics.WATERMARK_IDLE_INPUT_SQL),
 ]
 
 

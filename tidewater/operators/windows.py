@@ -8,7 +8,7 @@ segmented scan so a hot key is cut into parallel chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordering import (
@@ -115,9 +115,16 @@ def count_sliding(df: DataFrame, keys: list[str], order: str, size: int, every:
     )
 
 
-def top_n_per_group(df: DataFrame, group: list[str], score: str, tie: str, n: int) -> DataFrame:
-    """The ``n`` best rows per group by ``score`` desc then ``tie`` asc, with ``rank`` 1..n."""
-    from pyspark.sql import Window
+def top_n_per_group(df: DataFrame, group: list[str], score: str, tie: str, n: int, spread: int = 256) -> DataFrame:
+    """The ``n`` best rows per group by ``score`` desc then ``tie`` asc, with ``rank`` 1..n.
 
-    w = Window.partitionBy(*group).orderBy(F.col(score).desc(), F.col(tie).asc())
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    Two rounds keep every sort bounded when a group is large: first the best
+    ``n`` within each of ``spread`` hash slices of the group, then the best
+    ``n`` among those at most ``n * spread`` candidates.
+    """
+    order = [F.col(score).desc(), F.col(tie).asc()]
+    sliced = df.withColumn("_tw_slice", F.pmod(F.xxhash64(F.col(tie)), F.lit(spread)))
+    local = sliced.withColumn("_tw_r", F.row_number().over(Window.partitionBy(*group, "_tw_slice").orderBy(*order)))
+    candidates = local.where(F.col("_tw_r") <= n).drop("_tw_slice", "_tw_r")
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import null_as_text
 from tidewater.functions.timefmt import utc_date, utc_format
-from tidewater.operators.changelog import apply_changes, latest_per_key, upsert_messages
+from tidewater.operators.changelog import apply_changes, upsert_messages
 from tidewater.session import new_work_dir
 from tidewater.sinks.store import KeyedStore
 from tidewater.sinks.wide_column import cells_from_rows, rows_from_cells
@@ -168,7 +168,7 @@ def parse_polled_lines(lines: DataFrame) -> DataFrame:
 
 def poll_brand_lines(table: DataFrame, partitions: int = 8) -> DataFrame:
     """One poll: read disjoint key ranges in parallel, render each row as a line and parse it back."""
-    polled = read_key_ranges(table, "brand_id", range_bounds(table, "brand_id", partitions))
+    polled = read_key_ranges(table, "brand_id", partitions)
     return parse_polled_lines(brand_lines(polled))
 
 
@@ -192,40 +192,19 @@ FROM (SELECT string_split(concat_ws(',', coalesce(CAST(brand_id AS VARCHAR), 'nu
 """
 
 
-def range_bounds(table: DataFrame, key: str, partitions: int) -> list[tuple[int | None, int | None]]:
-    """Disjoint ranges of an integer key that cover every value: open ends, equal-width inner cuts."""
-    row = table.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if row["lo"] is None:
-        return [(None, None)]
-    lo, hi = int(row["lo"]), int(row["hi"]) + 1
-    n = max(1, min(partitions, hi - lo))
-    cuts = [lo + (hi - lo) * i // n for i in range(1, n)]
-    edges = [None] + cuts + [None]
-    return list(zip(edges[:-1], edges[1:]))
+def read_key_ranges(table: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The table split into ``partitions`` disjoint, covering ranges of ``key``, one range per partition.
 
-
-def range_predicates(key: str, bounds: list[tuple[int | None, int | None]]) -> list[str]:
-    """SQL predicates, one per range, as a JDBC source takes them (one partition each)."""
-    preds = []
-    for lo, hi in bounds:
-        parts = ([f"{key} >= {lo}"] if lo is not None else []) + ([f"{key} < {hi}"] if hi is not None else [])
-        preds.append(" AND ".join(parts) if parts else "1 = 1")
-    return preds
-
-
-def read_key_ranges(table: DataFrame, key: str, bounds: list[tuple[int | None, int | None]]) -> DataFrame:
-    """Read ``table`` as one filtered scan per key range; each filter is pushed into the scan."""
-    parts = [table.where(F.expr(p)) for p in range_predicates(key, bounds)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Range bounds come from a sample of the key, so ranges hold about equal
+    row counts.  A relational source is read the same way with
+    :func:`tidewater.sinks.jdbc.read_key_ranges`, one query per range.
+    """
+    return table.repartitionByRange(partitions, F.col(key))
 
 
 def jdbc_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded scan of the brand table split into disjoint brand id ranges, every row exactly once."""
-    table = brand_table(spark, base_dir)
-    return read_key_ranges(table, "brand_id", range_bounds(table, "brand_id", 8))
+    return read_key_ranges(brand_table(spark, base_dir), "brand_id", 8)
 
 
 JDBC_TABLE_SCAN_SQL = "SELECT * FROM brand_info"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import behavior_value, decode_user_topic
 from tidewater.functions.timefmt import utc_date, utc_format, utc_hour
 from tidewater.operators.changelog import latest_per_key
+from tidewater.operators.ordering import last_value, segmented_scan
 from tidewater.sources.tables import read_table
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -261,3 +262,48 @@ SELECT b.topic_partition, b.topic_offset, p.topic_partition AS profile_partition
        b.user_id, b.behavior, p.name
 FROM {BEHAVIOR_DECODED_SQL} b JOIN {USER_DECODED_SQL} p ON p.id = b.user_id AND NOT p.corrupt
 """
+
+
+IDLE_AFTER_MS = 2_000
+
+
+def watermark_idle_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each topic partition counts as idle: from 2 s after its last record until its next one.
+
+    A watermark combined over partitions takes the minimum of the active
+    partitions only; a partition that falls silent for more than 2 s of
+    broker time is left out until it produces again, so windows keep closing.
+    One row per idle period: the partition, when it turned idle, when it
+    resumed (null if it never did before the topic's last record) and the
+    length of the silence.  Records are ordered by broker time then offset
+    within a partition; tombstones count as records.
+    """
+    recs = read_table(spark, base_dir, "behavior_topic").dropDuplicates(POSITION).select(
+        "topic_partition", "topic_offset", F.unix_micros("msg_ts").alias("t"))
+    prev = segmented_scan(recs, ["topic_partition"], ["t", "topic_offset"],
+                          {"_prev": last_value(["t", "topic_offset"], F.col("t"), inclusive=False)}, bucket_by="t")
+    idle_us = IDLE_AFTER_MS * 1000
+    gaps = prev.where(F.col("t") - F.col("_prev.v") > F.lit(idle_us)).select(
+        "topic_partition", (F.col("_prev.v") + F.lit(idle_us)).alias("from_us"), F.col("t").alias("until_us"),
+        ((F.col("t") - F.col("_prev.v")) / F.lit(1000)).cast("bigint").alias("silent_ms"))
+    last = recs.groupBy("topic_partition").agg(F.max("t").alias("last_us"))
+    end = recs.agg(F.max("t").alias("end_us"))
+    tail = last.crossJoin(F.broadcast(end)).where(F.col("end_us") - F.col("last_us") > F.lit(idle_us)).select(
+        "topic_partition", (F.col("last_us") + F.lit(idle_us)).alias("from_us"), F.lit(None).cast("bigint").alias("until_us"),
+        ((F.col("end_us") - F.col("last_us")) / F.lit(1000)).cast("bigint").alias("silent_ms"))
+    out = gaps.unionByName(tail)
+    return out.select("topic_partition", F.timestamp_micros("from_us").alias("idle_from"),
+                      F.timestamp_micros("until_us").alias("idle_until"), "silent_ms")
+
+
+WATERMARK_IDLE_INPUT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic_partition, topic_offset, epoch_us(msg_ts) AS t FROM behavior_topic),
+g AS (SELECT *, lag(t) OVER (PARTITION BY topic_partition ORDER BY t, topic_offset) AS p FROM r),
+e AS (SELECT max(t) AS end_us FROM r)
+SELECT topic_partition, make_timestamp(p + {IDLE_AFTER_MS * 1000}) AS idle_from, make_timestamp(t) AS idle_until,
+       (t - p) // 1000 AS silent_ms
+FROM g WHERE t - p > {IDLE_AFTER_MS * 1000}
+UNION ALL
+SELECT topic_partition, make_timestamp(max(t) + {IDLE_AFTER_MS * 1000}), NULL, (any_value(end_us) - max(t)) // 1000
+FROM r, e GROUP BY topic_partition HAVING any_value(end_us) - max(t) > {IDLE_AFTER_MS * 1000}
+"""
