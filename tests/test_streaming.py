@@ -76,3 +76,35 @@ def test_relay_and_rolling_text_keep_lines(spark, tmp_path):
     jobs.relay(stream, str(tmp_path / "ck2"), "line", topic_dir=str(tmp_path / "topic"))
     msgs = jobs.read_topic_dir(spark, str(tmp_path / "topic")).collect()
     assert sorted(r.value for r in msgs) == sorted(lines) and all(r.key is None for r in msgs)
+
+
+def test_late_window_counts_stream_equals_batch(spark, tmp_path):
+    from tests.test_golden import TRACE
+    from tidewater.plans import amounts
+    from tidewater.streaming.lateness import LateWindowCounter
+
+    rnd = random.Random(9)
+    items, t = [], 100.0
+    for off in range(1, 601):
+        t += rnd.choice([0.1, 0.3, 0.7, 1.5])
+        lag = rnd.choice([0, 0, 0, 0.5, 1, 2.5, 4, 6, 30])
+        items.append((off, rnd.choice([1, 1, 2, 3, 4]), 1.0, t - lag))
+    for rows_items, name in [([(s, k, 1.0, tt) for s, k, tt in TRACE], "trace"), (items, "random")]:
+        rows = amount_rows(rows_items)
+        whole, src, work = tmp_path / name / "whole", tmp_path / name / "src", tmp_path / name / "work"
+        write_table(spark, str(whole), "amount_events", rows)
+        cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+        for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+            write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
+        counter = LateWindowCounter(spark, str(work / "state"), 10_000, 2_000, 3_000)
+        stream = jobs.table_stream(spark, str(src), "amount_events", max_files=1)
+        counter.run(jobs.deduplicated(stream, "event_offset", "ingest_ts"), str(work / "ckpt"))
+        got = [tuple(r) for r in counter.results().collect()]
+        want = [tuple(r) for r in amounts.late_window_counts(spark, str(whole)).collect()]
+        def key(r):
+            return tuple((x is None, x if x is not None else 0) for x in r)
+
+        assert sorted(got, key=key) == sorted(want, key=key)
+        late_got = sorted(r.event_offset for r in counter.too_late().collect())
+        late_want = sorted(r.event_offset for r in amounts.window_late_rows(spark, str(whole)).collect())
+        assert late_got == late_want

@@ -8,7 +8,7 @@ the expected one, and null when the field is missing, null or of another type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,17 @@ def json_present(v: Column, path: str) -> Column:
 def json_struct(v: Column, path: str, ddl: str) -> Column:
     """A nested value cast to a Spark type; a value of another shape gives null."""
     return F.try_variant_get(v, path, ddl)
+
+
+def decode_columns(df: DataFrame, payload: str, keep: list[str], fields) -> DataFrame:
+    """``keep`` columns plus the decoded fields of ``payload``, parsed once per row.
+
+    ``fields(v)`` maps names to expressions over the parsed variant ``v``.
+    The parse is its own projection, and the fields are produced by a
+    one-row generator: a later filter on a decoded field stays above the
+    generator instead of being pushed down and inlined, which would repeat
+    the parse for every field it mentions.
+    """
+    parsed = df.select(*keep, F.col(payload), parse(F.col(payload)).alias("_tw_v"))
+    row = parsed.select(*keep, F.struct(*[c.alias(n) for n, c in fields(F.col("_tw_v")).items()]).alias("_tw_row"))
+    return row.select(*keep, F.inline(F.array(F.col("_tw_row"))))

@@ -105,21 +105,25 @@ def session_checks(payload: Column) -> Column:
 
 
 def decode_session_log(log: DataFrame) -> DataFrame:
-    """recv_seq, recv_ts and the decoded fields of every client log row.
+    """recv_seq, recv_ts, the decoded fields of every client log row, and ``countable``.
 
-    The payload is parsed once in its own projection; the optimizer keeps
-    that projection because inlining would repeat the parse per field.
+    ``countable`` marks rows the session count accepts: a parsed object with
+    an integer guid and string session and event ids.
     """
-    parsed = log.select("recv_seq", "recv_ts", "payload", J.parse(F.col("payload")).alias("_v"))
-    cols = session_payload(F.col("payload"), F.col("_v"))
-    return parsed.select("recv_seq", "recv_ts", *[c.alias(n) for n, c in cols.items()])
+    payload = F.col("payload")
+
+    def fields(v: Column) -> dict[str, Column]:
+        out = session_payload(payload, v)
+        out["countable"] = (~out["corrupt"] & out["guid"].isNotNull() & out["session_id"].isNotNull()
+                            & out["event_id"].isNotNull())
+        return out
+
+    return J.decode_columns(log, "payload", ["recv_seq", "recv_ts"], fields)
 
 
 def countable_sessions(log: DataFrame) -> DataFrame:
     """Rows the session count accepts: a parsed object, integer guid, string ids."""
-    return decode_session_log(log).where(
-        ~F.col("corrupt") & F.col("guid").isNotNull() & F.col("session_id").isNotNull() & F.col("event_id").isNotNull()
-    )
+    return decode_session_log(log).where(F.col("countable")).drop("countable")
 
 
 # ---------------------------------------------------------------- user profiles
@@ -151,8 +155,6 @@ def user_payload(payload: Column, parsed: Column | None = None) -> dict[str, Col
 
 def decode_user_topic(topic: DataFrame) -> DataFrame:
     """Position, broker metadata and the decoded profile of every user record (payload parsed once)."""
-    parsed = topic.select("topic_partition", "topic_offset", "msg_ts", "msg_key", "payload",
-                          J.parse(F.col("payload")).alias("_v"))
-    cols = user_payload(F.col("payload"), F.col("_v"))
-    return parsed.select("topic_partition", "topic_offset", "msg_ts", "msg_key",
-                         *[c.alias(n) for n, c in cols.items()])
+    payload = F.col("payload")
+    return J.decode_columns(topic, "payload", ["topic_partition", "topic_offset", "msg_ts", "msg_key"],
+                            lambda v: user_payload(payload, v))

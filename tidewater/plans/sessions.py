@@ -61,8 +61,7 @@ def session_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reject output of the session count: rows that do not decode to a countable event."""
     decoded = decode_session_log(read_table(spark, base_dir, "session_log"))
-    ok = ~F.col("corrupt") & F.col("guid").isNotNull() & F.col("session_id").isNotNull() & F.col("event_id").isNotNull()
-    return decoded.where(~ok)
+    return decoded.where(~F.col("countable")).drop("countable")
 
 
 SESSION_EVENT_COUNTS_SQL = f"""

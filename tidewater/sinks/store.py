@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.changelog import latest_per_key
+from tidewater.session import path_exists
 
 
 class KeyedStore:
@@ -32,10 +33,7 @@ class KeyedStore:
         last.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The store's content: one row per present key."""
