@@ -108,3 +108,74 @@ def test_late_window_counts_stream_equals_batch(spark, tmp_path):
         late_got = sorted(r.event_offset for r in counter.too_late().collect())
         late_want = sorted(r.event_offset for r in amounts.window_late_rows(spark, str(whole)).collect())
         assert late_got == late_want
+
+
+def test_session_counts_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans import sessions
+
+    rnd = random.Random(4)
+    rows = []
+    for i in range(1, 301):
+        g, s, e = rnd.randint(1, 5), rnd.choice(["s1", "S1 ", "s2"]), rnd.choice(["e01", "e02"])
+        payload = rnd.choice([f'{{"guid":{g},"sessionId":"{s}","eventId":"{e}","eventTime":{i}}}',
+                              f'{{"guid":"{g}","sessionId":"{s}","eventId":"{e}"}}', '{"guid":1,"sess'])
+        rows.append((i, datetime.datetime(2024, 3, 1), payload))
+    whole, src = tmp_path / "whole", tmp_path / "src"
+    write_table(spark, str(whole), "session_log", rows)
+    for i, (lo, hi) in enumerate([(0, 90), (90, 200), (200, 300)]):
+        write_table(spark, str(src / f"p{i}"), "session_log", rows[lo:hi])
+    store = KeyedStore(spark, str(tmp_path / "counts"), ["guid", "session_id", "event_id"], ["cnt"])
+    jobs.session_counts_stream(jobs.table_stream(spark, str(src), "session_log", max_files=1), str(tmp_path / "ck"), store)
+    got = sorted(tuple(r) for r in store.read().select("guid", "session_id", "event_id", "cnt").collect())
+    want = sorted(tuple(r) for r in sessions.session_event_counts(spark, str(whole)).collect())
+    assert got == want
+
+
+def test_dedup_stream_keeps_one_row_per_offset(spark, tmp_path):
+    rows = _amounts(200, 8)
+    src = tmp_path / "src"
+    write_table(spark, str(src / "p0"), "amount_events", rows[:150])
+    write_table(spark, str(src / "p1"), "amount_events", rows[150:])  # copies of early rows arrive in a later batch
+    stream = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset", "ingest_ts")
+    out = tmp_path / "out"
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start(str(out)))
+    jobs.finish(q)
+    back = spark.read.parquet(str(out))
+    assert back.count() == 200 and back.select("event_offset").distinct().count() == 200
+
+
+def test_keyed_state_streams_equal_batch(spark, tmp_path):
+    from tidewater.plans import alerts
+    from tidewater.streaming.stateful import RisingAlertStream, TtlCounterStream
+
+    rnd = random.Random(12)
+    items, t, ingest = [], 100.0, 100.0
+    for off in range(1, 801):
+        t += rnd.choice([0.2, 0.5, 1.0, 4.0, 15.0])
+        ingest += rnd.choice([0.1, 1.0, 30.0, 61.0])
+        amount = rnd.choice([None, -3.0, 0.0] + [float(rnd.randint(1, 30)) for _ in range(6)])
+        items.append((off, rnd.choice([1, 1, 1, 2, 3, 4]), amount, t - rnd.choice([0, 0, 0, 2, 20]), ingest))
+    rows = amount_rows(items)
+    rows += rows[::31]  # redelivered copies
+    whole, src = tmp_path / "whole", tmp_path / "src"
+    write_table(spark, str(whole), "amount_events", rows)
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
+
+    def stream():
+        s = jobs.table_stream(spark, str(src), "amount_events", max_files=1)
+        return jobs.deduplicated(s, "event_offset", "ingest_ts")
+
+    alert = RisingAlertStream(spark, str(tmp_path / "alert"), 10_000)
+    alert.run(stream(), str(tmp_path / "ck1"))
+    got = sorted(tuple(r) for r in alert.alerts().collect())
+    want = sorted(tuple(r) for r in alerts.rising_amount_alert(spark, str(whole)).collect())
+    assert got == want
+
+    ttl = TtlCounterStream(spark, str(tmp_path / "ttl"), 60)
+    ttl.run(stream(), str(tmp_path / "ck2"))
+    got = sorted(tuple(r) for r in ttl.counts().collect())
+    want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(whole)).collect())
+    assert got == want
