@@ -57,3 +57,30 @@ def test_csv_options(spark, tmp_path):
     path.write_text("# comment\n1|'a|b'|30\n2|n/a|x\n3|c|40\n", encoding="utf-8")
     df = read_csv(spark, str(path), "id int, name string, age int", sep="|", quote="'", comment="#", null_value="n/a")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "a|b", 30), (3, "c", 40)]
+
+
+def test_kv_entries_and_writer(spark, tmp_path):
+    from tidewater.sinks.kv import latest_entries, write_entries
+
+    rows = [("h", "1", "5.0", 1), ("h", "1", "7.5", 3), ("c", None, "2", 1), ("c", None, "3", 2)]
+    df = spark.createDataFrame(rows, "kv_key string, field string, value string, o long")
+    latest = sorted(tuple(r) for r in latest_entries(df, df.o).select("kv_key", "field", "value").collect())
+    assert latest == [("c", None, "3"), ("h", "1", "7.5")]
+    log = str(tmp_path / "sent.txt")
+
+    class Client:  # a made-up client that records its calls in a file
+        def __init__(self):
+            self.f = open(log, "a", encoding="utf-8")
+
+        def set(self, k, v):
+            self.f.write(f"set {k} {v}\n")
+
+        def hset(self, k, f, v):
+            self.f.write(f"hset {k} {f} {v}\n")
+
+        def close(self):
+            self.f.close()
+
+    write_entries(latest_entries(df, df.o).coalesce(1), Client)
+    with open(log, encoding="utf-8") as f:
+        assert sorted(f.read().splitlines()) == ["hset h 1 7.5", "set c 3"]

@@ -29,8 +29,8 @@ def brand_count_lines(ev: DataFrame) -> DataFrame:
     return counts.select(F.format_string("%d,%d", "brand_id", "cnt").alias("line"))
 
 
-def write_text(lines: DataFrame, folder: str) -> None:
-    """Write a text column to ``folder``, replacing whatever an earlier run left there."""
+def _replace_text(lines: DataFrame, folder: str) -> None:
+    """Write a text column to ``folder`` (one this job created), replacing what it wrote there before."""
     lines.write.mode("overwrite").option("lineSep", "\n").text(folder)
 
 
@@ -38,8 +38,8 @@ def sink_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-brand event counts written as text lines to a folder (twice: the rewrite replaces the first)."""
     folder = new_work_dir(spark, "brand-counts-text")
     lines = brand_count_lines(events(spark, base_dir))
-    write_text(lines, folder)
-    write_text(lines, folder)
+    _replace_text(lines, folder)
+    _replace_text(lines, folder)
     return jobs.read_text_archive(spark, folder)
 
 
