@@ -84,3 +84,33 @@ def test_kv_entries_and_writer(spark, tmp_path):
     write_entries(latest_entries(df, df.o).coalesce(1), Client)
     with open(log, encoding="utf-8") as f:
         assert sorted(f.read().splitlines()) == ["hset h 1 7.5", "set c 3"]
+
+
+def test_wide_column_cells_round_trip(spark, tmp_path):
+    from tidewater.sinks.wide_column import cells_from_rows, rows_from_cells, write_cells
+
+    rows = spark.createDataFrame([("7", "a", None, 1), ("7", None, "p2", 2), ("8", "b", "p", 1)],
+                                 "rowkey string, brand_name string, telephone string, v long")
+    cells = cells_from_rows(rows, "rowkey", "cf", ["brand_name", "telephone"], rows.v)
+    back = sorted(tuple(r) for r in rows_from_cells(cells, "cf", ["brand_name", "telephone"]).collect())
+    assert back == [("7", "a", "p2"), ("8", "b", "p")]
+    log = str(tmp_path / "puts.txt")
+
+    class Client:  # a made-up client that records its calls in a file
+        def __init__(self):
+            self.f = open(log, "a", encoding="utf-8")
+
+        def create_table_if_absent(self):
+            self.f.write("create\n")
+
+        def put(self, rowkey, family, qualifier, value):
+            self.f.write(f"{rowkey} {family}:{qualifier} {value.decode('utf-8')}\n")
+
+        def close(self):
+            self.f.close()
+
+    write_cells(cells.coalesce(1), Client)
+    with open(log, encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert sorted(x for x in lines if x != "create") == ["7 cf:brand_name a", "7 cf:telephone p2",
+                                                          "8 cf:brand_name b", "8 cf:telephone p"]
