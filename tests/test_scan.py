@@ -50,3 +50,16 @@ def test_global_scan_with_copies(spark, rows, buckets):
     want = rows.select("seq", F.max("v").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)).alias("hw"))
     assert got.count() == rows.count()
     assert sorted(got.select("seq", "hw").collect()) == sorted(want.collect())
+
+
+def test_sub_ranges_keep_order_and_results(spark, rows):
+    from tidewater.operators.scan import bucket_expr, plan_cuts
+
+    cuts = plan_cuts(rows, F.col("seq"), buckets=12, quantile_buckets=3)
+    assert cuts.sub == 4 and cuts.count >= 8
+    ids = [r.b for r in rows.select("seq", bucket_expr(F.col("seq"), cuts).alias("b")).orderBy("seq").collect()]
+    assert ids == sorted(ids) and len(set(ids)) > 6
+    got = segmented_scan(rows, ["k"], ["seq"], {"s": running_sum(F.col("v"))}, cuts=cuts).select("seq", "s")
+    want = rows.select("seq", F.sum("v").over(Window.partitionBy("k").orderBy("seq")
+                                              .rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
+    assert sorted(got.collect()) == sorted(want.collect())

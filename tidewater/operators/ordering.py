@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (
+    Cuts,
     Running,
     bucket_expr,
     first_value,
@@ -25,7 +26,7 @@ from tidewater.operators.scan import (
 )
 
 __all__ = [
-    "Running", "first_value", "last_value", "running_count", "running_max", "running_min",
+    "Cuts", "Running", "first_value", "last_value", "running_count", "running_max", "running_min",
     "running_sum", "segmented_scan", "plan_cuts", "with_high_water", "bounded_frame_list", "distinct_rows",
     "running_metrics",
 ]
@@ -37,7 +38,7 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_high_water(df: DataFrame, order: str, ts: str, name: str = "hw",
-                    buckets: int | None = None, cuts: list[int] | None = None) -> DataFrame:
+                    buckets: int | None = None, cuts: Cuts | None = None) -> DataFrame:
     """Add ``name``: the largest ``ts`` among all rows earlier in ``order`` (null for the first).
 
     This is the watermark a single ordered stream would have seen just before
@@ -97,12 +98,12 @@ def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value
     return framed.where(~F.col("_tw_ctxrow")).drop(b, v, "_tw_ctxrow", "_tw_pos")
 
 
-def _bucket_of(x: Column, cuts: list[int]) -> Column:
+def _bucket_of(x: Column, cuts: Cuts) -> Column:
     return bucket_expr(x, cuts) if cuts else F.lit(0)
 
 
 def running_metrics(df: DataFrame, keys: list[str], order: str, aggs: dict[str, Running],
-                    buckets: int | None = None, cuts: list[int] | None = None) -> DataFrame:
+                    buckets: int | None = None, cuts: Cuts | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, dropping copies of rows with equal ``order``."""
     return segmented_scan(df, keys, [order], aggs, buckets=buckets, distinct_on=[order], cuts=cuts)
 

@@ -5,9 +5,11 @@ every row of a key to one task, and a global one (no ``k``) sends the whole
 input there.  This module computes the same values as a *segmented prefix
 scan*:
 
-1. The ordering column is cut into ``n`` ranges of about equal row count
-   (``percentile_approx``); a row's range is its *bucket*.  A bucket bounds
-   the size of a chunk ``(key, bucket)`` whatever the key skew is.
+1. The ordering column is cut into ranges of about equal row count: up to
+   1024 quantile ranges (``percentile_approx``), each split again into
+   equal-width sub-ranges when the data needs more buckets, so a bucket stays
+   near two million rows at any size.  A row's range is its *bucket*; a
+   bucket bounds the size of a chunk ``(key, bucket)`` whatever the key skew.
 2. Inside each chunk an ordinary window computes the local running value.
 3. Each chunk is reduced to one total; a window over the small chunk table
    gives every chunk the combined total of the chunks before it (the carry).
@@ -33,7 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
+QUANTILE_BUCKETS = 1024
+BROADCAST_CARRY_BUCKETS = 65_536
 _QUANTILE_STEPS = 1024
 
 _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -78,36 +81,69 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def bucket_expr(x: Column, cuts: list[int]) -> Column:
-    """Bucket id = number of cuts <= x, as a balanced tree of comparisons (depth log2 n)."""
+@dataclass(frozen=True)
+class Cuts:
+    """How an order column is cut into buckets of about equal row count.
+
+    ``edges`` are quantile cut points (at most ``QUANTILE_BUCKETS - 1``);
+    each quantile range is split again into ``sub`` equal-width ranges, so
+    the bucket count grows with the data while the per-row bucket lookup
+    stays a comparison tree of fixed depth plus one array lookup.  ``lo`` and
+    ``hi`` are the smallest and largest values.
+    """
+
+    edges: tuple[int, ...] = ()
+    sub: int = 1
+    lo: int = 0
+    hi: int = 0
+
+    @property
+    def count(self) -> int:
+        return (len(self.edges) + 1) * self.sub
+
+    def __bool__(self) -> bool:
+        return self.count > 1
+
+
+def bucket_expr(x: Column, cuts: Cuts) -> Column:
+    """Bucket id of ``x``: its quantile range (a balanced comparison tree), refined by equal-width sub-ranges."""
+    edges = list(cuts.edges)
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(x < F.lit(cuts[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+        return F.when(x < F.lit(edges[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
 
-    return build(0, len(cuts))
+    q = build(0, len(edges))
+    if cuts.sub == 1:
+        return q
+    lower = F.element_at(F.array(*[F.lit(v) for v in [cuts.lo] + edges]), q + 1)
+    upper = F.element_at(F.array(*[F.lit(v) for v in edges + [cuts.hi + 1]]), q + 1)
+    frac = (x - lower).cast("double") / (upper - lower).cast("double")
+    s = F.least(F.greatest(F.floor(frac * F.lit(cuts.sub)), F.lit(0)), F.lit(cuts.sub - 1)).cast("int")
+    return q * F.lit(cuts.sub) + s
 
 
-def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None,
-              rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> list[int]:
-    """Cut points splitting ``by`` into ranges of about equal row count.
+def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+              quantile_buckets: int = QUANTILE_BUCKETS) -> Cuts:
+    """Cuts splitting ``by`` into ranges of about ``rows_per_bucket`` rows each.
 
-    Runs one aggregate job (count plus a quantile sketch); only ``n - 1``
-    numbers come back to the driver.  ``buckets`` forces the bucket count.
+    Runs one aggregate job (count, min, max and a quantile sketch); only the
+    cut points come back to the driver.  ``buckets`` forces the bucket count.
     """
     steps = _QUANTILE_STEPS
     probs = [i / steps for i in range(1, steps)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(by).alias("lo"), F.max(by).alias("hi"),
                  F.percentile_approx(by, probs, 20 * steps).alias("q")).first()
     total = row["n"] or 0
-    n = buckets if buckets is not None else min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
+    n = buckets if buckets is not None else max(1, math.ceil(total / rows_per_bucket))
     if n <= 1 or not row["q"]:
-        return []
+        return Cuts()
+    qn = min(n, quantile_buckets)
     qs = row["q"]
-    picks = sorted({int(qs[min(len(qs) - 1, round(i * steps / n) - 1)]) for i in range(1, n)})
-    return picks
+    edges = tuple(sorted({int(qs[min(len(qs) - 1, round(i * steps / qn) - 1)]) for i in range(1, qn)}))
+    return Cuts(edges, max(1, math.ceil(n / qn)), int(row["lo"]), int(row["hi"]))
 
 
 def segmented_scan(
@@ -118,7 +154,7 @@ def segmented_scan(
     bucket_by: str | None = None,
     buckets: int | None = None,
     distinct_on: list[str] | None = None,
-    cuts: list[int] | None = None,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: its running value over ``order`` within ``keys``.
 
@@ -155,8 +191,8 @@ def segmented_scan(
     carry = totals.select(*[F.col(c).alias(f"_tw_k{i}") for i, c in enumerate(part)], *[
         carry_fn[a.kind](F.col(f"_tw_t_{n}")).over(before).alias(f"_tw_c_{n}") for n, a in aggs.items()
     ])
-    if not keys:
-        carry = F.broadcast(carry)  # one row per bucket, at most MAX_BUCKETS rows
+    if not keys and cuts.count <= BROADCAST_CARRY_BUCKETS:
+        carry = F.broadcast(carry)  # one row per bucket, and the bucket count is bounded here
     cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_tw_k{i}")) for i, c in enumerate(part)])
     joined = local.join(carry, cond, "left")
     out = joined.select(
