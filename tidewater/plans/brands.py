@@ -213,10 +213,15 @@ CATALOG_TABLE_SCAN_SQL = "SELECT * FROM brand_info"
 CATALOG_DATABASE = "tidewater_shop"
 
 
-def register_catalog_table(df: DataFrame, database: str, table: str, location: str) -> str:
-    """Save ``df`` as an external catalog table ``database.table`` stored at ``location``."""
+def register_catalog_table(df: DataFrame, database: str, table: str, location: str,
+                           database_location: str | None = None) -> str:
+    """Save ``df`` as an external catalog table ``database.table`` stored at ``location``.
+
+    The database is created when absent, at ``database_location`` when given.
+    """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     name = f"{database}.{table}"
     df.write.mode("overwrite").option("path", location).saveAsTable(name)
     return name
@@ -225,7 +230,8 @@ def register_catalog_table(df: DataFrame, database: str, table: str, location: s
 def catalog_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the brand table in the catalog, list catalogs and tables, and scan it back by name."""
     location = new_work_dir(spark, "catalog-brand-info")
-    name = register_catalog_table(brand_table(spark, base_dir), CATALOG_DATABASE, "brand_info", location)
+    name = register_catalog_table(brand_table(spark, base_dir), CATALOG_DATABASE, "brand_info", f"{location}/table",
+                                  database_location=f"{location}/database")
     reader = spark.newSession()
     catalogs = [r[0] for r in reader.sql("SHOW CATALOGS").collect()]
     tables = [r.tableName for r in reader.sql(f"SHOW TABLES IN {CATALOG_DATABASE}").collect()]
