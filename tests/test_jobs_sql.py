@@ -90,6 +90,8 @@ CASES = [
     (sessions.session_log_validate, sessions.SESSION_LOG_VALIDATE_SQL),
     (brands.brand_change_stats, brands.BRAND_CHANGE_STATS_SQL),
     (topics.watermark_idle_input, topics.WATERMARK_IDLE_INPUT_SQL),
+    (topics.behavior_funnel_daily, topics.BEHAVIOR_FUNNEL_DAILY_SQL),
+    (amounts.brand_lateness_daily, amounts.BRAND_LATENESS_DAILY_SQL),
 ]
 
 

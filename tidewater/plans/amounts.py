@@ -591,3 +591,25 @@ FROM (SELECT brand_status, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day,
              CAST((event_ms // 3600000) % 24 AS INTEGER) AS hour FROM {DEDUP_EVENTS})
 GROUP BY GROUPING SETS ((brand_status, day), (brand_status, hour), (day), ())
 """
+
+
+def brand_lateness_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per brand and UTC day of event time: events, and how many arrived late or too late.
+
+    Lateness follows the 10-second window rule with a 2-second watermark
+    delay and 3 seconds of allowed lateness, so the shares show which brands'
+    senders lag enough to lose data.
+    """
+    c = _classified(spark, base_dir, 3_000)
+    out = c.groupBy("brand_id", utc_date_of_ms(F.col("event_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("kind") == "late", 1)).alias("late"),
+        F.count(F.when(F.col("kind") == "too_late", 1)).alias("too_late"))
+    return out.select("brand_id", "day", "events", "late", "too_late")
+
+
+BRAND_LATENESS_DAILY_SQL = f"""
+SELECT brand_id, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS events,
+       count(*) FILTER (WHERE kind = 'late') AS late, count(*) FILTER (WHERE kind = 'too_late') AS too_late
+FROM ({_CLASSIFIED}) GROUP BY 1, 2
+"""

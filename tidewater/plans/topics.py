@@ -307,3 +307,36 @@ UNION ALL
 SELECT topic_partition, make_timestamp(max(t) + {IDLE_AFTER_MS * 1000}), NULL, (any_value(end_us) - max(t)) // 1000
 FROM r, e GROUP BY topic_partition HAVING any_value(end_us) - max(t) > {IDLE_AFTER_MS * 1000}
 """
+
+
+FUNNEL_STEPS = ["pv", "cart", "buy"]
+
+
+def behavior_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day, how many users viewed, carted and bought, and how many did all three.
+
+    Behaviours are compared after trimming and lower-casing, so ``PV`` and
+    `` pv`` count as views.  Users are counted once per day and step: the
+    records are first reduced to distinct (day, user, step) in a partial
+    aggregate, so a hot user costs one row per day and step.
+    """
+    d = behavior_decoded(spark, base_dir).select(
+        utc_date(F.col("msg_ts")).alias("day"), "user_id", F.lower(F.trim("behavior")).alias("step"))
+    steps = d.where(F.col("step").isin(*FUNNEL_STEPS)).groupBy("day", "user_id").agg(
+        *[F.max((F.col("step") == s).cast("int")).alias(s) for s in FUNNEL_STEPS])
+    return steps.groupBy("day").agg(
+        *[F.sum(s).alias(f"{s}_users") for s in FUNNEL_STEPS],
+        F.sum(F.col("pv") * F.col("cart") * F.col("buy")).alias("all_steps_users")).select(
+        "day", *[F.col(f"{s}_users").cast("bigint") for s in FUNNEL_STEPS], F.col("all_steps_users").cast("bigint"))
+
+
+BEHAVIOR_FUNNEL_DAILY_SQL = f"""
+WITH s AS (SELECT CAST(msg_ts AS DATE) AS day, user_id,
+                  max(CASE WHEN lower(trim(behavior)) = 'pv' THEN 1 ELSE 0 END) AS pv,
+                  max(CASE WHEN lower(trim(behavior)) = 'cart' THEN 1 ELSE 0 END) AS cart,
+                  max(CASE WHEN lower(trim(behavior)) = 'buy' THEN 1 ELSE 0 END) AS buy
+           FROM {BEHAVIOR_DECODED_SQL} WHERE lower(trim(behavior)) IN ('pv', 'cart', 'buy') GROUP BY 1, 2)
+SELECT day, CAST(sum(pv) AS BIGINT) AS pv_users, CAST(sum(cart) AS BIGINT) AS cart_users,
+       CAST(sum(buy) AS BIGINT) AS buy_users, CAST(sum(pv * cart * buy) AS BIGINT) AS all_steps_users
+FROM s GROUP BY day
+"""
