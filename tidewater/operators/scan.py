@@ -29,7 +29,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 QUANTILE_BUCKETS = 1024
 BROADCAST_CARRY_BUCKETS = 65_536
+MIN_ROWS_PER_BUCKET = 1_000
 _QUANTILE_STEPS = 1024
 
 _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -126,18 +126,22 @@ def bucket_expr(x: Column, cuts: Cuts) -> Column:
 
 
 def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-              quantile_buckets: int = QUANTILE_BUCKETS) -> Cuts:
+              quantile_buckets: int = QUANTILE_BUCKETS, min_buckets: int = 1) -> Cuts:
     """Cuts splitting ``by`` into ranges of about ``rows_per_bucket`` rows each.
 
     Runs one aggregate job (count, min, max and a quantile sketch); only the
-    cut points come back to the driver.  ``buckets`` forces the bucket count.
+    cut points come back to the driver.  ``buckets`` forces the bucket count;
+    ``min_buckets`` asks for at least that many (with at least
+    ``MIN_ROWS_PER_BUCKET`` rows each), so an order with no key is spread
+    over the cluster even when it is small.
     """
     steps = _QUANTILE_STEPS
     probs = [i / steps for i in range(1, steps)]
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(by).alias("lo"), F.max(by).alias("hi"),
                  F.percentile_approx(by, probs, 20 * steps).alias("q")).first()
     total = row["n"] or 0
-    n = buckets if buckets is not None else max(1, math.ceil(total / rows_per_bucket))
+    n = buckets if buckets is not None else max(1, math.ceil(total / rows_per_bucket),
+                                                min(min_buckets, total // MIN_ROWS_PER_BUCKET))
     if n <= 1 or not row["q"]:
         return Cuts()
     qn = min(n, quantile_buckets)
@@ -165,12 +169,19 @@ def segmented_scan(
     """
     by = bucket_by or order[0]
     if cuts is None:
-        cuts = plan_cuts(df, F.col(by), buckets)
+        spread = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+        cuts = plan_cuts(df, F.col(by), buckets, min_buckets=spread)
     b = "_tw_bucket"
+    kc = "_tw_key"
     vals = {name: f"_tw_v_{name}" for name in aggs}
     base = df.withColumns({b: bucket_expr(F.col(by), cuts) if cuts else F.lit(0)})
+    # The key travels as one struct: never null (a null key is a struct
+    # holding a null), so plain equality on (key, bucket) matches null keys
+    # too and the carry join reuses the rows' partitioning.
+    if keys:
+        base = base.withColumn(kc, F.struct(*[F.col(k) for k in keys]))
     base = base.withColumns({vals[n]: a.expr for n, a in aggs.items()})
-    part = keys + [b]
+    part = ([kc] if keys else []) + [b]
     parts = base.repartition(*[F.col(c) for c in part])
     if distinct_on:
         parts = parts.dropDuplicates(part + distinct_on)
@@ -182,24 +193,26 @@ def segmented_scan(
     local = parts.withColumns({
         name: _AGG[a.kind](F.col(vals[name])).over(frame(a.inclusive)) for name, a in aggs.items()
     })
+    helpers = [b, *vals.values()] + ([kc] if keys else [])
     if not cuts:
-        return local.drop(b, *vals.values())
+        return local.drop(*helpers)
 
     totals = parts.groupBy(*part).agg(*[_AGG[a.kind](F.col(vals[n])).alias(f"_tw_t_{n}") for n, a in aggs.items()])
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    # The chunk table has one row per (key, bucket); with no key it is one
+    # partition of at most ``cuts.count`` rows, never the data itself.
+    before = Window.partitionBy(*part[:-1]).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry_fn = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    carry = totals.select(*[F.col(c).alias(f"_tw_k{i}") for i, c in enumerate(part)], *[
+    carry = totals.select(*part, *[
         carry_fn[a.kind](F.col(f"_tw_t_{n}")).over(before).alias(f"_tw_c_{n}") for n, a in aggs.items()
     ])
     if not keys and cuts.count <= BROADCAST_CARRY_BUCKETS:
         carry = F.broadcast(carry)  # one row per bucket, and the bucket count is bounded here
-    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_tw_k{i}")) for i, c in enumerate(part)])
-    joined = local.join(carry, cond, "left")
+    joined = local.join(carry, part, "left")
     out = joined.select(
         *[F.col(c) for c in local.columns if c not in aggs],
         *[_combine(a.kind, F.col(f"_tw_c_{n}"), F.col(n)).alias(n) for n, a in aggs.items()],
     )
-    return out.drop(b, *vals.values())
+    return out.drop(*helpers)
 
 
 def first_value(order: list[str], value: Column) -> Running:

@@ -41,7 +41,7 @@ def rising_alerts(events: DataFrame, key: str, order: str, ts: str, value: str,
     stays one segment.
     """
     rows = events.where(F.col(value).isNotNull())
-    cuts = plan_cuts(rows, F.col(order))
+    cuts = plan_cuts(rows, F.col(order), min_buckets=rows.sparkSession.sparkContext.defaultParallelism)
     with_hw = with_high_water(rows, order, ts, cuts=cuts)
     prev = segmented_scan(with_hw, [key], [order], {
         "_tw_prev_v": last_value([order], F.col(value), inclusive=False),

@@ -287,10 +287,11 @@ def watermark_idle_input(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic_partition", (F.col("_prev.v") + F.lit(idle_us)).alias("from_us"), F.col("t").alias("until_us"),
         ((F.col("t") - F.col("_prev.v")) / F.lit(1000)).cast("bigint").alias("silent_ms"))
     last = recs.groupBy("topic_partition").agg(F.max("t").alias("last_us"))
-    end = recs.agg(F.max("t").alias("end_us"))
-    tail = last.crossJoin(F.broadcast(end)).where(F.col("end_us") - F.col("last_us") > F.lit(idle_us)).select(
+    end_us = recs.agg(F.max("t").alias("e")).first()["e"]
+    end = F.lit(end_us).cast("bigint")
+    tail = last.where(end - F.col("last_us") > F.lit(idle_us)).select(
         "topic_partition", (F.col("last_us") + F.lit(idle_us)).alias("from_us"), F.lit(None).cast("bigint").alias("until_us"),
-        ((F.col("end_us") - F.col("last_us")) / F.lit(1000)).cast("bigint").alias("silent_ms"))
+        ((end - F.col("last_us")) / F.lit(1000)).cast("bigint").alias("silent_ms"))
     out = gaps.unionByName(tail)
     return out.select("topic_partition", F.timestamp_micros("from_us").alias("idle_from"),
                       F.timestamp_micros("until_us").alias("idle_until"), "silent_ms")
