@@ -179,3 +179,33 @@ def test_keyed_state_streams_equal_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in ttl.counts().collect())
     want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(whole)).collect())
     assert got == want
+
+
+def test_hourly_revenue_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans import amounts
+    from tidewater.plans.amounts import WHITE_EDGES
+    from tidewater.streaming.lateness import hourly_revenue_counter, named_revenue
+
+    rnd = random.Random(21)
+    items, t = [], 0.0
+    for off in range(1, 701):
+        t += rnd.choice([5.0, 30.0, 120.0, 400.0])
+        lag = rnd.choice([0, 0, 0, 60, 900, 3000])
+        amount = rnd.choice([None, -10.0, 5.0, 12.5, 100.0])
+        items.append((off, rnd.choice([1, 2, 3, 9]), amount, t - lag))
+    rows = amount_rows(items)
+    whole, src = tmp_path / "whole", tmp_path / "src"
+    write_table(spark, str(whole), "amount_events", rows)
+    brands = [(b, f" name{b}\t", None, None, None, None, 1, b, datetime.datetime(2024, 3, 1)) for b in (1, 2, 3)]
+    write_table(spark, str(whole), "brand_info", brands)
+    cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+    for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
+    counter = hourly_revenue_counter(spark, str(tmp_path / "state"))
+    stream = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset", "ingest_ts")
+    counter.run(stream, str(tmp_path / "ck"))
+    names = spark.read.parquet(str(whole / "brand_info.parquet")).select(
+        "brand_id", F.regexp_replace("brand_name", WHITE_EDGES, "").alias("brand_name"))
+    got = sorted(tuple(r) for r in named_revenue(counter, names).collect())
+    want = sorted(tuple(r) for r in amounts.brand_hourly_revenue(spark, str(whole)).collect())
+    assert got == want

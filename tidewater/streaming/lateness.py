@@ -27,24 +27,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.joins import join_dimension
 from tidewater.operators.lateness import window_end_ms
 from tidewater.operators.ordering import with_high_water
 from tidewater.session import path_exists
 from tidewater.streaming.jobs import finish
 
-WINDOWS_SCHEMA = "brand_id bigint, window_end_ms bigint, on_time bigint, late bigint, fired boolean"
+WINDOWS_SCHEMA = ("brand_id bigint, window_end_ms bigint, on_time bigint, late bigint, fired boolean, "
+                  "on_total double, late_total double")
+RESULT_SCHEMA = "brand_id bigint, window_end_ms bigint, kind string, trigger_offset bigint, cnt bigint, total double"
 RESULT_COLUMNS = ["brand_id", "window_end_ms", "kind", "trigger_offset", "cnt"]
 
 
+def _plus(a, b):
+    """Sum of two nullable totals: null only when both are null."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
 class LateWindowCounter:
-    """Per-key window counts with re-emission on late rows, run micro-batch by micro-batch."""
+    """Per-key window counts (and totals of ``value``) with re-emission on late rows, batch by batch.
+
+    Every result row carries ``cnt`` and ``total`` (the sum of non-null
+    ``value`` over the counted rows, null when there is none or no value
+    column).  With no allowed lateness each window fires once, when the
+    watermark passes its end: the closed windows are appended per batch.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, size_ms: int, delay_ms: int, lateness_ms: int,
-                 key: str = "brand_id", order: str = "event_offset", ts: str = "event_ms"):
+                 key: str = "brand_id", order: str = "event_offset", ts: str = "event_ms", value: str | None = None):
         self.spark = spark
         self.dir = work_dir.rstrip("/")
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
-        self.key, self.order, self.ts = key, order, ts
+        self.key, self.order, self.ts, self.value = key, order, ts, value
 
     # ------------------------------------------------------------ state
 
@@ -66,8 +80,9 @@ class LateWindowCounter:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hw0, open_windows = self._previous(batch_id)
+        value = F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")
         rows = batch.select(F.col(self.key).alias("brand_id"), F.col(self.order).alias("event_offset"),
-                            F.col(self.ts).alias("event_ms"))
+                            F.col(self.ts).alias("event_ms"), value.alias("v"))
         carried = F.lit(hw0).cast("bigint")
         marked = with_high_water(rows, "event_offset", "event_ms").withColumn(
             "hw", F.greatest(F.col("hw"), carried) if hw0 is not None else F.col("hw"))
@@ -79,19 +94,25 @@ class LateWindowCounter:
             .otherwise(F.lit("too_late")))
         group = ["brand_id", "window_end_ms"]
 
-        on_time = classified.where(F.col("kind") == "on_time").groupBy(*group).agg(F.count(F.lit(1)).alias("_new"))
+        on_time = classified.where(F.col("kind") == "on_time").groupBy(*group).agg(
+            F.count(F.lit(1)).alias("_new"), F.sum("v").alias("_newv"))
         merged = (open_windows.join(on_time, group, "full")
                   .select(*group, (F.coalesce("on_time", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("on_time"),
-                          F.coalesce("late", F.lit(0)).alias("late"), F.coalesce("fired", F.lit(False)).alias("fired")))
+                          F.coalesce("late", F.lit(0)).alias("late"), F.coalesce("fired", F.lit(False)).alias("fired"),
+                          _plus(F.col("on_total"), F.col("_newv")).alias("on_total"), "late_total"))
 
         late = classified.where(F.col("kind") == "late")
-        late = late.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy("event_offset")))
-        late_out = late.join(merged.select(*group, "on_time", F.col("late").alias("_late0")), group, "left").select(
+        upto = Window.partitionBy(*group).orderBy("event_offset").rowsBetween(Window.unboundedPreceding, 0)
+        late = late.withColumns({"_n": F.count(F.lit(1)).over(upto), "_nv": F.sum("v").over(upto)})
+        prior = merged.select(*group, "on_time", F.col("late").alias("_late0"), "on_total", F.col("late_total").alias("_lt0"))
+        late_out = late.join(prior, group, "left").select(
             *group, F.lit("late").alias("kind"), F.col("event_offset").alias("trigger_offset"),
-            (F.coalesce("on_time", F.lit(0)) + F.coalesce("_late0", F.lit(0)) + F.col("_n")).alias("cnt"))
-        late_counts = late.groupBy(*group).agg(F.count(F.lit(1)).alias("_nl"))
+            (F.coalesce("on_time", F.lit(0)) + F.coalesce("_late0", F.lit(0)) + F.col("_n")).alias("cnt"),
+            _plus(_plus(F.col("on_total"), F.col("_lt0")), F.col("_nv")).alias("total"))
+        late_counts = late.groupBy(*group).agg(F.count(F.lit(1)).alias("_nl"), F.sum("v").alias("_nlv"))
         merged = merged.join(late_counts, group, "left").select(
-            *group, "on_time", (F.col("late") + F.coalesce("_nl", F.lit(0))).alias("late"), "fired")
+            *group, "on_time", (F.col("late") + F.coalesce("_nl", F.lit(0))).alias("late"), "fired", "on_total",
+            _plus(F.col("late_total"), F.col("_nlv")).alias("late_total"))
 
         batch_max = rows.agg(F.max("event_ms").alias("m")).first()["m"]
         hw_new = max([v for v in (hw0, batch_max) if v is not None], default=None)
@@ -100,12 +121,11 @@ class LateWindowCounter:
             due = ~F.col("fired") & (F.col("on_time") > 0) & (F.col("window_end_ms") <= wm_new)
             fires = merged.where(due).select(*group, F.lit("on_time").alias("kind"),
                                              F.lit(None).cast("bigint").alias("trigger_offset"),
-                                             F.col("on_time").alias("cnt"))
+                                             F.col("on_time").alias("cnt"), F.col("on_total").alias("total"))
             merged = merged.withColumn("fired", F.col("fired") | due).where(
                 F.col("window_end_ms") + F.lit(self.lateness_ms) > wm_new)
         else:
-            fires = self.spark.createDataFrame([], "brand_id bigint, window_end_ms bigint, kind string, "
-                                                   "trigger_offset bigint, cnt bigint")
+            fires = self.spark.createDataFrame([], RESULT_SCHEMA)
         fires.unionByName(late_out).write.mode("overwrite").parquet(f"{self.dir}/results/batch={batch_id}")
         classified.where(F.col("kind") == "too_late").select(
             "event_offset", "brand_id", "event_ms", "window_end_ms", "watermark_ms").write.mode("overwrite").parquet(
@@ -122,10 +142,9 @@ class LateWindowCounter:
             availableNow=True).start()
         finish(q)
 
-    def results(self, end_of_input: bool = True) -> DataFrame:
+    def results(self, end_of_input: bool = True, with_total: bool = False) -> DataFrame:
         """All emitted results; at the end of input every window not yet fired fires too."""
-        out = self.spark.read.schema("brand_id bigint, window_end_ms bigint, kind string, trigger_offset bigint, "
-                                     "cnt bigint, batch bigint").parquet(f"{self.dir}/results").drop("batch")
+        out = self.spark.read.schema(RESULT_SCHEMA + ", batch bigint").parquet(f"{self.dir}/results").drop("batch")
         if end_of_input:
             marks = self.spark.read.schema("hw bigint, batch bigint").parquet(f"{self.dir}/marks")
             last = marks.agg(F.max("batch").alias("b")).first()["b"]
@@ -133,9 +152,27 @@ class LateWindowCounter:
                 _, windows = self._previous(last + 1)
                 out = out.unionByName(windows.where(~F.col("fired") & (F.col("on_time") > 0)).select(
                     "brand_id", "window_end_ms", F.lit("on_time").alias("kind"),
-                    F.lit(None).cast("bigint").alias("trigger_offset"), F.col("on_time").alias("cnt")))
-        return out.select(*RESULT_COLUMNS)
+                    F.lit(None).cast("bigint").alias("trigger_offset"), F.col("on_time").alias("cnt"),
+                    F.col("on_total").alias("total")))
+        return out.select(*RESULT_COLUMNS, *(["total"] if with_total else []))
 
     def too_late(self) -> DataFrame:
         return self.spark.read.schema("event_offset bigint, brand_id bigint, event_ms bigint, window_end_ms bigint, "
                                       "watermark_ms bigint, batch bigint").parquet(f"{self.dir}/too_late").drop("batch")
+
+
+HOUR_MS = 3_600_000
+REVENUE_DELAY_MS = 600_000
+
+
+def hourly_revenue_counter(spark: SparkSession, work_dir: str) -> LateWindowCounter:
+    """Hourly amount totals per brand under a 10-minute watermark delay; each window is appended once, when closed."""
+    return LateWindowCounter(spark, work_dir, HOUR_MS, REVENUE_DELAY_MS, 0, value="amount")
+
+
+def named_revenue(counter: LateWindowCounter, names: DataFrame, end_of_input: bool = True) -> DataFrame:
+    """The closed windows appended so far, named from a brand dimension (``brand_id``, ``brand_name``)."""
+    closed = counter.results(end_of_input, with_total=True).where(F.col("kind") == "on_time")
+    named = join_dimension(closed, names, ["brand_id"], "left")
+    return named.select("brand_id", F.timestamp_millis(F.col("window_end_ms") - F.lit(counter.size_ms)).alias("window_start"),
+                        "brand_name", "cnt", F.col("total").alias("revenue"))
