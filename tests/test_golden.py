@@ -103,3 +103,19 @@ def test_changelog_columns(spark, tmp_path):
     out = sessions.session_event_changelog(spark, str(tmp_path))
     assert out.columns == ["recv_seq", "op", "guid", "session_id", "event_id", "cnt"]
     assert out.where(F.col("op") == "+I").count() == 1
+
+
+def test_reject_outputs_complete_the_accepted_rows(spark, odd):
+    from tidewater.plans import topics
+    from tidewater.sources.tables import read_table
+
+    accepted = sessions.session_event_counts(spark, odd).agg(F.sum("cnt")).first()[0]
+    rejected = sessions.session_rejects(spark, odd).count()
+    assert accepted + rejected == read_table(spark, odd, "session_log").count()
+    decoded = topics.behavior_topic_decode(spark, odd).count()
+    bad = topics.behavior_rejects(spark, odd).count()
+    positions = read_table(spark, odd, "behavior_topic").where(F.col("msg_value").isNotNull()).select(
+        "topic_partition", "topic_offset").distinct().count()
+    assert decoded + bad == positions
+    assert feeds.feed_rejects(spark, odd).count() + feeds.brand_feed_append_load(spark, odd).count() == \
+        read_table(spark, odd, "raw_lines").count()

@@ -9,16 +9,6 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 
-def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(ms)
-
-
-def ts_to_ms(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds, truncating microseconds."""
-    return F.unix_millis(ts)
-
-
 def utc_date_of_ms(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 

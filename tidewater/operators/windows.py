@@ -26,13 +26,6 @@ def ms_window_start(ts_ms: Column, size_ms: int) -> Column:
     return F.timestamp_millis(F.floor(ts_ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms))
 
 
-def sliding_starts_ms(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """All window starts (epoch ms) of sliding windows of ``size_ms`` every ``slide_ms`` holding ``ts_ms``."""
-    last = F.floor(ts_ms / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)
-    first = last - F.lit(size_ms - slide_ms)
-    return F.sequence(first, last, F.lit(slide_ms).cast("bigint"))
-
-
 def _window_agg(df: DataFrame, window: Column, keys: list[str], aggs: tuple[Column, ...]) -> DataFrame:
     out = df.groupBy(*keys, window.alias("_tw_w")).agg(*aggs)
     rest = [c for c in out.columns if c not in keys and c != "_tw_w"]

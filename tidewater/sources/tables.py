@@ -90,11 +90,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the shop's tables from ``base_dir/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table as a file stream over a folder of Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
