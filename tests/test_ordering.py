@@ -54,3 +54,19 @@ def test_as_of_takes_version_at_or_before_fact(spark):
                                   "id long, k long, ft long")
     got = sorted((r.id, r.name) for r in as_of(facts, versions, "k", "ft", "t", "seq", "id", ["name"]).collect())
     assert got == [(1, None), (2, "a"), (3, "c"), (4, "c"), (5, None), (6, None)]
+
+
+def test_distribute_strategies(spark, rows):
+    from tidewater.operators.routing import distribute
+
+    n = rows.count()
+    for strategy, parts in [("global", 1), ("rebalance", 6), ("shuffle", 6), ("custom", 6), ("range", 6)]:
+        out = distribute(rows, strategy, 6, key=["k"])
+        assert out.rdd.getNumPartitions() <= parts and out.count() == n
+    assert distribute(rows.repartition(6), "rescale", 2).rdd.getNumPartitions() == 2
+    first = distribute(rows, "shuffle", 6, key=["seq"]).rdd.glom().map(lambda p: sorted(r.seq for r in p)).collect()
+    again = distribute(rows, "shuffle", 6, key=["seq"]).rdd.glom().map(lambda p: sorted(r.seq for r in p)).collect()
+    assert first == again
+    ranges = distribute(rows, "range", 4, key=["seq"]).rdd.glom().map(lambda p: [r.seq for r in p]).collect()
+    bounds = [(min(p), max(p)) for p in ranges if p]
+    assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
