@@ -1,9 +1,10 @@
 """tidewater: brand-sales event processing on Spark SQL and Structured Streaming.
 
-Every job is a plain ``DataFrame -> DataFrame`` composition.  Order-dependent
-logic (running aggregates, watermarks, count windows, keyed state) takes the
-arrival order as a column and runs as a skew-safe segmented scan, so no single
-key or the whole input is ever funnelled through one task.
+Every job is a function of ``(spark, base_dir)`` built from plain
+``DataFrame -> DataFrame`` steps.  Order-dependent logic (running aggregates,
+watermarks, count windows, sessions, as-of joins) takes the arrival order as a
+column and runs as a segmented prefix scan, so a hot key or an order over all
+keys is spread over many tasks instead of one.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "sinks", "streaming"]
