@@ -209,3 +209,35 @@ def test_hourly_revenue_stream_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in named_revenue(counter, names).collect())
     want = sorted(tuple(r) for r in amounts.brand_hourly_revenue(spark, str(whole)).collect())
     assert got == want
+
+
+def test_change_feed_and_profiles_upsert_streams_equal_batch(spark, odd, tmp_path):
+    from tidewater.functions.records import decode_user_topic
+    from tidewater.plans import brands, topics
+    from tidewater.plans.brands import MIRROR_COLUMNS
+    from tidewater.sources.tables import read_table
+
+    # Split the odd tables' change feed and user topic into three files each, in log order.
+    for name, order in [("brand_changes", "change_seq"), ("user_topic", "topic_offset")]:
+        rows = read_table(spark, odd, name).orderBy(order).collect()
+        third = len(rows) // 3
+        for i, (lo, hi) in enumerate([(0, third), (third, 2 * third), (2 * third, len(rows))]):
+            write_table(spark, str(tmp_path / name / f"p{i}"), name, [tuple(r) for r in rows[lo:hi]])
+
+    mirror = KeyedStore(spark, str(tmp_path / "mirror"), ["brand_id"], MIRROR_COLUMNS)
+    mirror.write(read_table(spark, odd, "brand_info"), 0)
+    feed = jobs.table_stream(spark, str(tmp_path / "brand_changes"), "brand_changes", max_files=1)
+    feed = feed.where(F.col("op") != "-U").withColumn("gone", F.col("op") == "-D")
+    jobs.upsert_latest(feed, str(tmp_path / "ck1"), mirror, ["brand_id"], ["change_seq"], MIRROR_COLUMNS, "gone")
+    got = sorted(tuple(r) for r in mirror.read().select("brand_id", *MIRROR_COLUMNS).collect())
+    want = sorted(tuple(r) for r in brands.brand_cdc_mirror(spark, odd).collect())
+    assert got == want
+
+    profiles = KeyedStore(spark, str(tmp_path / "profiles"), ["id"], ["name", "nick", "age", "gender", "reg_time"])
+    users = decode_user_topic(jobs.table_stream(spark, str(tmp_path / "user_topic"), "user_topic", max_files=1))
+    users = users.where(~F.col("corrupt") & F.col("id").isNotNull())
+    jobs.upsert_latest(users, str(tmp_path / "ck2"), profiles, ["id"], ["msg_ts", "topic_partition", "topic_offset"],
+                       ["name", "nick", "age", "gender", "reg_time"])
+    got = sorted(tuple(r) for r in profiles.read().select("id", "name", "nick", "age", "gender", "reg_time").collect())
+    want = sorted(tuple(r) for r in topics.user_latest_profile(spark, odd).collect())
+    assert got == want

@@ -182,4 +182,26 @@ def session_counts_stream(stream: DataFrame, checkpoint: str, store: KeyedStore)
 
 __all__ = ["STATE_STORE", "table_stream", "finish", "deduplicated", "running_totals", "hourly_archive",
            "read_archive", "rolling_text", "read_text_archive", "relay", "read_topic_dir", "count_to_kv",
-           "session_counts_stream"]
+           "session_counts_stream", "upsert_latest"]
+
+
+def upsert_latest(stream: DataFrame, checkpoint: str, store: KeyedStore, keys: list[str], order: list[str],
+                  values: list[str], deleted: str | None = None) -> None:
+    """Keep ``store`` at the latest row per key of a stream (largest ``order``), resuming from ``checkpoint``.
+
+    The per-key latest row is streaming state (``max_by`` in update mode);
+    each micro-batch upserts only the keys it changed, under its batch id
+    plus one (batch 0 is left for an initial snapshot).
+    With ``deleted`` (a boolean column), a key whose latest row is a delete
+    is removed from the store.
+    """
+    payload = values + ([deleted] if deleted else [])
+    best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order])).alias("_tw_best")
+    latest = stream.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_tw_best.{c}").alias(c) for c in payload])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, batch_id + 1, deleted=F.col(deleted) if deleted else None)
+
+    q = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(write).trigger(availableNow=True).start())
+    finish(q)
