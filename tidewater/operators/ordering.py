@@ -50,7 +50,7 @@ def with_high_water(df: DataFrame, order: str, ts: str, name: str = "hw",
 
 
 def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value: Column,
-                       name: str = "frame", buckets: int | None = None) -> DataFrame:
+                       name: str = "frame", buckets: int | None = None, cuts: Cuts | None = None) -> DataFrame:
     """Add ``name``: the values of the last ``n`` rows of the key up to and including each row.
 
     The array is oldest first and keeps nulls.  Rows are cut into chunks of
@@ -60,7 +60,8 @@ def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value
     must be a numeric, unique-within-key column.
     """
     b = "_tw_fb"
-    cuts = plan_cuts(df, F.col(order), buckets)
+    if cuts is None:
+        cuts = plan_cuts(df, F.col(order), buckets)
     v = "_tw_fv"
     base = df.withColumns({
         b: _bucket_of(F.col(order), cuts),

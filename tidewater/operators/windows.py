@@ -97,8 +97,9 @@ def count_groups(df: DataFrame, keys: list[str], order: str, n: int, value: str)
 def count_sliding(df: DataFrame, keys: list[str], order: str, size: int, every: int, value: str,
                   buckets: int | None = None) -> DataFrame:
     """Every ``every`` rows of a key, the count and sum over its last ``size`` rows (or fewer)."""
-    numbered = segmented_scan(df, keys, [order], {"_tw_n": running_count()}, buckets=buckets)
-    framed = bounded_frame_list(numbered, keys, order, size, F.col(value), "_tw_frame", buckets=buckets)
+    cuts = plan_cuts(df, F.col(order), buckets)
+    numbered = segmented_scan(df, keys, [order], {"_tw_n": running_count()}, cuts=cuts)
+    framed = bounded_frame_list(numbered, keys, order, size, F.col(value), "_tw_frame", cuts=cuts)
     fire = framed.where(F.col("_tw_n") % every == 0)
     return fire.select(
         *keys, F.col(order).alias("trigger_offset"),
