@@ -18,7 +18,7 @@ def rising_amount_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     The timer is the watermark of the single ordered stream (largest earlier
     event time over all brands); all open deadlines fire at end of input.
     """
-    ev = read_table(spark, base_dir, "amount_events").dropDuplicates(["event_offset"])
+    ev = read_table(spark, base_dir, "amount_events")  # copies are dropped inside the high-water scan
     return rising_alerts(ev, "brand_id", "event_offset", "event_ms", "amount", HOLD_MS)
 
 

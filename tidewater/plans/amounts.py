@@ -32,9 +32,14 @@ from tidewater.sources.tables import read_table
 DEDUP_EVENTS = "(SELECT DISTINCT * FROM amount_events)"
 
 
-def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Amount events, one row per event offset (redelivered copies dropped)."""
-    return read_table(spark, base_dir, "amount_events").dropDuplicates(["event_offset"])
+def events(spark: SparkSession, base_dir: str, where=None) -> DataFrame:
+    """Amount events, one row per event offset (redelivered copies dropped).
+
+    Copies are identical rows, so a row filter ``where`` is applied before the
+    copies are dropped: it reaches the Parquet scan and shrinks the shuffle.
+    """
+    raw = read_table(spark, base_dir, "amount_events")
+    return (raw.where(where) if where is not None else raw).dropDuplicates(["event_offset"])
 
 
 # ---------------------------------------------------------------- projections and routing
@@ -54,8 +59,8 @@ def map_project(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events of enabled brands only (status exactly '1')."""
-    ev = events(spark, base_dir)
-    return ev.where(F.col("brand_status") == "1").select(
+    ev = events(spark, base_dir, F.col("brand_status") == "1")
+    return ev.select(
         "event_offset", "brand_id", "brand_name", "brand_status", "amount", "event_ms")
 
 
@@ -67,8 +72,8 @@ FROM {DEDUP_EVENTS} WHERE brand_status = '1'
 
 def flat_map_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filter and project in one step: enabled-brand events with bracketed names."""
-    ev = events(spark, base_dir)
-    return ev.where(F.col("brand_status") == "1").select(
+    ev = events(spark, base_dir, F.col("brand_status") == "1")
+    return ev.select(
         "event_offset", "brand_id", bracketed(F.col("brand_name")).alias("tagged_name"), "amount")
 
 
@@ -307,7 +312,7 @@ GROUP BY brand_id, ws
 
 def window_cumulate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per brand, cumulative daily totals emitted every hour (fixed day start, growing end)."""
-    ev = events(spark, base_dir).where(F.col("amount").isNotNull())
+    ev = events(spark, base_dir, F.col("amount").isNotNull())
     out = windows.cumulate(ev, "event_ms", 86_400_000, 3_600_000, ["brand_id"], F.sum("amount").alias("total"))
     return out.select("brand_id", "window_start", "window_end", "total")
 
@@ -346,7 +351,7 @@ def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     map merged across partial aggregates, so memory follows distinct amounts,
     not rows.
     """
-    ev = events(spark, base_dir).where(F.col("amount").isNotNull())
+    ev = events(spark, base_dir, F.col("amount").isNotNull())
     ev = ev.withColumn("window_start", windows.ms_window_start(F.col("event_ms"), 3_600_000))
     return ev.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("cnt"), F.count_distinct("brand_id").alias("brands"),
@@ -365,7 +370,7 @@ GROUP BY event_ms // 3600000
 
 def window_top_n(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 3 brands by amount total in each 1-hour window; ties go to the smaller brand id."""
-    ev = events(spark, base_dir).where(F.col("amount").isNotNull())
+    ev = events(spark, base_dir, F.col("amount").isNotNull())
     totals = (ev.withColumn("window_start", windows.ms_window_start(F.col("event_ms"), 3_600_000))
               .groupBy("window_start", "brand_id").agg(F.sum("amount").alias("total")))
     top = windows.top_n_per_group(totals, ["window_start"], "total", "brand_id", 3)

@@ -21,8 +21,10 @@ def brand_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "brand_info")
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "brand_changes").dropDuplicates(["change_seq"])
+def changes(spark: SparkSession, base_dir: str, ops: tuple[str, ...] | None = None) -> DataFrame:
+    """Brand changes, one row per log position; the op filter runs before copies are dropped."""
+    raw = read_table(spark, base_dir, "brand_changes")
+    return (raw.where(F.col("op").isin(*ops)) if ops else raw).dropDuplicates(["change_seq"])
 
 
 def scan_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ FROM {DEDUP_CHANGES} WHERE op <> '-U'
 
 def change_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells written for each insert or update image: row key brand id, family ``cf``, version = log position."""
-    images = changes(spark, base_dir).where(F.col("op").isin("+I", "+U")).select(
+    images = changes(spark, base_dir, ("+I", "+U")).select(
         F.col("brand_id").cast("string").alias("rowkey"), "brand_name", "telephone",
         F.col("brand_status").cast("string").alias("brand_status"), "change_seq")
     return cells_from_rows(images, "rowkey", "cf", ["brand_name", "telephone", "brand_status"], F.col("change_seq"))
@@ -142,7 +144,7 @@ FROM latest GROUP BY rowkey
 
 def brand_change_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily counts of inserts, updates and deletes, with the number of distinct brands touched."""
-    ch = changes(spark, base_dir).where(F.col("op").isin("+I", "+U", "-D"))
+    ch = changes(spark, base_dir, ("+I", "+U", "-D"))
     return ch.groupBy(utc_date(F.col("commit_ts")).alias("day"), "op").agg(
         F.count(F.lit(1)).alias("cnt"), F.count_distinct("brand_id").alias("brands"))
 

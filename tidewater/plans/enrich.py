@@ -19,14 +19,18 @@ DEDUP_CHANGES = "(SELECT DISTINCT * FROM brand_changes)"
 IMAGES = f"(SELECT * FROM {DEDUP_CHANGES} WHERE op IN ('+I', '+U'))"
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Brand changes, one row per log position (copies dropped)."""
-    return read_table(spark, base_dir, "brand_changes").dropDuplicates(["change_seq"])
+def changes(spark: SparkSession, base_dir: str, ops: tuple[str, ...] | None = None) -> DataFrame:
+    """Brand changes, one row per log position (copies dropped), optionally only the given ops.
+
+    Copies are identical, so the op filter runs first, in the Parquet scan.
+    """
+    raw = read_table(spark, base_dir, "brand_changes")
+    return (raw.where(F.col("op").isin(*ops)) if ops else raw).dropDuplicates(["change_seq"])
 
 
 def images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserts and update after-images: the rows that carry a brand's new state."""
-    return changes(spark, base_dir).where(F.col("op").isin("+I", "+U"))
+    return changes(spark, base_dir, ("+I", "+U"))
 
 
 def broadcast_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +191,7 @@ def brand_versions(spark: SparkSession, base_dir: str) -> DataFrame:
         "brand_id", F.lit(SNAPSHOT_TIME).cast("bigint").alias("t"), F.lit(-1).cast("bigint").alias("tie"),
         "brand_name", "brand_status")
     deleted = F.col("op") == "-D"
-    feed = changes(spark, base_dir).where(F.col("op").isin("+I", "+U", "-D")).select(
+    feed = changes(spark, base_dir, ("+I", "+U", "-D")).select(
         "brand_id", F.unix_micros("commit_ts").alias("t"), F.col("change_seq").alias("tie"),
         F.when(~deleted, F.col("brand_name")).alias("brand_name"),
         F.when(~deleted, F.col("brand_status")).alias("brand_status"))
@@ -250,7 +254,7 @@ def brand_activity_connect(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     facts = events(spark, base_dir).select("event_offset", "brand_id", "amount",
                                            F.unix_micros("ingest_ts").alias("_ft"))
-    ch = changes(spark, base_dir).where(F.col("op").isin("+I", "+U", "-D")).select(
+    ch = changes(spark, base_dir, ("+I", "+U", "-D")).select(
         "brand_id", F.unix_micros("commit_ts").alias("t"), "change_seq",
         F.when(F.col("op") != "-D", F.col("brand_status")).alias("status_seen"))
     out = joins.as_of(facts, ch, "brand_id", "_ft", "t", "change_seq", "event_offset", ["status_seen"])

@@ -181,8 +181,8 @@ def brand_stream_union(spark: SparkSession, base_dir: str) -> DataFrame:
     table = read_table(spark, base_dir, "brand_info").select(
         F.lit("table").alias("source"), F.col("brand_id").cast("string").alias("brand_id"), "brand_name", "telephone",
         F.col("brand_status").cast("string").alias("brand_status"))
-    changes = (read_table(spark, base_dir, "brand_changes").dropDuplicates(["change_seq"])
-               .where(F.col("op").isin("+I", "+U")).select(
+    changes = (read_table(spark, base_dir, "brand_changes").where(F.col("op").isin("+I", "+U"))
+               .dropDuplicates(["change_seq"]).select(
         F.lit("changes").alias("source"), F.col("brand_id").cast("string").alias("brand_id"), "brand_name", "telephone",
         F.col("brand_status").cast("string").alias("brand_status")))
     feed = parsed_feed(spark, base_dir).where(F.col("valid")).select(
