@@ -241,3 +241,26 @@ def test_change_feed_and_profiles_upsert_streams_equal_batch(spark, odd, tmp_pat
     got = sorted(tuple(r) for r in profiles.read().select("id", "name", "nick", "age", "gender", "reg_time").collect())
     want = sorted(tuple(r) for r in topics.user_latest_profile(spark, odd).collect())
     assert got == want
+
+
+def test_ttl_counter_with_spark_state_equals_batch(spark, tmp_path):
+    from tidewater.plans import alerts
+    from tidewater.streaming.stateful import ttl_counts_with_state
+
+    rnd = random.Random(31)
+    items, ingest = [], 0.0
+    for off in range(1, 401):
+        ingest += rnd.choice([0.5, 20.0, 60.0, 61.0, 200.0])
+        items.append((off, rnd.choice([1, 1, 2, 3]), 1.0, off, ingest))
+    rows = amount_rows(items)
+    write_table(spark, str(tmp_path / "whole"), "amount_events", rows)
+    for i, (lo, hi) in enumerate([(0, 130), (130, 260), (260, 400)]):
+        write_table(spark, str(tmp_path / "src" / f"p{i}"), "amount_events", rows[lo:hi])
+    stream = jobs.table_stream(spark, str(tmp_path / "src"), "amount_events", max_files=1)
+    out = tmp_path / "out"
+    q = (ttl_counts_with_state(stream, 60).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(out)))
+    jobs.finish(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
+    want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(tmp_path / "whole")).collect())
+    assert got == want

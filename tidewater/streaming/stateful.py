@@ -221,3 +221,37 @@ class TtlCounterStream:
 
     def counts(self) -> DataFrame:
         return self.state.read_all("counts", f"{self.order} bigint, {self.key} bigint, cnt bigint")
+
+
+TTL_OUTPUT = "event_offset bigint, brand_id bigint, cnt bigint"
+TTL_STATE = "last_us bigint, n bigint"
+
+
+def ttl_counts_with_state(stream: DataFrame, ttl_seconds: int, key: str = "brand_id", order: str = "event_offset",
+                          arrival: str = "ingest_ts") -> DataFrame:
+    """The TTL counter as Spark's own keyed state (``applyInPandasWithState``), one output row per input row.
+
+    State per key is its last arrival (microseconds) and count.  A key's rows
+    of one micro-batch are sorted by ``order`` before they are counted; the
+    source must deliver ``order`` in increasing order across batches.  Keys
+    stay in state (one small row each); nothing depends on the wall clock,
+    so replays give the same counts.  Use in append mode.
+    """
+    ttl_us = ttl_seconds * 1_000_000
+    rows = stream.select(F.col(key).alias("brand_id"), F.col(order).alias("event_offset"),
+                         F.unix_micros(F.col(arrival)).alias("t"))
+
+    def count(key_value, chunks, state):
+        import pandas as pd
+
+        pdf = pd.concat(list(chunks)).sort_values("event_offset")
+        last, n = state.get if state.exists else (None, 0)
+        out = []
+        for off, t in zip(pdf["event_offset"].to_numpy(), pdf["t"].to_numpy()):
+            n = 1 if last is None or int(t) - last > ttl_us else n + 1
+            last = int(t)
+            out.append((int(off), int(key_value[0]), n))
+        state.update((last, n))
+        yield pd.DataFrame(out, columns=["event_offset", "brand_id", "cnt"])
+
+    return rows.groupBy("brand_id").applyInPandasWithState(count, TTL_OUTPUT, TTL_STATE, "append", "NoTimeout")
