@@ -264,3 +264,24 @@ def test_ttl_counter_with_spark_state_equals_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
     want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(tmp_path / "whole")).collect())
     assert got == want
+
+
+def test_session_changelog_with_spark_state_equals_batch(spark, odd, tmp_path):
+    from tidewater.functions.records import countable_sessions
+    from tidewater.plans import sessions
+    from tidewater.sources.tables import read_table
+    from tidewater.streaming.stateful import count_changelog_with_state
+
+    rows = read_table(spark, odd, "session_log").orderBy("recv_seq").collect()
+    third = len(rows) // 3
+    for i, (lo, hi) in enumerate([(0, third), (third, 2 * third), (2 * third, len(rows))]):
+        write_table(spark, str(tmp_path / "src" / f"p{i}"), "session_log", [tuple(r) for r in rows[lo:hi]])
+    stream = countable_sessions(jobs.table_stream(spark, str(tmp_path / "src"), "session_log", max_files=1))
+    out = tmp_path / "out"
+    q = (count_changelog_with_state(stream, ["guid", "session_id", "event_id"]).writeStream.format("parquet")
+         .outputMode("append").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
+         .start(str(out)))
+    jobs.finish(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
+    want = sorted(tuple(r) for r in sessions.session_event_changelog(spark, odd).collect())
+    assert got == want

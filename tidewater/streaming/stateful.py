@@ -255,3 +255,34 @@ def ttl_counts_with_state(stream: DataFrame, ttl_seconds: int, key: str = "brand
         yield pd.DataFrame(out, columns=["event_offset", "brand_id", "cnt"])
 
     return rows.groupBy("brand_id").applyInPandasWithState(count, TTL_OUTPUT, TTL_STATE, "append", "NoTimeout")
+
+
+CHANGELOG_OUTPUT = "recv_seq bigint, op string, guid bigint, session_id string, event_id string, cnt bigint"
+
+
+def count_changelog_with_state(rows: DataFrame, group: list[str], order: str = "recv_seq") -> DataFrame:
+    """A running count per group emitted as a changelog on a stream, on Spark's keyed state.
+
+    The first row of a group gives ``+I`` with count 1; each later row gives
+    ``-U`` with the previous count and ``+U`` with the new one.  A group's
+    rows within a micro-batch are sorted by ``order``; the count is the state.
+    Use in append mode.
+    """
+    def step(key_value, chunks, state):
+        import pandas as pd
+
+        pdf = pd.concat(list(chunks)).sort_values(order)
+        n = state.get[0] if state.exists else 0
+        out = []
+        for seq in pdf[order].to_numpy():
+            n += 1
+            if n == 1:
+                out.append((int(seq), "+I", *key_value, 1))
+            else:
+                out.append((int(seq), "-U", *key_value, n - 1))
+                out.append((int(seq), "+U", *key_value, n))
+        state.update((n,))
+        yield pd.DataFrame(out, columns=[order, "op", *group, "cnt"])
+
+    return rows.select(order, *group).groupBy(*group).applyInPandasWithState(
+        step, CHANGELOG_OUTPUT, "n bigint", "append", "NoTimeout")
