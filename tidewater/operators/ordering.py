@@ -68,7 +68,10 @@ def bounded_frame_list(df: DataFrame, keys: list[str], order: str, n: int, value
         v: F.struct(value.alias("x")),
     })
     part = keys + [b]
-    rows = base.repartition(*[F.col(c) for c in part])
+    # No explicit repartition: the last window's exchange (over the rows plus
+    # their context) is the only shuffle of the full rows; the chunk tails and
+    # the chunk list are limited or de-duplicated before their shuffles.
+    rows = base
     in_chunk = Window.partitionBy(*part).orderBy(order)
     if not cuts:
         framed = rows.withColumn(name, F.transform(
