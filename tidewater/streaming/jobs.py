@@ -58,7 +58,7 @@ def deduplicated(stream: DataFrame, key: str, arrival: str, delay: str = "10 min
 
 
 def running_totals(stream: DataFrame, checkpoint: str, store: KeyedStore, key: str = "brand_id",
-                   value: str = "amount", max_batches: int | None = None) -> None:
+                   value: str = "amount") -> None:
     """Checkpointed count and sum per key; each micro-batch upserts the changed keys into ``store``."""
     totals = stream.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"), F.sum(value).alias("total"))
 
