@@ -114,3 +114,29 @@ def test_wide_column_cells_round_trip(spark, tmp_path):
         lines = f.read().splitlines()
     assert sorted(x for x in lines if x != "create") == ["7 cf:brand_name a", "7 cf:telephone p2",
                                                           "8 cf:brand_name b", "8 cf:telephone p"]
+
+
+def test_utc_format_ignores_session_zone_and_daylight_saving(spark):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.timefmt import utc_date, utc_format, utc_hour
+
+    # 02:37 UTC on 2024-03-10 and 09:30 / 08:30 UTC on 2024-11-03 fall in a gap and an overlap of US time.
+    instants = [datetime.datetime(2024, 3, 10, 2, 37, 21, 731000, tzinfo=datetime.timezone.utc),
+                datetime.datetime(2024, 11, 3, 8, 30, 0, tzinfo=datetime.timezone.utc),
+                datetime.datetime(2024, 11, 3, 9, 30, 0, 5000, tzinfo=datetime.timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [tuple(r) for r in df.select(utc_format(F.col("t"), "yyyy-MM-dd HH:mm:ss.SSS"),
+                                           utc_format(F.col("t"), "yyyyMMddHHmmss"),
+                                           utc_format(F.col("t"), "yyyy-MM-dd--HH"),
+                                           utc_date(F.col("t")).cast("string"), utc_hour(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2024-03-10 02:37:21.731", "20240310023721", "2024-03-10--02", "2024-03-10", 2),
+                   ("2024-11-03 08:30:00.000", "20241103083000", "2024-11-03--08", "2024-11-03", 8),
+                   ("2024-11-03 09:30:00.005", "20241103093000", "2024-11-03--09", "2024-11-03", 9)]
