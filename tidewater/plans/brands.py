@@ -168,8 +168,12 @@ def parse_polled_lines(lines: DataFrame) -> DataFrame:
                         F.get(f, 2).alias("telephone"), F.get(f, 3).alias("brand_status"))
 
 
-def poll_brand_lines(table: DataFrame, partitions: int = 8) -> DataFrame:
-    """One poll: read disjoint key ranges in parallel, render each row as a line and parse it back."""
+def poll_brand_lines(table: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One poll: read disjoint key ranges in parallel, render each row as a line and parse it back.
+
+    ``partitions`` defaults to the session's default parallelism.
+    """
+    partitions = partitions or table.sparkSession.sparkContext.defaultParallelism
     polled = read_key_ranges(table, "brand_id", partitions)
     return parse_polled_lines(brand_lines(polled))
 
@@ -206,7 +210,7 @@ def read_key_ranges(table: DataFrame, key: str, partitions: int) -> DataFrame:
 
 def jdbc_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded scan of the brand table split into disjoint brand id ranges, every row exactly once."""
-    return read_key_ranges(brand_table(spark, base_dir), "brand_id", 8)
+    return read_key_ranges(brand_table(spark, base_dir), "brand_id", spark.sparkContext.defaultParallelism)
 
 
 JDBC_TABLE_SCAN_SQL = "SELECT * FROM brand_info"
