@@ -119,3 +119,31 @@ def test_reject_outputs_complete_the_accepted_rows(spark, odd):
     assert decoded + bad == positions
     assert feeds.feed_rejects(spark, odd).count() + feeds.brand_feed_append_load(spark, odd).count() == \
         read_table(spark, odd, "raw_lines").count()
+
+
+def test_map_project_bonus_is_repeatable_and_in_range(spark, odd):
+    first = {r.event_offset: (r.tagged_name, r.bonus) for r in amounts.map_project(spark, odd).collect()}
+    again = {r.event_offset: (r.tagged_name, r.bonus) for r in amounts.map_project(spark, odd).collect()}
+    assert first == again
+    assert all(1 <= b <= 100 for _, b in first.values())
+    assert len({b for _, b in first.values()}) == 100
+    names = {r.event_offset: r.brand_name for r in
+             spark.read.parquet(f"{odd}/amount_events.parquet").select("event_offset", "brand_name").collect()}
+    for off, (tagged, _) in first.items():
+        assert tagged == (None if names[off] is None else f"【{names[off]}】")
+
+
+def test_approximate_distinct_users_within_error_budget(spark, sf01):
+    from tidewater.functions.records import decode_session_log
+    from tidewater.sources.tables import read_table
+
+    d = decode_session_log(read_table(spark, sf01, "session_log")).where(
+        ~F.col("corrupt") & F.col("guid").isNotNull() & F.col("event_time").isNotNull())
+    day = F.timestamp_millis(F.floor(F.col("event_time") / 86_400_000).cast("bigint") * 86_400_000)
+    exact = {(r.d, r.channel): r.n for r in
+             d.groupBy(day.alias("d"), "channel").agg(F.count_distinct("guid").alias("n")).collect()}
+    est = {(r.window_start, r.channel): r.users_est for r in sessions.window_distinct_users_approx(spark, sf01).collect()}
+    assert set(est) == set(exact)
+    errors = [(est[k] - exact[k]) / exact[k] for k in exact]
+    assert max(abs(e) for e in errors) <= 0.15
+    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 <= 0.05
