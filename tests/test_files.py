@@ -12,6 +12,7 @@ def _write(path, text, mtime):
 
 
 def test_read_lines_numbers_lines(spark, tmp_path):
+    # Made-up feed lines with padding, an empty line and full-width text.
     _write(tmp_path / "a.txt", "1000001,ACME ,123,1\n\n全角　名,x\n", 1_709_251_200)
     _write(tmp_path / "empty.txt", "", 1_709_251_200)
     got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
@@ -41,6 +42,7 @@ def test_tokens_drop_trailing_empty(spark):
 
 def test_json_lines_nested_and_corrupt(spark, tmp_path):
     path = tmp_path / "users.json"
+    # Made-up user records; the second line is cut off on purpose.
     path.write_text('{"id": 1, "name": "Renka Lonova", "regTime": "2024-03-01 08:05:17.250", '
                     '"friends": [{"name": "Lo", "info": {"addr": "1 Road", "gender": "f"}}]}\n'
                     '{"id": 2, "name": "tr\n', encoding="utf-8")
@@ -54,6 +56,7 @@ def test_json_lines_nested_and_corrupt(spark, tmp_path):
 
 def test_csv_options(spark, tmp_path):
     path = tmp_path / "p.csv"
+    # Made-up rows: a comment line, a quoted field holding the separator, a null marker that breaks a number.
     path.write_text("# comment\n1|'a|b'|30\n2|n/a|x\n3|c|40\n", encoding="utf-8")
     df = read_csv(spark, str(path), "id int, name string, age int", sep="|", quote="'", comment="#", null_value="n/a")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "a|b", 30), (3, "c", 40)]

@@ -85,6 +85,7 @@ def test_running_aggregates_table(spark, tmp_path):
 
 
 def test_session_counts_and_changelog(spark, tmp_path):
+    # Made-up client log events: seven rows over two users and sessions.
     events = [(1, "s01", "e01", 1000), (1, "s01", "e02", 2000), (1, "s01", "e03", 3000), (2, "s02", "e02", 2000),
               (2, "s02", "e02", 3000), (2, "s02", "e01", 4000), (2, "s02", "e03", 5000)]
     rows = [(i + 1, ts(BASE_MS), f'{{"guid":{g},"sessionId":"{s}","eventId":"{e}","eventTime":{t}}}')

@@ -115,6 +115,7 @@ def test_session_counts_stream_equals_batch(spark, tmp_path):
 
     rnd = random.Random(4)
     rows = []
+    # Made-up client log payloads: valid, a quoted guid, and one cut off on purpose.
     for i in range(1, 301):
         g, s, e = rnd.randint(1, 5), rnd.choice(["s1", "S1 ", "s2"]), rnd.choice(["e01", "e02"])
         payload = rnd.choice([f'{{"guid":{g},"sessionId":"{s}","eventId":"{e}","eventTime":{i}}}',
