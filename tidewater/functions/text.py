@@ -51,5 +51,9 @@ def null_as_text(col: Column) -> Column:
 
 
 def shortest_double_text(col: Column) -> Column:
-    """Shortest decimal text that reads back to the same double (e.g. ``12.0``, ``0.1``)."""
+    """Decimal text of a double as Spark renders it (``12.0``, ``0.1``, ``-3.75``).
+
+    It reads back to the same double, and for amounts with a few decimals it
+    is the shortest such text.
+    """
     return col.cast("string")
