@@ -10,18 +10,22 @@ MS_PER_HOUR = 3_600_000
 
 
 def utc_date_of_ms(ms: Column) -> Column:
+    """The UTC calendar date of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_hour_of_ms(ms: Column) -> Column:
+    """The UTC hour of day (0-23) of epoch milliseconds."""
     return F.pmod(F.floor(ms / F.lit(MS_PER_HOUR)), F.lit(24)).cast("int")
 
 
 def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
     return utc_date_of_ms(F.unix_millis(ts))
 
 
 def utc_hour(ts: Column) -> Column:
+    """The UTC hour of day (0-23) of an instant, whatever the session time zone."""
     return utc_hour_of_ms(F.unix_millis(ts))
 
 

@@ -72,6 +72,7 @@ def dropping_window_counts(classified: DataFrame, keys: list[str], size_ms: int)
 
 
 def too_late_rows(classified: DataFrame) -> DataFrame:
+    """The late-row output: rows past their window's allowed lateness."""
     return classified.where(F.col("kind") == "too_late")
 
 

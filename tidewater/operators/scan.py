@@ -56,18 +56,22 @@ class Running:
 
 
 def running_sum(expr: Column, inclusive: bool = True) -> Running:
+    """Running sum of ``expr`` (null until a non-null value is seen)."""
     return Running("sum", expr, inclusive)
 
 
 def running_count(expr: Column | None = None, inclusive: bool = True) -> Running:
+    """Running count of non-null ``expr`` (of rows when ``expr`` is omitted)."""
     return Running("count", expr if expr is not None else F.lit(1), inclusive)
 
 
 def running_min(expr: Column, inclusive: bool = True) -> Running:
+    """Running minimum of ``expr``."""
     return Running("min", expr, inclusive)
 
 
 def running_max(expr: Column, inclusive: bool = True) -> Running:
+    """Running maximum of ``expr``; a struct gives a whole-row arg-max."""
     return Running("max", expr, inclusive)
 
 
@@ -221,4 +225,5 @@ def first_value(order: list[str], value: Column) -> Running:
 
 
 def last_value(order: list[str], value: Column, inclusive: bool = True) -> Running:
+    """Value of the latest row in order (``inclusive=False``: the row before the current one)."""
     return Running("max", F.struct(*[F.col(c) for c in order], value.alias("v")), inclusive)

@@ -18,6 +18,7 @@ DEDUP_CHANGES = "(SELECT DISTINCT * FROM brand_changes)"
 
 
 def brand_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The brand snapshot table."""
     return read_table(spark, base_dir, "brand_info")
 
 

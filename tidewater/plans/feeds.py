@@ -20,6 +20,7 @@ LINE_ORDER = ["file_mtime", "file_path", "line_no"]
 
 
 def feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of every feed file version, with its file, modification time and line number."""
     return read_table(spark, base_dir, "raw_lines")
 
 

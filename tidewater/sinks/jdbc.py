@@ -24,6 +24,7 @@ def _q(name: str) -> str:
 
 
 def connect(spark: SparkSession, url: str, props: dict[str, str] | None = None):
+    """A JDBC connection opened on the Spark driver for control statements."""
     jvm = spark.sparkContext._jvm
     info = jvm.java.util.Properties()
     for k, v in (props or {}).items():
@@ -48,6 +49,7 @@ def execute(spark: SparkSession, url: str, statements: list[str], props: dict[st
 
 
 def query_one(spark: SparkSession, url: str, sql: str, props: dict[str, str] | None = None):
+    """The first column of the first row of ``sql`` (or None)."""
     conn = connect(spark, url, props)
     try:
         rs = conn.createStatement().executeQuery(sql)
@@ -57,6 +59,7 @@ def query_one(spark: SparkSession, url: str, sql: str, props: dict[str, str] | N
 
 
 def table_exists(spark: SparkSession, url: str, table: str, props: dict[str, str] | None = None) -> bool:
+    """Whether ``table`` exists in the database."""
     conn = connect(spark, url, props)
     try:
         rs = conn.getMetaData().getTables(None, None, table.upper(), None)

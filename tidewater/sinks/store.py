@@ -33,6 +33,7 @@ class KeyedStore:
         last.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
     def exists(self) -> bool:
+        """Whether any batch has been written."""
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:

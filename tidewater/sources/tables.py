@@ -84,6 +84,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lies under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -116,6 +116,7 @@ def rolling_text(stream: DataFrame, checkpoint: str, out_dir: str, column: str =
 
 
 def read_text_archive(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines of every committed text file under ``out_dir``."""
     return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("line"))
 
 
@@ -140,6 +141,7 @@ def relay(stream: DataFrame, checkpoint: str, value: str, topic_dir: str | None
 
 
 def read_topic_dir(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The messages of a folder topic, with the batch that wrote them."""
     return spark.read.schema("key string, value string, batch bigint").parquet(topic_dir)
 
 

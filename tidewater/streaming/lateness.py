@@ -79,6 +79,7 @@ class LateWindowCounter:
     # ------------------------------------------------------------ one micro-batch
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Classify one micro-batch, emit its results and write the state it leaves."""
         hw0, open_windows = self._previous(batch_id)
         value = F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")
         rows = batch.select(F.col(self.key).alias("brand_id"), F.col(self.order).alias("event_offset"),
@@ -157,6 +158,7 @@ class LateWindowCounter:
         return out.select(*RESULT_COLUMNS, *(["total"] if with_total else []))
 
     def too_late(self) -> DataFrame:
+        """The late-row output: every too-late row seen so far."""
         return self.spark.read.schema("event_offset bigint, brand_id bigint, event_ms bigint, window_end_ms bigint, "
                                       "watermark_ms bigint, batch bigint").parquet(f"{self.dir}/too_late").drop("batch")
 

@@ -44,17 +44,21 @@ class _CarriedState:
         return (None, None) if row is None else (row["batch"], row["mark"])
 
     def read(self, name: str, schema: str, batch: int) -> DataFrame:
+        """Table ``name`` as written by ``batch``."""
         return self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.dir}/{name}").where(
             F.col("batch") == batch).drop("batch")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Write (or, on a replay, replace) table ``name`` for ``batch_id``."""
         df.write.mode("overwrite").parquet(f"{self.dir}/{name}/batch={batch_id}")
 
     def complete(self, batch_id: int, mark: int | None) -> None:
+        """Mark ``batch_id`` complete with its mark; written last."""
         schema = T.StructType([T.StructField("mark", T.LongType())])
         self.write("marks", self.spark.createDataFrame([(mark,)], schema), batch_id)
 
     def read_all(self, name: str, schema: str) -> DataFrame:
+        """Table ``name`` over every batch written so far."""
         return self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.dir}/{name}").drop("batch")
 
 
@@ -77,6 +81,7 @@ class RisingAlertStream:
         self.key, self.order, self.ts, self.value = key, order, ts, value
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Run one micro-batch through the alert machine from the carried runs; write alerts and open runs."""
         last, hw0 = self.state.last_complete(batch_id)
         open_runs = self.state.read("runs", RUN_SCHEMA, last) if last is not None else None
         rows = batch.where(F.col(self.value).isNotNull()).select(
@@ -142,6 +147,7 @@ class RisingAlertStream:
         self.state.complete(batch_id, hw_new)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
+        """Process the available input, resuming from ``checkpoint``."""
         finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
                .trigger(availableNow=True).start())
 
@@ -169,6 +175,7 @@ class TtlCounterStream:
         self.key, self.order, self.arrival = key, order, arrival
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch's rows from the carried per-key state; write the counts and the new state."""
         last, _ = self.state.last_complete(batch_id)
         carried = self.state.read("last", "k bigint, t bigint, n bigint", last) if last is not None else None
         rows = batch.select(F.col(self.key).alias("k"), F.lit(1).alias("kind"), F.col(self.order).alias("o"),
@@ -216,10 +223,12 @@ class TtlCounterStream:
         self.state.complete(batch_id, None)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
+        """Process the available input, resuming from ``checkpoint``."""
         finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
                .trigger(availableNow=True).start())
 
     def counts(self) -> DataFrame:
+        """One count per input row seen so far."""
         return self.state.read_all("counts", f"{self.order} bigint, {self.key} bigint, cnt bigint")
 
 
