@@ -143,3 +143,21 @@ def test_utc_format_ignores_session_zone_and_daylight_saving(spark):
     assert got == [("2024-03-10 02:37:21.731", "20240310023721", "2024-03-10--02", "2024-03-10", 2),
                    ("2024-11-03 08:30:00.000", "20241103083000", "2024-11-03--08", "2024-11-03", 8),
                    ("2024-11-03 09:30:00.005", "20241103093000", "2024-11-03--09", "2024-11-03", 9)]
+
+
+def test_keyed_store_replay_and_delete(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks.store import KeyedStore
+
+    store = KeyedStore(spark, str(tmp_path / "store"), ["k"], ["v"])
+    assert not store.exists()
+    first = spark.createDataFrame([(1, "a", 1, False), (2, "b", 1, False), (1, "a2", 2, False)],
+                                  "k long, v string, o long, gone boolean")
+    store.write(first, 1, order=F.col("o"))
+    second = spark.createDataFrame([(2, None, 1, True), (3, "c", 1, False)], "k long, v string, o long, gone boolean")
+    store.write(second, 2, order=F.col("o"), deleted=F.col("gone"))
+    store.write(second, 2, order=F.col("o"), deleted=F.col("gone"))  # a replayed batch replaces itself
+    assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (3, "c")]
+    store.write(spark.createDataFrame([(2, "b3", 1, False)], "k long, v string, o long, gone boolean"), 3)
+    assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (2, "b3"), (3, "c")]
