@@ -43,7 +43,10 @@ class FolderWatch:
 
     The latest modification time seen is kept under ``state_dir`` per poll
     (``poll=<n>``), so a restarted watcher continues after the last complete
-    poll and a repeated poll number re-reads exactly the same versions.
+    poll and a repeated poll number re-reads exactly the same versions.  A
+    version is told apart by its modification time, so a file rewritten
+    within the same time-stamp tick as the newest file of the previous poll
+    is picked up at its next change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_dir: str):
