@@ -1,0 +1 @@
+"""Operators that prepare text corpora for training language models."""

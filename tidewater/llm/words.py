@@ -110,3 +110,25 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
         total *= _BASE
         total += hashes[k : k + n]
     return mix(total)
+
+
+def blocks(batches, column: str, most: int = 8 << 20):
+    """Cut Arrow batches into slices of about ``most`` bytes of text, one row at least."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(column))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def owners(offsets: np.ndarray) -> np.ndarray:
+    """The text of each word."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def covered(starts: np.ndarray, widths: np.ndarray | int, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in any run of ``widths`` places from ``starts`` on."""
+    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(starts + widths, minlength=n + 1)[: n + 1]
+    return np.cumsum(change)[:n] > 0
