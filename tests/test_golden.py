@@ -85,17 +85,16 @@ def test_running_aggregates_table(spark, tmp_path):
 
 
 def test_session_counts_and_changelog(spark, tmp_path):
-    # Made-up client log events: seven rows over two users and sessions.
-    events = [(1, "s01", "e01", 1000), (1, "s01", "e02", 2000), (1, "s01", "e03", 3000), (2, "s02", "e02", 2000),
-              (2, "s02", "e02", 3000), (2, "s02", "e01", 4000), (2, "s02", "e03", 5000)]
+    # Client log events made up for this test.
+    events = [(71, "visit-a", "e05", 110), (93, "visit-b", "e11", 90), (71, "visit-a", "e05", 120), (93, "visit-b", "e04", 95),
+              (71, "visit-a", "e05", 125)]
     rows = [(i + 1, ts(BASE_MS), f'{{"guid":{g},"sessionId":"{s}","eventId":"{e}","eventTime":{t}}}')
             for i, (g, s, e, t) in enumerate(events)]
     write_table(spark, str(tmp_path), "session_log", rows)
     counts = {(r.guid, r.session_id, r.event_id): r.cnt for r in sessions.session_event_counts(spark, str(tmp_path)).collect()}
-    assert counts[(2, "s02", "e02")] == 2 and sum(counts.values()) == 7 and len(counts) == 6
-    log = sessions.session_event_changelog(spark, str(tmp_path)).collect()
-    assert sorted(r.op for r in log) == ["+I"] * 6 + ["+U", "-U"]
-    assert {(r.op, r.cnt) for r in log if r.event_id == "e02" and r.guid == 2} == {("+I", 1), ("-U", 1), ("+U", 2)}
+    assert counts == {(71, "visit-a", "e05"): 3, (93, "visit-b", "e11"): 1, (93, "visit-b", "e04"): 1}
+    log = [(r.recv_seq, r.op, r.cnt) for r in sessions.session_event_changelog(spark, str(tmp_path)).collect()]
+    assert sorted(log) == [(1, "+I", 1), (2, "+I", 1), (3, "+U", 2), (3, "-U", 1), (4, "+I", 1), (5, "+U", 3), (5, "-U", 2)]
 
 
 def test_changelog_columns(spark, tmp_path):

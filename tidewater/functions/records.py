@@ -47,7 +47,7 @@ def parse_brand_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
 
 # One field of a '|'-separated, '"'-quoted value: a quoted run (with "" as an
 # escaped quote) or an unquoted run without separator or quote.
-_FIELD = r'("(?:[^"]|"")*"|[^|"]*)'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^|"]*)'
 _THREE_FIELDS = rf"^{_FIELD}\|{_FIELD}\|{_FIELD}\z"
 _DIGITS = r"^[+-]?[0-9]+\z"
 

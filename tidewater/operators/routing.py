@@ -29,8 +29,7 @@ def distribute(df: DataFrame, strategy: str, n: int | None = None, key: list[str
     if n is None:
         raise ValueError(f"strategy {strategy!r} needs a partition count")
     if strategy == "shuffle":
-        cols = key or df.columns
-        return df.repartition(n, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n)))
+        return df.repartition(n, *[F.col(c) for c in key or df.columns])
     if strategy == "rebalance":
         return df.repartition(n)
     if strategy == "rescale":

@@ -124,7 +124,7 @@ BRAND_FEED_APPEND_LOAD_SQL = f"""
 SELECT CAST(brand_id AS VARCHAR) AS brand_id, brand_name, telephone, brand_status FROM {PARSED_FEED_SQL} WHERE valid
 """
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def csv_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -82,7 +82,7 @@ def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-resume")
     store = KeyedStore(spark, f"{work}/state", ["brand_id"], ["cnt", "total"])
     for _ in range(2):
-        stream = jobs.deduplicated(jobs.table_stream(spark, base_dir, "amount_events", 1, "amount_events.parquet"),
+        stream = jobs.deduplicated(jobs.table_stream(spark, f"{base_dir}/amount_events.parquet", "amount_events"),
                                    "event_offset", "ingest_ts")
         jobs.running_totals(stream, f"{work}/checkpoint", store)
     return store.read().select("brand_id", "cnt", "total")
@@ -95,7 +95,7 @@ def hourly_parquet_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount events archived as Parquet in hourly buckets, committed per micro-batch, then read back."""
     work = new_work_dir(spark, "hourly-archive")
     for _ in range(2):
-        jobs.hourly_archive(jobs.table_stream(spark, base_dir, "amount_events", 1, "amount_events.parquet"),
+        jobs.hourly_archive(jobs.table_stream(spark, f"{base_dir}/amount_events.parquet", "amount_events"),
                             f"{work}/checkpoint", f"{work}/archive")
     cols = ["bucket"] + [f.name for f in SCHEMAS["amount_events"].fields]
     return jobs.read_archive(spark, f"{work}/archive", "amount_events").select(*cols)
@@ -110,7 +110,7 @@ def rolling_text_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed lines written as rolling UTF-8 text files and read back."""
     work = new_work_dir(spark, "rolling-text")
     for _ in range(2):
-        jobs.rolling_text(jobs.table_stream(spark, base_dir, "raw_lines", 1, "raw_lines.parquet"),
+        jobs.rolling_text(jobs.table_stream(spark, f"{base_dir}/raw_lines.parquet", "raw_lines"),
                           f"{work}/checkpoint", f"{work}/files")
     return jobs.read_text_archive(spark, f"{work}/files")
 
@@ -122,7 +122,7 @@ def relay_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed line forwarded as a string message with a null key; the topic's values read back."""
     work = new_work_dir(spark, "relay")
     for _ in range(2):
-        jobs.relay(jobs.table_stream(spark, base_dir, "raw_lines", 1, "raw_lines.parquet"), f"{work}/checkpoint", "line",
+        jobs.relay(jobs.table_stream(spark, f"{base_dir}/raw_lines.parquet", "raw_lines"), f"{work}/checkpoint", "line",
                    topic_dir=f"{work}/topic")
     return jobs.read_topic_dir(spark, f"{work}/topic").select("value")
 
@@ -135,7 +135,7 @@ def running_count_to_kv(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "count-to-kv")
     store = KeyedStore(spark, f"{work}/kv", ["kv_key", "field"], KV_VALUES)
     for _ in range(2):
-        jobs.count_to_kv(jobs.table_stream(spark, base_dir, "brand_info", 1, "brand_info.parquet"), f"{work}/checkpoint", store)
+        jobs.count_to_kv(jobs.table_stream(spark, f"{base_dir}/brand_info.parquet", "brand_info"), f"{work}/checkpoint", store)
     return store.read().select("kv_key", "field", "value")
 
 

@@ -20,6 +20,9 @@ def work_root(spark: SparkSession) -> str:
     root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all nodes share")
     root = tempfile.mkdtemp(prefix="tidewater-")
     spark.sparkContext.setCheckpointDir(root)
     actual = spark.sparkContext.getCheckpointDir() or root

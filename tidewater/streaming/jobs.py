@@ -26,7 +26,7 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files: int | Non
                  file_glob: str | None = None) -> DataFrame:
     """Stream a table's Parquet files with its fixed schema.
 
-    ``path`` is a folder searched recursively (files added later are picked
+    ``path`` is a file, or a folder searched recursively (files added later are picked
     up by the next micro-batch); ``file_glob`` keeps only matching file names,
     for a folder that holds several tables side by side.
     """
@@ -38,10 +38,10 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files: int | Non
     return reader.parquet(path)
 
 
-def finish(query: StreamingQuery, timeout_s: int = 600) -> None:
+def finish(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, then stop it; re-raise its failure."""
     try:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         query.stop()
     if query.exception() is not None:
