@@ -108,7 +108,7 @@ def _places(bins: list[tuple[int, list[int]]]):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, part_rows: int = 200_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, part_rows: int = 5_000) -> DataFrame:
     """Pack tokenized documents into as few sequences of at most ``capacity`` tokens as possible.
 
     A document is its token ids and ``end_id``; a null text is empty.  Only longer documents are
