@@ -32,6 +32,11 @@ def test_watch_rereads_changed_file_whole(spark, tmp_path):
     assert again == [(1, "1,a,p,1"), (2, "2,b,p,0"), (3, "3,c,p,1")]
     # Replaying poll 3 reads the same versions again.
     assert watch.poll(3).count() == 3
+    # Files that arrive with an equal or an older time are read as well.
+    _write(land / "f2.csv", "4,d,p,1\n", 1_709_251_260)
+    _write(land / "f[3].csv", "5,e,p,1\n", 1_709_250_000)
+    assert sorted(r.line for r in watch.poll(4).collect()) == ["4,d,p,1", "5,e,p,1"]
+    assert watch.poll(5).count() == 0
 
 
 def test_tokens_drop_trailing_empty(spark):

@@ -6,6 +6,7 @@ Every reader takes an explicit schema; nothing is inferred from the data.
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from tidewater.functions.text import split_keep_inner
 from tidewater.session import path_exists
 
 
-def read_lines(spark: SparkSession, folder: str, modified_after: datetime.datetime | None = None,
+def read_lines(spark: SparkSession, folder: str | list[str], modified_after: datetime.datetime | None = None,
                glob: str | None = None) -> DataFrame:
-    """Every line of every file under ``folder`` with its file, modification time and 1-based line number.
+    """Every line of every file under ``folder`` (or of listed files) with its file, modification time and 1-based line number.
 
     A file is read whole (one task per file) so its lines can be numbered;
     lines end at ``\\n`` and a trailing line break does not make an extra
@@ -41,33 +42,27 @@ def read_lines(spark: SparkSession, folder: str, modified_after: datetime.dateti
 class FolderWatch:
     """Poll a landing folder; a new or changed file is read again whole, once per version.
 
-    The latest modification time seen is kept under ``state_dir`` per poll
-    (``poll=<n>``), so a restarted watcher continues after the last complete
-    poll and a repeated poll number re-reads exactly the same versions.  A
-    version is told apart by its modification time, so a file rewritten
-    within the same time-stamp tick as the newest file of the previous poll
-    is picked up at its next change.
+    The versions read, told apart by path and modification time, are kept
+    under ``state_dir`` per poll (``poll=<n>``), so a restarted watcher
+    continues after the last complete poll, a repeated poll number re-reads
+    the same versions, and a file that arrives with an old time is read too.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_dir: str):
         self.spark, self.folder, self.state = spark, folder, state_dir.rstrip("/")
 
-    def _last_seen(self, poll: int) -> datetime.datetime | None:
-        if not path_exists(self.spark, self.state):
-            return None
-        marks = self.spark.read.schema("seen timestamp, poll bigint").parquet(self.state).where(F.col("poll") < poll)
-        return marks.agg(F.max("seen").alias("s")).first()["s"]
-
     def poll(self, poll: int) -> DataFrame:
         """Lines of the file versions that appeared since the previous poll."""
-        since = self._last_seen(poll)
-        lines = read_lines(self.spark, self.folder)
-        if since is not None:
-            lines = lines.where(F.col("file_mtime") > F.lit(since))
-        newest = lines.agg(F.max("file_mtime").alias("m")).first()["m"] or since
-        schema = T.StructType([T.StructField("seen", T.TimestampType())])
-        self.spark.createDataFrame([(newest,)], schema).write.mode("overwrite").parquet(f"{self.state}/poll={poll}")
-        return lines
+        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.folder)
+                 .select("path", F.col("modificationTime").alias("seen")))
+        if path_exists(self.spark, self.state):
+            before = self.spark.read.schema("path string, seen timestamp, poll bigint").parquet(self.state).where(F.col("poll") < poll)
+            found = found.join(before, ["path", "seen"], "left_anti")
+        new = found.toArrow()
+        self.spark.createDataFrame(new, "path string, seen timestamp").write.mode("overwrite").parquet(f"{self.state}/poll={poll}")
+        if not new.num_rows:
+            return read_lines(self.spark, self.folder).where(F.lit(False))
+        return read_lines(self.spark, [re.sub(r"([\\*?{}\[\]])", r"\\\1", p) for p in new.column("path").to_pylist()])
 
 
 def tokens(lines: DataFrame, sep: str = ",", line_col: str = "line") -> DataFrame:
