@@ -141,6 +141,19 @@ def test_lines_of_a_host_deplete_documents(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == set(range(100, 105))
 
 
+def test_boilerplate_needs_the_same_documents_on_every_host(spark):
+    own = lambda i: " ".join(f"{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{chr(97 + k)}" for k in range(26))
+    menu = lambda name: " ".join(f"{name}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(200))
+    rows = []
+    for host, size in (("small", 60), ("large", 3000)):
+        for i in range(size):
+            name = "often" if i < 21 else "seldom" if i < 41 else None
+            rows.append((len(rows), f"{menu(name)}\n{own(i)}" if name else own(i), host))
+    rows += [r for r in rows if "seldom" in r[1]]
+    found = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {*range(21), *range(60, 81)}
+
+
 def test_licenses_match_brute_force(spark, empty):
     texts = [None, "", "MIT License", "the mit-license, Apache   License and mit license", "GNU General Public License v3",
              "licensed under the Apache License, Version 2.0", "mit licenses", "SPDX-License-Identifier: MPL-2.0", "éapache license",
