@@ -170,6 +170,24 @@ def test_licenses_match_brute_force(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def sample_match(rule, k):
+    """A text that the rule matches: the k-th choice of each group, optional parts only for odd k."""
+    rule = re.sub(r"\[(.)[^]]*\]", r"\1", rule)
+    while "(?:" in rule:
+        rule = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] and k % 2 == 0 else re.sub(r"(.)\?", r"\1", (x := m[1].split("|"))[k // 2 % len(x)]), rule)
+    return re.sub(r"(.)\?", r"\1", rule)
+
+
+def test_license_keywords_stand_in_every_match(spark):
+    for _, rule in licenses.signature_rules():
+        for text in {sample_match(rule, k) for k in range(20)}:
+            assert re.fullmatch(rule, text) and re.search(licenses.KEYWORDS, text), (rule, text)
+    texts = ["Released under the GPL v3", "distributed under CC BY-SA 4.0", "available under the Apache 2.0"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()] == ["gpl", "cc-by-sa", "apache"]
+    assert licenses.scan_licenses(rows, [("own", "gpl v3")]).where("labels = 'own'").count() == 1
+
+
 def test_packing_keeps_every_token(docs, empty):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer

@@ -40,8 +40,10 @@ SENTENCES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
-#: A text without any of these holds no license statement.
-KEYWORDS = r"licen[sc]|spdx|hereby granted|permission to use|redistribution and use|unencumbered"
+#: Words that, followed by "under", introduce the name of a license.
+VERBS = "released|distributed|available|published"
+#: Every plain phrase and every match of the signature rules holds one of these.
+KEYWORDS = "|".join(["licen[sc]", f"(?:{VERBS}) under", *(sentence for _, sentence in SENTENCES)])
 
 
 def signature_rules() -> list[tuple[str, str]]:
@@ -49,7 +51,7 @@ def signature_rules() -> list[tuple[str, str]]:
     version, then statements without one, then bare license names."""
     rules = list(SENTENCES)
     leads = ["spdx license identifier", "(?:re)?licen[sc]ed under(?: the)?(?: terms of the)?",
-             "(?:released|distributed|available|published) under(?: the)?(?: terms of the)?"]
+             f"(?:{VERBS}) under(?: the)?(?: terms of the)?"]
     for label, names, versions in FAMILIES:
         for lead in leads:
             rules += [(label, f"{lead} (?:{names})(?: version| v)? ?{v}(?: only| or later)?") for v in versions]
@@ -70,7 +72,8 @@ def spaced_words(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, rules: list[tuple[str, str]] | None = None) -> DataFrame:
     """Find license phrases and signatures in every whole text.
 
-    A keyword test comes first; only texts that pass it meet the rules.  One left-to-right scan tries
+    A keyword test comes first; only texts that pass it meet the rules (all do, if the caller brings
+    its own rules).  One left-to-right scan tries
     the rules in order at each word, and goes on behind a match: the rule of higher priority wins a
     place, and detections inside another one are dropped.
 
@@ -78,10 +81,10 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[str, str]] | None = None) -
     base_labels, labels (all, comma-joined), score (share of the text's words in signatures, raised
     to 0.5 at least by any detection).  Null and empty texts have no words and no labels.
     """
-    rules = signature_rules() if rules is None else rules
     words = F.col("_words")
+    licensed = words.rlike(KEYWORDS) if rules is None else F.lit(True)
+    rules = signature_rules() if rules is None else rules
     phrase = " (?:" + "|".join(PHRASES) + ")(?= )"
-    licensed = words.rlike(KEYWORDS)
     spaces = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     rows = docs.select("doc_id", spaced_words(F.col("text")).alias("_words"))
     found = F.regexp_extract_all(words, F.lit(" (" + "|".join(f"(?:{r})" for _, r in rules) + ")(?= )"), F.lit(1))
