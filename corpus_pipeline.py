@@ -14,9 +14,12 @@ from tidewater.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any letter, which have no language."""
+    """Drop documents without any letter, which have no language.
+
+    Where no document has a ``lang`` to learn from, texts with letters stay, though their language is unknown.
+    """
     found = language.identify_language(docs, docs, jobs.vocabulary("byte_bpe_multi_50k.tiktoken"))
-    return found.where("lang_pred != 'und'").select(docs.columns)
+    return found.where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import (chat, contamination, language, licenses, near_copies, packing, quality, repeats, sharding,
                            toxicity)
 
@@ -188,6 +189,12 @@ def test_license_keywords_stand_in_every_match(spark):
     assert licenses.scan_licenses(rows, [("own", "gpl v3")]).where("labels = 'own'").count() == 1
 
 
+def test_language_stage_keeps_unlabelled_texts(spark):
+    texts = ["some words", "漢字", "12 !", "", None]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == {0, 1}
+
+
 def test_packing_keeps_every_token(docs, empty):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
