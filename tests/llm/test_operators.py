@@ -189,6 +189,30 @@ def test_license_keywords_stand_in_every_match(spark):
     assert licenses.scan_licenses(rows, [("own", "gpl v3")]).where("labels = 'own'").count() == 1
 
 
+def test_license_notices_get_their_label(spark):
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "This work is licensed under the Creative Commons Attribution-Noncommercial-No Derivative Works 3.0 License.": "cc-by-nc-nd",
+        "http://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "under the terms of the GNU Free Documentation License, Version 1.3": "gfdl",
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "ofl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "made available under the Open Database License: http://opendatacommons.org/licenses/odbl/1.0/": "odbl",
+        "Contains public sector information licensed under the Open Government Licence v3.0.": "ogl",
+        "SPDX-License-Identifier: AFL-3.0": "afl",
+        "Released under the GPLv3": "gpl",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable": "zlib",
+    }
+    notices |= {f"SPDX-License-Identifier: {label.upper()}-1.0": label for label, _ in licenses.FAMILIES}
+    notices |= {f"Licensed under the {sample_match(names.split('|')[0], 0)}": label for label, names in licenses.FAMILIES}
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) - set(r.base_labels.split(",")) or {r.labels} for r in licenses.scan_licenses(rows).collect()}
+    assert {t: found[i] for i, t in enumerate(notices)} == {t: {label} for t, label in notices.items()}
+
+
 def test_language_stage_keeps_unlabelled_texts(spark):
     texts = ["some words", "漢字", "12 !", "", None]
     rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")

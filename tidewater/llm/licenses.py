@@ -12,29 +12,84 @@ GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Plain phrases and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, names as regular expressions over single-spaced lower-case words, and the versions that exist.
+def _creative_commons(code: str, *parts: str) -> str:
+    return "|".join([*(f"creative commons attribution{part}" for part in parts), f"cc {code}", f"creativecommons org licen[sc]es {code}"])
+
+
+_ND = ["no ?derivatives", "no ?derivs", "no derivative works"]
+#: Label (its words are the license's SPDX identifier) and names as regular expressions over single-spaced
+#: lower-case words.  A name that begins another one comes after it.
 FAMILIES = [
-    ("agpl", "(?:gnu )?affero general public licen[sc]e|agpl", ["1 0", "3 0", "3"]),
-    ("lgpl", "(?:gnu )?lesser general public licen[sc]e|(?:gnu )?library general public licen[sc]e|lgpl", ["2 0", "2 1", "3 0", "2", "3"]),
-    ("gpl", "(?:gnu )?general public licen[sc]e|gnu gpl|gpl", ["1 0", "2 0", "3 0", "1", "2", "3"]),
-    ("apache", "apache(?: software)? licen[sc]e|apache", ["1 0", "1 1", "2 0", "2"]),
-    ("mpl", "mozilla public licen[sc]e|mpl", ["1 0", "1 1", "2 0", "2"]),
-    ("epl", "eclipse public licen[sc]e|epl", ["1 0", "2 0", "2"]),
-    ("eupl", "european union public licen[sc]e|eupl", ["1 0", "1 1", "1 2"]),
-    ("cddl", "common development and distribution licen[sc]e|cddl", ["1 0", "1 1"]),
-    ("artistic", "artistic licen[sc]e", ["1 0", "2 0"]),
-    ("cc-by-sa", "creative commons attribution share ?alike|cc by sa", ["2 0", "2 5", "3 0", "4 0"]),
-    ("cc-by", "creative commons attribution|cc by", ["2 0", "2 5", "3 0", "4 0"]),
-    ("cc0", "creative commons zero|cc0", ["1 0"]),
-    ("bsl", "boost software licen[sc]e|bsl", ["1 0"]),
-    ("bsd", "bsd licen[sc]e|bsd", ["2 clause", "3 clause", "4 clause"]),
-    ("mit", "mit(?: x11)? licen[sc]e|mit", []),
-    ("isc", "isc licen[sc]e|isc", []),
-    ("zlib", "zlib licen[sc]e|zlib", []),
-    ("unlicense", "the unlicense|unlicense", []),
+    ("agpl", "(?:gnu )?affero general public licen[sc]e|(?:gnu )?agpl"),
+    ("lgpl", "(?:gnu )?lesser general public licen[sc]e|(?:gnu )?library general public licen[sc]e|(?:gnu )?lgpl"),
+    ("gpl", "(?:gnu )?general public licen[sc]e|gnu gpl|gpl"),
+    ("gfdl", "(?:gnu )?free documentation licen[sc]e|(?:gnu )?gfdl|gnu fdl"),
+    ("apache", "apache(?: software)? licen[sc]e|apache"),
+    ("mpl", "mozilla public licen[sc]e|mpl"),
+    ("epl", "eclipse public licen[sc]e|epl"),
+    ("eupl", "european union public licen[sc]e|eupl"),
+    ("cddl", "common development and distribution licen[sc]e|cddl"),
+    ("artistic", "artistic licen[sc]e"),
+    ("cc-by-nc-sa", _creative_commons("by nc sa", " non ?commercial share ?alike")),
+    ("cc-by-nc-nd", _creative_commons("by nc nd", *(f" non ?commercial {nd}" for nd in _ND))),
+    ("cc-by-nc", _creative_commons("by nc", " non ?commercial")),
+    ("cc-by-nd", _creative_commons("by nd", *(f" {nd}" for nd in _ND))),
+    ("cc-by-sa", _creative_commons("by sa", " share ?alike")),
+    ("cc-by", _creative_commons("by", "")),
+    ("cc0", "creative commons zero|cc0"),
+    ("bsl", "boost software licen[sc]e|bsl"),
+    ("0bsd", "bsd zero clause licen[sc]e|zero clause bsd licen[sc]e|0bsd"),
+    ("bsd", "bsd(?: [0-9] clause)? licen[sc]e|[0-9] clause bsd licen[sc]e|bsd [0-9] clause|bsd"),
+    ("mit", "mit(?: x11)? licen[sc]e|mit"),
+    ("isc", "isc licen[sc]e|isc"),
+    ("zlib", "zlib(?: libpng)? licen[sc]e|zlib"),
+    ("unlicense", "the unlicense|unlicense"),
+    ("sspl", "server side public licen[sc]e|sspl"),
+    ("busl", "business source licen[sc]e|busl"),
+    ("elastic", "elastic licen[sc]e"),
+    ("polyform-noncommercial", "polyform noncommercial licen[sc]e"),
+    ("odbl", "open database licen[sc]e|odbl"),
+    ("odc-by", "open data commons attribution licen[sc]e|odc by"),
+    ("pddl", "public domain dedication and licen[sc]e|pddl"),
+    ("ogl", "open government licen[sc]e"),
+    ("ofl", "(?:sil )?open font licen[sc]e|(?:sil )?ofl"),
+    ("ms-pl", "microsoft public licen[sc]e|ms pl"),
+    ("ms-rl", "microsoft reciprocal licen[sc]e|ms rl"),
+    ("psf", "python software foundation licen[sc]e|psf licen[sc]e|psf"),
+    ("php", "php licen[sc]e"),
+    ("ruby", "ruby licen[sc]e"),
+    ("wtfpl", "do what the fuck you want to public licen[sc]e|wtfpl"),
+    ("openssl", "openssl licen[sc]e"),
+    ("ncsa", "(?:university of illinois )?ncsa open source licen[sc]e"),
+    ("afl", "academic free licen[sc]e"),
+    ("osl", "open software licen[sc]e"),
+    ("ecl", "educational community licen[sc]e"),
+    ("apsl", "apple public source licen[sc]e|apsl"),
+    ("cpal", "common public attribution licen[sc]e"),
+    ("cpl", "common public licen[sc]e"),
+    ("ipl", "ibm public licen[sc]e"),
+    ("npl", "netscape public licen[sc]e"),
+    ("qpl", "q public licen[sc]e"),
+    ("rpl", "reciprocal public licen[sc]e"),
+    ("zpl", "zope public licen[sc]e"),
+    ("lppl", "latex project public licen[sc]e|lppl"),
+    ("cecill", "cecill(?: free software)? licen[sc]e|cecill"),
+    ("mulanpsl", "mulan permissive software licen[sc]e|mulan psl"),
+    ("upl", "universal permissive licen[sc]e"),
+    ("blueoak", "blue oak model licen[sc]e"),
+    ("postgresql", "postgresql licen[sc]e"),
+    ("ftl", "freetype(?: project)? licen[sc]e"),
+    ("vim", "vim licen[sc]e"),
+    ("json", "json licen[sc]e"),
+    ("beerware", "beer ?ware licen[sc]e|beerware"),
 ]
+#: A version behind a name.
+VERSION = "(?:(?: version| ?v)? ?[0-9](?: [0-9])?)?(?: only| or later)?"
 #: Characteristic sentences of license texts.
 SENTENCES = [
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
@@ -43,23 +98,20 @@ SENTENCES = [
 #: Words that, followed by "under", introduce the name of a license.
 VERBS = "released|distributed|available|published"
 #: Every plain phrase and every match of the signature rules holds one of these.
-KEYWORDS = "|".join(["licen[sc]", f"(?:{VERBS}) under", *(sentence for _, sentence in SENTENCES)])
+KEYWORDS = "|".join(["licen[sc]", "creative commons", f"(?:{VERBS}) under", *(sentence for _, sentence in SENTENCES)])
 
 
 def signature_rules() -> list[tuple[str, str]]:
-    """(label, regular expression) in order of priority: whole sentences, then statements with a
-    version, then statements without one, then bare license names."""
+    """(label, regular expression) in order of priority: whole sentences, then statements that name a
+    license, then bare license names."""
+    lead = f"(?:(?:re)?licen[sc]ed|{VERBS}) under(?: the| an?)?(?: terms of the)?"
     rules = list(SENTENCES)
-    leads = ["spdx license identifier", "(?:re)?licen[sc]ed under(?: the)?(?: terms of the)?",
-             f"(?:{VERBS}) under(?: the)?(?: terms of the)?"]
-    for label, names, versions in FAMILIES:
-        for lead in leads:
-            rules += [(label, f"{lead} (?:{names})(?: version| v)? ?{v}(?: only| or later)?") for v in versions]
-    rules += [(label, f"{lead} (?:{names})") for label, names, _ in FAMILIES for lead in leads]
-    for label, names, versions in FAMILIES:
-        full = "|".join(n for n in names.split("|") if "licen" in n)
-        rules += [(label, f"(?:{full})(?: version| v)? ?{v}") for v in versions if full]
-        rules += [(label, f"(?:{full})")] if full else []
+    for label, names in FAMILIES:
+        rules += [(label, f"spdx license identifier (?:{names}|{label.replace('-', ' ')}){VERSION}"),
+                  (label, f"{lead} (?:{names}){VERSION}")]
+    for label, names in FAMILIES:
+        full = "|".join(n for n in names.split("|") if "licen" in n or "creative commons" in n)
+        rules += [(label, f"(?:{full}){VERSION}")] if full else []
     return rules
 
 
