@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, language, licenses, near_copies, packing, quality, repeats, sharding, toxicity
+from tidewater.llm import (archives, contamination, divergence, language, licenses, middles, near_copies, packing, quality,
+                           repeats, sharding, toxicity)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,23 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 13 words and more taken out of all documents but the first that holds them."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and by which words."""
+    return divergence.source_divergence(table(spark, base_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as web archives and read back, without their payloads."""
+    written = archives.write_archives(table(spark, base_dir, "pages"))
+    return archives.read_archives(written, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, with digests of the new and the restored text."""
+    found = middles.fill_in_middle(table(spark, base_dir, "documents").select("doc_id", "text"))
+    restored = middles.restore(F.col("text"), F.col("form"))
+    return found.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
