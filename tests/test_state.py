@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.tables import amount_rows, at, write_table
+from tidewater.operators.scan import Cuts
 from tidewater.operators.state import rising_alerts
 from tidewater.plans import alerts
 
@@ -54,3 +55,19 @@ def test_rising_alert_edges(spark, tmp_path):
     write_table(spark, str(tmp_path), "amount_events", rows)
     got = sorted((r.brand_id, r.amount, r.deadline_ms) for r in alerts.rising_amount_alert(spark, str(tmp_path)).collect())
     assert got == [(1, 4.0, at(13)), (2, 2.0, at(31)), (3, 1.0, at(30))]
+
+
+@pytest.mark.parametrize("case", ["mixed", "one key", "never falls", "few rows"])
+def test_alerts_of_a_hot_key_are_found_in_parallel(spark, case):
+    rnd = random.Random(case)
+    rows, ts = [], 1_700_000_000_000
+    for i in range(12 if case == "few rows" else 3000):
+        ts += rnd.choice([0, 1, 300, 900, 4000])
+        key = rnd.choice([1, 1, 1, 2, 3, -4]) if case == "mixed" else 1
+        amount = 5.0 if case == "never falls" else rnd.choice([None, -1.0, 0.0, 1.0, 2.0, 2.0, 3.0, 3.0, 9.0])
+        rows.append((i * 3, key, amount, ts - rnd.choice([0, 0, 0, 2000, 30_000])))
+    events = spark.createDataFrame(rows, "o long, k long, v double, ts long")
+    last = rows[-1][0]
+    for cuts in Cuts(), Cuts(tuple(range(50, last, 400)), 1, 0, last), Cuts(tuple(range(1, min(last, 300), 3)), 2, 0, last):
+        found = rising_alerts(events.union(events.limit(5)), "k", "o", "ts", "v", 10_000, cuts)
+        assert sorted(map(tuple, found.collect())) == sequential_alerts(rows, 10_000)
