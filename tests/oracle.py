@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-SHOP_TABLES = ["brand_info", "brand_changes", "amount_events", "raw_lines", "behavior_topic", "session_log", "user_topic"]
+SHOP_TABLES = ["brand_info", "brand_changes", "amount_events", "raw_lines", "behavior_topic", "session_log", "user_topic", "live_hits"]
 
 
 def _norm(v):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from tidewater.plans import alerts, amounts, brands, enrich, feeds, outputs, sessions, topics
+from tidewater.plans import alerts, amounts, brands, enrich, feeds, outputs, sessions, shoppers, shows, topics
 
 CASES = [
     (feeds.word_count_file, feeds.WORD_COUNT_FILE_SQL),
@@ -92,6 +92,11 @@ CASES = [
     (topics.watermark_idle_input, topics.WATERMARK_IDLE_INPUT_SQL),
     (topics.behavior_funnel_daily, topics.BEHAVIOR_FUNNEL_DAILY_SQL),
     (amounts.brand_lateness_daily, amounts.BRAND_LATENESS_DAILY_SQL),
+    (shoppers.item_also_viewed, shoppers.ITEM_ALSO_VIEWED_SQL),
+    (shoppers.cart_abandonment_alert, shoppers.CART_ABANDONMENT_ALERT_SQL),
+    (shows.partition_backlog_hourly, shows.PARTITION_BACKLOG_HOURLY_SQL),
+    (brands.brand_history_table, brands.BRAND_HISTORY_TABLE_SQL),
+    (outputs.brand_revenue_messages, outputs.BRAND_REVENUE_MESSAGES_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import null_as_text
 from tidewater.functions.timefmt import utc_date, utc_format
 from tidewater.operators.changelog import apply_changes, upsert_messages
+from tidewater.operators.ordering import last_value, running_sum, segmented_scan
 from tidewater.session import new_work_dir
 from tidewater.sinks.store import KeyedStore
 from tidewater.sinks.wide_column import cells_from_rows, rows_from_cells
@@ -245,3 +246,37 @@ def catalog_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     if "brand_info" not in tables or not catalogs:
         raise RuntimeError(f"catalog table {name} is not listed")
     return reader.table(name).select(*[f.name for f in BRAND_INFO.fields])
+
+
+HISTORY_COLUMNS = ["brand_name", "telephone", "brand_status", "brand_order"]
+
+
+def brand_versions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of every brand with its period of validity.
+
+    A version is valid from its own change until the brand's next one, found by a scan from the last change
+    back to the first; the snapshot's versions have no start.  A delete ends a version and makes none.
+    """
+    first = snapshot.select("brand_id", F.lit(-1).cast("bigint").alias("change_seq"), F.lit("+I").alias("op"), *HISTORY_COLUMNS,
+                            F.lit(None).cast("timestamp").alias("valid_from"))
+    rows = first.unionByName(feed.select("brand_id", "change_seq", "op", *HISTORY_COLUMNS, F.col("commit_ts").alias("valid_from")))
+    rows = rows.withColumns({"_back": -F.col("change_seq"), "_is_version": (F.col("op") != "-D").cast("bigint")})
+    ended = segmented_scan(rows, ["brand_id"], ["_back"], {"_next": last_value(["_back"], F.col("valid_from"), inclusive=False)})
+    numbered = segmented_scan(ended, ["brand_id"], ["change_seq"], {"version_no": running_sum(F.col("_is_version"))})
+    return numbered.where("_is_version = 1").select("brand_id", "version_no", *HISTORY_COLUMNS, "valid_from", F.col("_next.v").alias("valid_to"))
+
+
+def brand_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of every brand from the snapshot and the change feed, written as a table for reports as of any date."""
+    folder = new_work_dir(spark, "brand-history") + "/table"
+    brand_versions(brand_table(spark, base_dir), changes(spark, base_dir, ("+I", "+U", "-D"))).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+BRAND_HISTORY_TABLE_SQL = f"""
+WITH c AS (SELECT brand_id, -1 AS seq, '+I' AS op, {', '.join(HISTORY_COLUMNS)}, NULL::TIMESTAMP AS valid_from FROM brand_info
+           UNION ALL SELECT brand_id, change_seq, op, {', '.join(HISTORY_COLUMNS)}, commit_ts FROM {DEDUP_CHANGES} WHERE op <> '-U'),
+n AS (SELECT *, lead(valid_from) OVER (PARTITION BY brand_id ORDER BY seq) AS valid_to FROM c)
+SELECT brand_id, row_number() OVER (PARTITION BY brand_id ORDER BY seq) AS version_no, {', '.join(HISTORY_COLUMNS)}, valid_from, valid_to
+FROM n WHERE op <> '-D'
+"""

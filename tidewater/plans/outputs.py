@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import shortest_double_text
+from tidewater.functions.timefmt import utc_date_of_ms
 from tidewater.operators.changelog import latest_per_key
 from tidewater.plans.amounts import DEDUP_EVENTS, events
 from tidewater.plans.feeds import feed_cells
@@ -143,3 +144,38 @@ RUNNING_COUNT_TO_KV_SQL = """
 SELECT 'cnt_set' AS kv_key, NULL::VARCHAR AS field, CAST(count(*) AS VARCHAR) AS value FROM brand_info
 UNION ALL SELECT 'cnt_hset', 'count', CAST(count(*) AS VARCHAR) FROM brand_info
 """
+
+
+def revenue_messages(ev: DataFrame) -> DataFrame:
+    """One JSON message per brand and UTC day: revenue by status, with exact decimals written plainly.
+
+    A missing status has the member name ``null``.  Names are quoted by the JSON writer, and numbers are
+    decimals as text, so no sum turns into an exponent or loses its cents.
+    """
+    sums = (ev.where("amount is not null")
+            .groupBy("brand_id", utc_date_of_ms(F.col("event_ms")).alias("day"), F.coalesce("brand_status", F.lit("null")).alias("status"))
+            .agg(F.sum(F.col("amount").cast("decimal(28,2)")).alias("total")))
+    name = F.regexp_extract(F.to_json(F.array("status")), r"(?s)^\[(.*)\]$", 1)
+    member = F.struct("status", F.concat(name, F.lit(":"), F.col("total").cast("string")).alias("text"))
+    members = F.array_join(F.transform(F.array_sort(F.collect_list(member)), lambda m: m["text"]), ",")
+    return sums.groupBy("brand_id", "day").agg(members.alias("members")).select(
+        F.col("brand_id").cast("string").alias("key"), "day",
+        F.format_string('{"brand_id":%d,"day":"%s","revenue":{%s}}', "brand_id", F.col("day").cast("string"), "members").alias("value"))
+
+
+def brand_revenue_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each brand's daily revenue by status, published to a folder topic and read back."""
+    topic = new_work_dir(spark, "revenue-messages") + "/topic"
+    revenue_messages(events(spark, base_dir)).write.parquet(topic)
+    return spark.read.schema("key string, day date, value string").parquet(topic)
+
+
+BRAND_REVENUE_MESSAGES_SQL = f"""
+WITH s AS (SELECT brand_id, CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, coalesce(brand_status, 'null') AS status,
+                  sum(CAST(amount AS DECIMAL(28, 2))) AS total
+           FROM {DEDUP_EVENTS} WHERE amount IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CAST(brand_id AS VARCHAR) AS key, day,
+       '{{"brand_id":' || brand_id || ',"day":"' || day || '","revenue":{{' ||
+       string_agg(CAST(to_json(status) AS VARCHAR) || ':' || total, ',' ORDER BY status) || '}}}}' AS value
+FROM s GROUP BY brand_id, day
+"""

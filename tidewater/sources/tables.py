@@ -72,6 +72,15 @@ USER_TOPIC = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+LIVE_HITS = T.StructType([
+    T.StructField("hit_seq", T.LongType()),
+    T.StructField("input_partition", T.LongType()),
+    T.StructField("brand_id", T.LongType()),
+    T.StructField("event_ms", T.LongType()),
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("read_ts", T.TimestampType()),
+])
+
 SCHEMAS = {
     "brand_info": BRAND_INFO,
     "brand_changes": BRAND_CHANGES,
@@ -80,6 +89,7 @@ SCHEMAS = {
     "behavior_topic": BEHAVIOR_TOPIC,
     "session_log": SESSION_LOG,
     "user_topic": USER_TOPIC,
+    "live_hits": LIVE_HITS,
 }
 
 
