@@ -166,19 +166,3 @@ def test_keyed_store_replay_and_delete(spark, tmp_path):
     assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (3, "c")]
     store.write(spark.createDataFrame([(2, "b3", 1, False)], "k long, v string, o long, gone boolean"), 3)
     assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (2, "b3"), (3, "c")]
-
-
-def test_keyed_store_compaction_keeps_content(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from tidewater.sinks.store import KeyedStore
-
-    store = KeyedStore(spark, str(tmp_path / "store"), ["k"], ["v"])
-    schema = "k long, v string, gone boolean"
-    store.write(spark.createDataFrame([(1, "a", False), (2, "b", False)], schema), 1)
-    store.write(spark.createDataFrame([(2, None, True), (3, "c", False)], schema), 2, deleted=F.col("gone"))
-    before = sorted(tuple(r) for r in store.read().select("k", "v").collect())
-    store.compact(3)
-    assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == before == [(1, "a"), (3, "c")]
-    store.write(spark.createDataFrame([(2, "b4", False), (1, None, True)], schema), 4, deleted=F.col("gone"))
-    assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(2, "b4"), (3, "c")]

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 from tidewater.plans import alerts, amounts, brands, enrich, feeds, outputs, sessions, shoppers, shows, topics
 
 CASES = [
@@ -105,3 +105,13 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     base = data_dir(folder)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_active_users_are_close_to_exact(spark, folder):
+    base = data_dir(folder)
+    found = {r.day: (r.users_1d, r.users_7d, r.users_30d) for r in shoppers.active_users_report(spark, base).collect()}
+    _, exact = duck_rows(base, shoppers.ACTIVE_USERS_EXACT_SQL)
+    assert set(found) == {r[0] for r in exact}
+    for day, *counts in exact:
+        assert all(abs(a - b) <= max(1, 0.05 * b) for a, b in zip(found[day], counts)), day

@@ -3,11 +3,13 @@
 import datetime
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import amount_rows, write_table
 from tidewater.sinks.store import KeyedStore
 from tidewater.streaming import jobs
+from tidewater.streaming.stateful import stamp_watermark
 
 
 def _amounts(n, seed):
@@ -25,7 +27,7 @@ def test_running_totals_resume(spark, tmp_path):
     store = KeyedStore(spark, str(work / "state"), ["brand_id"], ["cnt", "total"])
 
     def run():
-        s = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset", "ingest_ts")
+        s = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset")
         jobs.running_totals(s, str(work / "ckpt"), store)
 
     run()
@@ -78,36 +80,46 @@ def test_relay_and_rolling_text_keep_lines(spark, tmp_path):
     assert sorted(r.value for r in msgs) == sorted(lines) and all(r.key is None for r in msgs)
 
 
-def test_late_window_counts_stream_equals_batch(spark, tmp_path):
+def in_two_runs(spark, tmp_path, rows, keyed, state=None):
+    """Write ``rows`` as several files; stamp them and run ``keyed`` over them, stopped once and started again.
+
+    Returns what the stream wrote and, with ``state``, what it held in that state variable at the end."""
+    work = tmp_path / "work"
+    third = len(rows) // 3
+    for i, part in enumerate([rows[:third], rows[third : 2 * third], rows[2 * third :]]):
+        write_table(spark, str(tmp_path / "src" / f"part{i}"), "amount_events", part)
+        if i == 0:
+            continue  # the first run finds two files, the second one
+        stream = jobs.deduplicated(jobs.table_stream(spark, str(tmp_path / "src"), "amount_events", max_files=1), "event_offset")
+        stamped = stamp_watermark(stream.where("amount is not null") if state == "run" else stream,
+                                  str(work / "stamped"), str(work / "ck1"), "event_offset", "event_ms")
+        jobs.finish(keyed(stamped).writeStream.format("parquet").option("checkpointLocation", str(work / "ck2"))
+                    .trigger(availableNow=True).start(str(work / "out")))
+    return spark.read.parquet(str(work / "out")), str(work / "ck2"), spark.read.option("recursiveFileLookup", "true").parquet(str(work / "stamped"))
+
+
+def by_text(rows):
+    return sorted(map(tuple, rows), key=str)
+
+
+@pytest.mark.parametrize("name", ["trace", "random"])
+def test_late_window_counts_stream_equals_batch(spark, tmp_path, name):
     from tests.test_golden import TRACE
     from tidewater.plans import amounts
-    from tidewater.streaming.lateness import LateWindowCounter
+    from tidewater.streaming.lateness import classified, open_windows, window_counts_stream
 
-    rnd = random.Random(9)
-    items, t = [], 100.0
+    rnd, drawn, t = random.Random(9), [], 100.0
     for off in range(1, 601):
         t += rnd.choice([0.1, 0.3, 0.7, 1.5])
-        lag = rnd.choice([0, 0, 0, 0.5, 1, 2.5, 4, 6, 30])
-        items.append((off, rnd.choice([1, 1, 2, 3, 4]), 1.0, t - lag))
-    for rows_items, name in [([(s, k, 1.0, tt) for s, k, tt in TRACE], "trace"), (items, "random")]:
-        rows = amount_rows(rows_items)
-        whole, src, work = tmp_path / name / "whole", tmp_path / name / "src", tmp_path / name / "work"
-        write_table(spark, str(whole), "amount_events", rows)
-        cuts = sorted(rnd.sample(range(1, len(rows)), 3))
-        for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
-            write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
-        counter = LateWindowCounter(spark, str(work / "state"), 10_000, 2_000, 3_000)
-        stream = jobs.table_stream(spark, str(src), "amount_events", max_files=1)
-        counter.run(jobs.deduplicated(stream, "event_offset", "ingest_ts"), str(work / "ckpt"))
-        got = [tuple(r) for r in counter.results().collect()]
-        want = [tuple(r) for r in amounts.late_window_counts(spark, str(whole)).collect()]
-        def key(r):
-            return tuple((x is None, x if x is not None else 0) for x in r)
-
-        assert sorted(got, key=key) == sorted(want, key=key)
-        late_got = sorted(r.event_offset for r in counter.too_late().collect())
-        late_want = sorted(r.event_offset for r in amounts.window_late_rows(spark, str(whole)).collect())
-        assert late_got == late_want
+        drawn.append((off, rnd.choice([1, 1, 2, 3, 4]), 1.0, t - rnd.choice([0, 0, 0, 0.5, 1, 2.5, 4, 6, 30])))
+    rows = amount_rows(drawn if name == "random" else [(s, k, 1.0, tt) for s, k, tt in TRACE])
+    write_table(spark, str(tmp_path / "whole"), "amount_events", rows)
+    out, checkpoint, stamped = in_two_runs(spark, tmp_path, rows, lambda s: window_counts_stream(s, 10_000, 2_000, 3_000))
+    got = out.unionByName(open_windows(spark, checkpoint)).drop("total")
+    assert by_text(got.collect()) == by_text(amounts.late_window_counts(spark, str(tmp_path / "whole")).collect())
+    late = classified(stamped, 10_000, 2_000, 3_000).where("kind = 'too_late'")
+    assert sorted(r.event_offset for r in late.collect()) == sorted(
+        r.event_offset for r in amounts.window_late_rows(spark, str(tmp_path / "whole")).collect())
 
 
 def test_session_counts_stream_equals_batch(spark, tmp_path):
@@ -133,22 +145,21 @@ def test_session_counts_stream_equals_batch(spark, tmp_path):
 
 
 def test_dedup_stream_keeps_one_row_per_offset(spark, tmp_path):
-    rows = _amounts(200, 8)
-    src = tmp_path / "src"
-    write_table(spark, str(src / "p0"), "amount_events", rows[:150])
-    write_table(spark, str(src / "p1"), "amount_events", rows[150:])  # copies of early rows arrive in a later batch
-    stream = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset", "ingest_ts")
+    rows = _amounts(2000, 8)
+    order = [2, 0, 1]  # files come in no order of time, and copies of early rows in a later batch
+    for i, part in enumerate(order):
+        write_table(spark, str(tmp_path / "src" / f"p{i}"), "amount_events", rows[part * 700 : part * 700 + 700] + rows[-20:])
+    stream = jobs.deduplicated(jobs.table_stream(spark, str(tmp_path / "src"), "amount_events", max_files=1), "event_offset")
     out = tmp_path / "out"
-    q = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
-         .trigger(availableNow=True).start(str(out)))
-    jobs.finish(q)
+    jobs.finish(stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(out)))
     back = spark.read.parquet(str(out))
-    assert back.count() == 200 and back.select("event_offset").distinct().count() == 200
+    assert sorted(r.event_offset for r in back.collect()) == list(range(1, 2001))
+    assert back.columns == jobs.table_stream(spark, str(tmp_path / "src"), "amount_events").columns
 
 
 def test_keyed_state_streams_equal_batch(spark, tmp_path):
     from tidewater.plans import alerts
-    from tidewater.streaming.stateful import RisingAlertStream, TtlCounterStream
+    from tidewater.streaming.stateful import open_state, rising_alerts_stream, ttl_counts_stream
 
     rnd = random.Random(12)
     items, t, ingest = [], 100.0, 100.0
@@ -157,59 +168,36 @@ def test_keyed_state_streams_equal_batch(spark, tmp_path):
         ingest += rnd.choice([0.1, 1.0, 30.0, 61.0])
         amount = rnd.choice([None, -3.0, 0.0] + [float(rnd.randint(1, 30)) for _ in range(6)])
         items.append((off, rnd.choice([1, 1, 1, 2, 3, 4]), amount, t - rnd.choice([0, 0, 0, 2, 20]), ingest))
-    rows = amount_rows(items)
+    rows = amount_rows([*items, (801, 5, 7.0, t + 1, ingest)])  # the last run is open when the input ends
     rows += rows[::31]  # redelivered copies
-    whole, src = tmp_path / "whole", tmp_path / "src"
-    write_table(spark, str(whole), "amount_events", rows)
-    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
-    for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
-        write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
-
-    def stream():
-        s = jobs.table_stream(spark, str(src), "amount_events", max_files=1)
-        return jobs.deduplicated(s, "event_offset", "ingest_ts")
-
-    alert = RisingAlertStream(spark, str(tmp_path / "alert"), 10_000)
-    alert.run(stream(), str(tmp_path / "ck1"))
-    got = sorted(tuple(r) for r in alert.alerts().collect())
-    want = sorted(tuple(r) for r in alerts.rising_amount_alert(spark, str(whole)).collect())
-    assert got == want
+    write_table(spark, str(tmp_path / "whole"), "amount_events", rows)
 
-    ttl = TtlCounterStream(spark, str(tmp_path / "ttl"), 60)
-    ttl.run(stream(), str(tmp_path / "ck2"))
-    got = sorted(tuple(r) for r in ttl.counts().collect())
-    want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(whole)).collect())
-    assert got == want
+    out, checkpoint, _ = in_two_runs(spark, tmp_path / "alert", rows, lambda s: rising_alerts_stream(s, 10_000), "run")
+    still_open = open_state(spark, checkpoint, "run").select("key.brand_id", "value.amount", "value.deadline")
+    assert still_open.where("brand_id = 5").count() == 1
+    assert by_text(out.union(still_open).collect()) == by_text(alerts.rising_amount_alert(spark, str(tmp_path / "whole")).collect())
+
+    out, checkpoint, _ = in_two_runs(spark, tmp_path / "ttl", rows, lambda s: ttl_counts_stream(s, 60))
+    assert by_text(out.collect()) == by_text(alerts.ttl_counter(spark, str(tmp_path / "whole")).collect())
 
 
 def test_hourly_revenue_stream_equals_batch(spark, tmp_path):
     from tidewater.plans import amounts
     from tidewater.plans.amounts import WHITE_EDGES
-    from tidewater.streaming.lateness import hourly_revenue_counter, named_revenue
+    from tidewater.streaming.lateness import hourly_revenue_stream, named_revenue, open_windows
 
     rnd = random.Random(21)
     items, t = [], 0.0
     for off in range(1, 701):
         t += rnd.choice([5.0, 30.0, 120.0, 400.0])
-        lag = rnd.choice([0, 0, 0, 60, 900, 3000])
-        amount = rnd.choice([None, -10.0, 5.0, 12.5, 100.0])
-        items.append((off, rnd.choice([1, 2, 3, 9]), amount, t - lag))
-    rows = amount_rows(items)
-    whole, src = tmp_path / "whole", tmp_path / "src"
-    write_table(spark, str(whole), "amount_events", rows)
-    brands = [(b, f" name{b}\t", None, None, None, None, 1, b, datetime.datetime(2024, 3, 1)) for b in (1, 2, 3)]
-    write_table(spark, str(whole), "brand_info", brands)
-    cuts = sorted(rnd.sample(range(1, len(rows)), 3))
-    for i, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
-        write_table(spark, str(src / f"part{i}"), "amount_events", rows[lo:hi])
-    counter = hourly_revenue_counter(spark, str(tmp_path / "state"))
-    stream = jobs.deduplicated(jobs.table_stream(spark, str(src), "amount_events", max_files=1), "event_offset", "ingest_ts")
-    counter.run(stream, str(tmp_path / "ck"))
-    names = spark.read.parquet(str(whole / "brand_info.parquet")).select(
-        "brand_id", F.regexp_replace("brand_name", WHITE_EDGES, "").alias("brand_name"))
-    got = sorted(tuple(r) for r in named_revenue(counter, names).collect())
-    want = sorted(tuple(r) for r in amounts.brand_hourly_revenue(spark, str(whole)).collect())
-    assert got == want
+        items.append((off, rnd.choice([1, 2, 3, 9]), rnd.choice([None, -10.0, 5.0, 12.5, 100.0]), t - rnd.choice([0, 0, 0, 60, 900, 3000])))
+    rows, whole = amount_rows(items), str(tmp_path / "whole")
+    write_table(spark, whole, "amount_events", rows)
+    write_table(spark, whole, "brand_info", [(b, f" name{b}\t", None, None, None, None, 1, b, datetime.datetime(2024, 3, 1)) for b in (1, 2, 3)])
+    out, checkpoint, _ = in_two_runs(spark, tmp_path, rows, hourly_revenue_stream)
+    names = spark.read.parquet(f"{whole}/brand_info.parquet").select("brand_id", F.regexp_replace("brand_name", WHITE_EDGES, "").alias("brand_name"))
+    got = named_revenue(out.unionByName(open_windows(spark, checkpoint)), names).collect()
+    assert by_text(got) == by_text(amounts.brand_hourly_revenue(spark, whole).collect())
 
 
 def test_change_feed_and_profiles_upsert_streams_equal_batch(spark, odd, tmp_path):
@@ -244,29 +232,6 @@ def test_change_feed_and_profiles_upsert_streams_equal_batch(spark, odd, tmp_pat
     assert got == want
 
 
-def test_ttl_counter_with_spark_state_equals_batch(spark, tmp_path):
-    from tidewater.plans import alerts
-    from tidewater.streaming.stateful import ttl_counts_with_state
-
-    rnd = random.Random(31)
-    items, ingest = [], 0.0
-    for off in range(1, 401):
-        ingest += rnd.choice([0.5, 20.0, 60.0, 61.0, 200.0])
-        items.append((off, rnd.choice([1, 1, 2, 3]), 1.0, off, ingest))
-    rows = amount_rows(items)
-    write_table(spark, str(tmp_path / "whole"), "amount_events", rows)
-    for i, (lo, hi) in enumerate([(0, 130), (130, 260), (260, 400)]):
-        write_table(spark, str(tmp_path / "src" / f"p{i}"), "amount_events", rows[lo:hi])
-    stream = jobs.table_stream(spark, str(tmp_path / "src"), "amount_events", max_files=1)
-    out = tmp_path / "out"
-    q = (ttl_counts_with_state(stream, 60).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(out)))
-    jobs.finish(q)
-    got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
-    want = sorted(tuple(r) for r in alerts.ttl_counter(spark, str(tmp_path / "whole")).collect())
-    assert got == want
-
-
 def test_session_changelog_with_spark_state_equals_batch(spark, odd, tmp_path):
     from tidewater.functions.records import countable_sessions
     from tidewater.plans import sessions

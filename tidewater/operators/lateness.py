@@ -26,18 +26,19 @@ def window_end_ms(ts_ms, size_ms: int):
     return F.floor(ts_ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms) + F.lit(size_ms)
 
 
+def lateness_kind(lateness_ms: int):
+    """``on_time``, ``late`` or ``too_late``, from ``watermark_ms`` (null before the first row) and ``window_end_ms``."""
+    wm, e = F.col("watermark_ms"), F.col("window_end_ms")
+    return (F.when(wm.isNull() | (wm < e), F.lit("on_time")).when(wm < e + F.lit(lateness_ms), F.lit("late"))
+            .otherwise(F.lit("too_late")))
+
+
 def classify_lateness(events: DataFrame, order: str, ts: str, size_ms: int, delay_ms: int,
                       lateness_ms: int = 0) -> DataFrame:
     """Add ``hw``, ``watermark_ms``, ``window_end_ms`` and ``kind`` to distinct rows of ``order``."""
     with_hw = with_high_water(events, order, ts)
-    wm = F.col("hw") - F.lit(delay_ms)
-    e = F.col("window_end_ms")
-    return (
-        with_hw.withColumns({"window_end_ms": window_end_ms(F.col(ts), size_ms), "watermark_ms": wm})
-        .withColumn("kind", F.when(F.col("hw").isNull() | (F.col("watermark_ms") < e), F.lit("on_time"))
-                    .when(F.col("watermark_ms") < e + F.lit(lateness_ms), F.lit("late"))
-                    .otherwise(F.lit("too_late")))
-    )
+    marked = with_hw.withColumns({"window_end_ms": window_end_ms(F.col(ts), size_ms), "watermark_ms": F.col("hw") - F.lit(delay_ms)})
+    return marked.withColumn("kind", lateness_kind(lateness_ms))
 
 
 def late_window_counts(classified: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -79,13 +79,12 @@ def brand_wide_column_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A checkpointed running count and total per brand, run, stopped and resumed on the same checkpoint."""
+    """A checkpointed running count and total per brand, stopped after its first file and resumed from the checkpoint."""
     work = new_work_dir(spark, "stream-resume")
     store = KeyedStore(spark, f"{work}/state", ["brand_id"], ["cnt", "total"])
-    for _ in range(2):
-        stream = jobs.deduplicated(jobs.table_stream(spark, f"{base_dir}/amount_events.parquet", "amount_events"),
-                                   "event_offset", "ingest_ts")
-        jobs.running_totals(stream, f"{work}/checkpoint", store)
+    for files, batches in (1, 1), (None, None):
+        stream = jobs.table_stream(spark, f"{base_dir}/amount_events.parquet", "amount_events", files)
+        jobs.running_totals(jobs.deduplicated(stream, "event_offset"), f"{work}/checkpoint", store, batches=batches)
     return store.read().select("brand_id", "cnt", "total")
 
 

@@ -5,11 +5,6 @@ on a retry, so replaying a batch never duplicates it.  Reading resolves the
 latest value per key across batches (later batch first, then the caller's
 order within a batch), which is the same rule a key-value or wide-column
 store applies on write.  Deletes are rows whose ``_deleted`` flag is set.
-
-A long-lived store is compacted now and then: its whole content is written
-as one new batch and recorded in a sibling ``<path>.compactions`` folder;
-reads then start at the latest compacted batch and skip older folders
-(partition pruning), so reading cost follows the live keys, not history.
 """
 
 from __future__ import annotations
@@ -41,28 +36,8 @@ class KeyedStore:
         """Whether any batch has been written."""
         return path_exists(self.spark, self.path)
 
-    def _base(self) -> int | None:
-        marks = f"{self.path}.compactions"
-        if not path_exists(self.spark, marks):
-            return None
-        return self.spark.read.schema("batch bigint").parquet(marks).agg(F.max("batch").alias("b")).first()["b"]
-
     def read(self) -> DataFrame:
         """The store's content: one row per present key."""
         batches = self.spark.read.parquet(self.path)
-        base = self._base()
-        if base is not None:
-            batches = batches.where(F.col("batch") >= F.lit(base))
         latest = latest_per_key(batches, self.keys, [F.col("batch")], self.values + ["_deleted"])
         return latest.where(~F.col("_deleted")).drop("_deleted")
-
-    def compact(self, batch_id: int) -> None:
-        """Write the whole content as batch ``batch_id`` (newer than every batch so far) and start reads there.
-
-        The content batch is written before its record, so a failure between
-        the two leaves a complete, merely uncompacted store.
-        """
-        content = self.read()
-        content.withColumn("_deleted", F.lit(False)).write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
-        mark = self.spark.range(1).select(F.lit(int(batch_id)).cast("bigint").alias("marked"))
-        mark.write.mode("overwrite").parquet(f"{self.path}.compactions/batch={int(batch_id)}")

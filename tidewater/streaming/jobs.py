@@ -38,28 +38,32 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files: int | Non
     return reader.parquet(path)
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it; re-raise its failure."""
+def finish(query: StreamingQuery, batches: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input, or to end ``batches`` micro-batches, and stop it; re-raise its failure."""
     try:
-        query.awaitTermination()
+        while query.isActive and (batches is None or len(query.recentProgress) < batches):
+            query.awaitTermination(1)
     finally:
         query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def deduplicated(stream: DataFrame, key: str, arrival: str, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered copies (equal ``key`` and arrival time) with state bounded by a watermark.
+def deduplicated(stream: DataFrame, key: str, remembered: str = "1 hour") -> DataFrame:
+    """Drop redelivered copies: of rows with the same ``key``, the first one read stays.
 
-    Copies are identical rows, so they share the arrival time; state for a
-    key is dropped once the watermark on ``arrival`` passes it.
+    A key is remembered for ``remembered`` on the clock of the job, not on a clock in the data.  So a first
+    delivery is never taken for a late one, in whatever order files come, and the state still stays bounded.
     """
-    return stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
+    read = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", remembered)
+    return read.dropDuplicatesWithinWatermark([key]).drop("_read_at")
 
 
 def running_totals(stream: DataFrame, checkpoint: str, store: KeyedStore, key: str = "brand_id",
-                   value: str = "amount") -> None:
-    """Checkpointed count and sum per key; each micro-batch upserts the changed keys into ``store``."""
+                   value: str = "amount", batches: int | None = None) -> None:
+    """Checkpointed count and sum per key; each micro-batch upserts the changed keys into ``store``.
+
+    With ``batches`` the job stops after so many micro-batches; the next run goes on from there."""
     totals = stream.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"), F.sum(value).alias("total"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +71,7 @@ def running_totals(stream: DataFrame, checkpoint: str, store: KeyedStore, key: s
 
     q = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
-    finish(q)
+    finish(q, batches)
 
 
 def hourly_archive(stream: DataFrame, checkpoint: str, out_dir: str, clock: str = "ingest_ts") -> None:

@@ -1,180 +1,114 @@
 """Windows with allowed lateness and a late-row output on a stream, independent of batch boundaries.
 
-Spark's watermark advances once per micro-batch, so which rows count as
-late would depend on how the input is cut.  Here each micro-batch is
-classified with the rule of :mod:`tidewater.operators.lateness`: the
-high-water mark before a row is the largest event time of every earlier row,
-carried across batches as state.  Per micro-batch (in ``foreachBatch``):
-
-1. read the state left by the previous batch: the carried high-water mark and
-   the open windows (on-time and late counts per key and window);
-2. classify the batch's rows against the carried mark and the batch's own
-   earlier rows;
-3. emit one row per late arrival (on-time plus late count so far), route
-   too-late rows to the late output, and fire the on-time result of every
-   window the new watermark has passed;
-4. write the new state, dropping windows whose lateness period is over.
-
-Every output and the state are written under ``batch=<id>`` and replaced
-when a batch is replayed, so a retry after a failure changes nothing.  The
-source must deliver rows in arrival order across batches (offsets of a later
-batch are larger); copies are dropped upstream with bounded state.
+The rows come from :func:`tidewater.streaming.stateful.stamp_watermark`, each with the largest event time
+before it, so a row is on time, late or too late by the same rule as in a batch job
+(:mod:`tidewater.operators.lateness`).  Open windows are Spark's keyed state; timers let a window's first
+result out when the watermark passes its end, and drop the window when its lateness is over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.operators.joins import join_dimension
-from tidewater.operators.lateness import window_end_ms
-from tidewater.operators.ordering import with_high_water
-from tidewater.session import path_exists
-from tidewater.streaming.jobs import finish
+from tidewater.operators.lateness import lateness_kind, window_end_ms
+from tidewater.streaming.stateful import in_order, open_state, with_clock
 
-WINDOWS_SCHEMA = ("brand_id bigint, window_end_ms bigint, on_time bigint, late bigint, fired boolean, "
-                  "on_total double, late_total double")
 RESULT_SCHEMA = "brand_id bigint, window_end_ms bigint, kind string, trigger_offset bigint, cnt bigint, total double"
-RESULT_COLUMNS = ["brand_id", "window_end_ms", "kind", "trigger_offset", "cnt"]
-
-
-def _plus(a, b):
-    """Sum of two nullable totals: null only when both are null."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
-class LateWindowCounter:
-    """Per-key window counts (and totals of ``value``) with re-emission on late rows, batch by batch.
-
-    Every result row carries ``cnt`` and ``total`` (the sum of non-null
-    ``value`` over the counted rows, null when there is none or no value
-    column).  With no allowed lateness each window fires once, when the
-    watermark passes its end: the closed windows are appended per batch.
+RESULT_COLUMNS = ["brand_id", "window_end_ms", "kind", "trigger_offset", "cnt", "total"]
+
+
+def classified(stamped: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, ts: str = "event_ms") -> DataFrame:
+    """Stamped rows with window_end_ms, watermark_ms and kind; those of the kind ``too_late`` are the late-row output."""
+    rows = stamped.withColumns({"window_end_ms": window_end_ms(F.col(ts), size_ms), "watermark_ms": F.col("hw") - F.lit(delay_ms)})
+    return rows.withColumn("kind", lateness_kind(lateness_ms))
+
+
+class WindowCounts(StatefulProcessor):
+    """Counts and totals of a key's open windows: one result when a window closes, and one for each late row."""
+
+    def __init__(self, delay_ms: int, lateness_ms: int):
+        self.delay_ms, self.lateness_ms = delay_ms, lateness_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getMapState("windows", "window_end_ms bigint", "cnt bigint, total double, closed boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        found, seen = [], {}
+        for end, is_late, o, v in in_order(rows, "o")[["window_end_ms", "is_late", "o", "v"]].itertuples(index=False):
+            end = int(end)
+            if end not in seen:
+                known = self.windows.containsKey((end,))
+                seen[end] = self.windows.getValue((end,)) if known else (0, None, bool(is_late))
+                if not known:
+                    self.handle.registerTimer(end + self.delay_ms)
+                    self.handle.registerTimer(end + self.delay_ms + self.lateness_ms)
+            cnt, total, closed = seen[end]
+            if is_late and not closed:  # the window closed within this batch, before its timer
+                found.append((key[0], end, "on_time", None, cnt, total))
+                closed = True
+            cnt, total = cnt + 1, total if pd.isna(v) else float(v) + (total or 0.0)
+            seen[end] = cnt, total, closed
+            if is_late:
+                found.append((key[0], end, "late", int(o), cnt, total))
+        for end, window in seen.items():
+            self.windows.updateValue((end,), window)
+        yield self._rows(found)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        at, found = expiredTimerInfo.getExpiryTimeInMs() - self.delay_ms, []
+        if self.windows.containsKey((at,)):
+            cnt, total, closed = self.windows.getValue((at,))
+            if not closed:
+                found.append((key[0], at, "on_time", None, cnt, total))
+                self.windows.updateValue((at,), (cnt, total, True))
+        if self.windows.containsKey((at - self.lateness_ms,)):
+            self.windows.removeKey((at - self.lateness_ms,))
+        yield self._rows(found)
+
+    @staticmethod
+    def _rows(found: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(found, columns=RESULT_COLUMNS).astype({"trigger_offset": "Int64", "total": "float64"})
+
+    def close(self) -> None:
+        pass
+
+
+def window_counts_stream(stamped: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, key: str = "brand_id",
+                         order: str = "event_offset", ts: str = "event_ms", value: str | None = None) -> DataFrame:
+    """Window results per key on a stream: ``on_time`` once when a window closes, then ``late`` for each late row.
+
+    ``cnt`` and ``total`` (the sum of ``value``, null without any) cover all rows of the window so far.
     """
+    v = F.col(value).cast("double") if value else F.lit(None).cast("double")
+    rows = with_clock(classified(stamped, size_ms, delay_ms, lateness_ms, ts).where("kind <> 'too_late'"), ts)
+    rows = rows.select(F.col(key).alias("brand_id"), F.col(order).alias("o"), "window_end_ms", (F.col("kind") == "late").alias("is_late"), v.alias("v"), "clock")
+    return rows.groupBy("brand_id").transformWithStateInPandas(WindowCounts(delay_ms, lateness_ms), RESULT_SCHEMA, "Append", "EventTime")
+
 
-    def __init__(self, spark: SparkSession, work_dir: str, size_ms: int, delay_ms: int, lateness_ms: int,
-                 key: str = "brand_id", order: str = "event_offset", ts: str = "event_ms", value: str | None = None):
-        self.spark = spark
-        self.dir = work_dir.rstrip("/")
-        self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
-        self.key, self.order, self.ts, self.value = key, order, ts, value
-
-    # ------------------------------------------------------------ state
-
-    def _previous(self, batch_id: int) -> tuple[int | None, DataFrame]:
-        """Carried high-water mark and open windows left by the latest batch before ``batch_id``."""
-        empty = self.spark.createDataFrame([], WINDOWS_SCHEMA)
-        if not path_exists(self.spark, f"{self.dir}/marks"):
-            return None, empty
-        marks = self.spark.read.schema("hw bigint, batch bigint").parquet(f"{self.dir}/marks").where(
-            F.col("batch") < batch_id)
-        last = marks.agg(F.max("batch").alias("b")).first()["b"]
-        if last is None:
-            return None, empty
-        hw = marks.where(F.col("batch") == last).first()["hw"]
-        windows = self.spark.read.schema(WINDOWS_SCHEMA + ", batch bigint").parquet(f"{self.dir}/windows")
-        return hw, windows.where(F.col("batch") == last).drop("batch")
-
-    # ------------------------------------------------------------ one micro-batch
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Classify one micro-batch, emit its results and write the state it leaves."""
-        hw0, open_windows = self._previous(batch_id)
-        value = F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")
-        rows = batch.select(F.col(self.key).alias("brand_id"), F.col(self.order).alias("event_offset"),
-                            F.col(self.ts).alias("event_ms"), value.alias("v"))
-        carried = F.lit(hw0).cast("bigint")
-        marked = with_high_water(rows, "event_offset", "event_ms").withColumn(
-            "hw", F.greatest(F.col("hw"), carried) if hw0 is not None else F.col("hw"))
-        wm = F.col("hw") - F.lit(self.delay_ms)
-        e = window_end_ms(F.col("event_ms"), self.size_ms)
-        classified = marked.withColumns({"window_end_ms": e, "watermark_ms": wm}).withColumn(
-            "kind", F.when(F.col("hw").isNull() | (F.col("watermark_ms") < F.col("window_end_ms")), F.lit("on_time"))
-            .when(F.col("watermark_ms") < F.col("window_end_ms") + F.lit(self.lateness_ms), F.lit("late"))
-            .otherwise(F.lit("too_late")))
-        group = ["brand_id", "window_end_ms"]
-
-        on_time = classified.where(F.col("kind") == "on_time").groupBy(*group).agg(
-            F.count(F.lit(1)).alias("_new"), F.sum("v").alias("_newv"))
-        merged = (open_windows.join(on_time, group, "full")
-                  .select(*group, (F.coalesce("on_time", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("on_time"),
-                          F.coalesce("late", F.lit(0)).alias("late"), F.coalesce("fired", F.lit(False)).alias("fired"),
-                          _plus(F.col("on_total"), F.col("_newv")).alias("on_total"), "late_total"))
-
-        late = classified.where(F.col("kind") == "late")
-        upto = Window.partitionBy(*group).orderBy("event_offset").rowsBetween(Window.unboundedPreceding, 0)
-        late = late.withColumns({"_n": F.count(F.lit(1)).over(upto), "_nv": F.sum("v").over(upto)})
-        prior = merged.select(*group, "on_time", F.col("late").alias("_late0"), "on_total", F.col("late_total").alias("_lt0"))
-        late_out = late.join(prior, group, "left").select(
-            *group, F.lit("late").alias("kind"), F.col("event_offset").alias("trigger_offset"),
-            (F.coalesce("on_time", F.lit(0)) + F.coalesce("_late0", F.lit(0)) + F.col("_n")).alias("cnt"),
-            _plus(_plus(F.col("on_total"), F.col("_lt0")), F.col("_nv")).alias("total"))
-        late_counts = late.groupBy(*group).agg(F.count(F.lit(1)).alias("_nl"), F.sum("v").alias("_nlv"))
-        merged = merged.join(late_counts, group, "left").select(
-            *group, "on_time", (F.col("late") + F.coalesce("_nl", F.lit(0))).alias("late"), "fired", "on_total",
-            _plus(F.col("late_total"), F.col("_nlv")).alias("late_total"))
-
-        batch_max = rows.agg(F.max("event_ms").alias("m")).first()["m"]
-        hw_new = max([v for v in (hw0, batch_max) if v is not None], default=None)
-        if hw_new is not None:
-            wm_new = F.lit(hw_new - self.delay_ms)
-            due = ~F.col("fired") & (F.col("on_time") > 0) & (F.col("window_end_ms") <= wm_new)
-            fires = merged.where(due).select(*group, F.lit("on_time").alias("kind"),
-                                             F.lit(None).cast("bigint").alias("trigger_offset"),
-                                             F.col("on_time").alias("cnt"), F.col("on_total").alias("total"))
-            merged = merged.withColumn("fired", F.col("fired") | due).where(
-                F.col("window_end_ms") + F.lit(self.lateness_ms) > wm_new)
-        else:
-            fires = self.spark.createDataFrame([], RESULT_SCHEMA)
-        fires.unionByName(late_out).write.mode("overwrite").parquet(f"{self.dir}/results/batch={batch_id}")
-        classified.where(F.col("kind") == "too_late").select(
-            "event_offset", "brand_id", "event_ms", "window_end_ms", "watermark_ms").write.mode("overwrite").parquet(
-            f"{self.dir}/too_late/batch={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{self.dir}/windows/batch={batch_id}")
-        self.spark.createDataFrame([(hw_new,)], T.StructType([T.StructField("hw", T.LongType())])).write.mode(
-            "overwrite").parquet(f"{self.dir}/marks/batch={batch_id}")
-
-    # ------------------------------------------------------------ running and reading
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        """Process the available input, resuming from ``checkpoint``."""
-        q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process).trigger(
-            availableNow=True).start()
-        finish(q)
-
-    def results(self, end_of_input: bool = True, with_total: bool = False) -> DataFrame:
-        """All emitted results; at the end of input every window not yet fired fires too."""
-        out = self.spark.read.schema(RESULT_SCHEMA + ", batch bigint").parquet(f"{self.dir}/results").drop("batch")
-        if end_of_input:
-            marks = self.spark.read.schema("hw bigint, batch bigint").parquet(f"{self.dir}/marks")
-            last = marks.agg(F.max("batch").alias("b")).first()["b"]
-            if last is not None:
-                _, windows = self._previous(last + 1)
-                out = out.unionByName(windows.where(~F.col("fired") & (F.col("on_time") > 0)).select(
-                    "brand_id", "window_end_ms", F.lit("on_time").alias("kind"),
-                    F.lit(None).cast("bigint").alias("trigger_offset"), F.col("on_time").alias("cnt"),
-                    F.col("on_total").alias("total")))
-        return out.select(*RESULT_COLUMNS, *(["total"] if with_total else []))
-
-    def too_late(self) -> DataFrame:
-        """The late-row output: every too-late row seen so far."""
-        return self.spark.read.schema("event_offset bigint, brand_id bigint, event_ms bigint, window_end_ms bigint, "
-                                      "watermark_ms bigint, batch bigint").parquet(f"{self.dir}/too_late").drop("batch")
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The results of windows that were still open when the stream stopped, as if its input had ended."""
+    state = open_state(spark, checkpoint, "windows").where("not value.closed")
+    return state.select("key.brand_id", "map_key.window_end_ms", F.lit("on_time").alias("kind"), F.lit(None).cast("bigint").alias("trigger_offset"),
+                        "value.cnt", "value.total")
 
 
 HOUR_MS = 3_600_000
 REVENUE_DELAY_MS = 600_000
 
 
-def hourly_revenue_counter(spark: SparkSession, work_dir: str) -> LateWindowCounter:
-    """Hourly amount totals per brand under a 10-minute watermark delay; each window is appended once, when closed."""
-    return LateWindowCounter(spark, work_dir, HOUR_MS, REVENUE_DELAY_MS, 0, value="amount")
+def hourly_revenue_stream(stamped: DataFrame) -> DataFrame:
+    """Hourly amount totals per brand under a 10-minute watermark delay; each window comes once, when it closes."""
+    return window_counts_stream(stamped, HOUR_MS, REVENUE_DELAY_MS, 0, value="amount")
 
 
-def named_revenue(counter: LateWindowCounter, names: DataFrame, end_of_input: bool = True) -> DataFrame:
-    """The closed windows appended so far, named from a brand dimension (``brand_id``, ``brand_name``)."""
-    closed = counter.results(end_of_input, with_total=True).where(F.col("kind") == "on_time")
-    named = join_dimension(closed, names, ["brand_id"], "left")
-    return named.select("brand_id", F.timestamp_millis(F.col("window_end_ms") - F.lit(counter.size_ms)).alias("window_start"),
-                        "brand_name", "cnt", F.col("total").alias("revenue"))
+def named_revenue(closed: DataFrame, names: DataFrame) -> DataFrame:
+    """Closed hourly windows with the names of a brand dimension (``brand_id``, ``brand_name``)."""
+    return join_dimension(closed, names, ["brand_id"], "left").select(
+        "brand_id", F.timestamp_millis(F.col("window_end_ms") - F.lit(HOUR_MS)).alias("window_start"), "brand_name", "cnt", F.col("total").alias("revenue"))

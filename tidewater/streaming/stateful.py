@@ -1,269 +1,168 @@
-"""Keyed state machines on a stream: the rising-amount alert and the TTL counter.
-
-Both run in ``foreachBatch`` with their state carried between micro-batches
-as small tables written under ``batch=<id>`` (replaced when a batch is
-replayed), so a restart or a retried batch gives the same output as one run
-over the whole input, however the input is cut into batches.  Within a
-batch, each key's rows are sorted in arrival order and streamed through the
-state machine with ``mapInPandas``, starting from the key's carried state.
-Only keys with live state are carried: an alert's open run, a counter's
-last arrival and count.
+"""Keyed state with timers on a stream, kept by Spark in the query's checkpoint.
+
+A rule that compares a row with the watermark before it depends on every earlier row, whatever its key.
+:func:`stamp_watermark` therefore first writes each row with the largest event time before it.  The keyed
+processors read those rows, so their results don't depend on where micro-batches are cut; timers only let
+results out, and drop state, once nothing can change them any more.
+
+State lives in RocksDB (``spark.sql.streaming.stateStore.providerClass``) and is restored from the
+checkpoint after a stop.  What is still open at the end of an input can be read with :func:`open_state`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StructType
 
 from tidewater.operators.ordering import with_high_water
 from tidewater.session import path_exists
 from tidewater.streaming.jobs import finish
 
-STEP_SCHEMA = "out string, brand_id bigint, amount double, deadline_ms bigint"
-
 
-class _CarriedState:
-    """Per-batch state tables under one folder: ``<name>/batch=<id>``.
+def stamp_watermark(stream: DataFrame, folder: str, checkpoint: str, order: str, ts: str) -> DataFrame:
+    """Write the available rows with ``hw``, the largest ``ts`` of all rows before, and return them as a stream.
 
-    A batch is complete once its mark (one row, written last) exists; state
-    is read from the latest complete batch before the current one, so a
-    table that a batch left empty is read as empty, not skipped.
+    Rows must come in the order of ``order`` from batch to batch; copies in one batch are dropped.  A batch
+    that is repeated after a failure replaces what it wrote, and finds the earlier maximum in the rows that
+    the batches before it wrote.
     """
+    spark = stream.sparkSession
+    schema = StructType([*stream.schema.fields]).add("hw", LongType())
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.dir = spark, folder.rstrip("/")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if path_exists(spark, folder):
+            written = spark.read.schema(f"`{ts}` bigint, hw bigint, batch bigint").parquet(folder).where(F.col("batch") < batch_id)
+            before = written.agg(F.max(F.greatest(ts, "hw"))).first()[0]
+        marked = with_high_water(batch, order, ts).withColumn("hw", F.greatest("hw", F.lit(before).cast("bigint")))
+        marked.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    def last_complete(self, batch_id: int) -> tuple[int | None, int | None]:
-        """The latest complete batch before ``batch_id`` and its mark (a number or null)."""
-        path = f"{self.dir}/marks"
-        if not path_exists(self.spark, path):
-            return None, None
-        marks = self.spark.read.schema("mark bigint, batch bigint").parquet(path).where(F.col("batch") < batch_id)
-        row = marks.orderBy(F.col("batch").desc()).select("batch", "mark").first()
-        return (None, None) if row is None else (row["batch"], row["mark"])
+    finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start())
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
-    def read(self, name: str, schema: str, batch: int) -> DataFrame:
-        """Table ``name`` as written by ``batch``."""
-        return self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.dir}/{name}").where(
-            F.col("batch") == batch).drop("batch")
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Write (or, on a replay, replace) table ``name`` for ``batch_id``."""
-        df.write.mode("overwrite").parquet(f"{self.dir}/{name}/batch={batch_id}")
+def with_clock(rows: DataFrame, ts: str) -> DataFrame:
+    """Give stamped rows to Spark as never late: their ``clock`` is the watermark they are read at."""
+    clock = F.timestamp_millis(F.greatest(F.col(ts), F.col("hw")))
+    return rows.withColumn("clock", clock).withWatermark("clock", "1 millisecond")
 
-    def complete(self, batch_id: int, mark: int | None) -> None:
-        """Mark ``batch_id`` complete with its mark; written last."""
-        schema = T.StructType([T.StructField("mark", T.LongType())])
-        self.write("marks", self.spark.createDataFrame([(mark,)], schema), batch_id)
 
-    def read_all(self, name: str, schema: str) -> DataFrame:
-        """Table ``name`` over every batch written so far."""
-        return self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.dir}/{name}").drop("batch")
+def in_order(chunks: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    """The rows that one micro-batch has for a key, in arrival order."""
+    return pd.concat(list(chunks)).sort_values(order)
 
 
-RUN_SCHEMA = "brand_id bigint, amount double, deadline_ms bigint"
+def open_state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
+    """What state variable ``name`` holds after the last finished micro-batch: key, value and, for a map, map_key."""
+    state = spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+    return state.withColumnsRenamed({"user_map_key": "map_key", "user_map_value": "value"}).drop("partition_id")
 
 
-class RisingAlertStream:
-    """Alert per key when its amount has not fallen for ``hold_ms`` of event time, on a stream.
+class RisingRuns(StatefulProcessor):
+    """Alert when a key's amount has not fallen for ``hold_ms`` of event time."""
 
-    The watermark before a row is the largest event time of all earlier rows
-    (carried across batches).  A deadline below it fires before the row is
-    handled; deadlines below the watermark after a batch fire at the end of
-    that batch, which emits the same alert the next row would trigger.
-    """
+    OUTPUT = "brand_id bigint, amount double, deadline_ms bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, hold_ms: int, key: str = "brand_id",
-                 order: str = "event_offset", ts: str = "event_ms", value: str = "amount"):
-        self.state = _CarriedState(spark, folder)
-        self.spark, self.hold_ms = spark, hold_ms
-        self.key, self.order, self.ts, self.value = key, order, ts, value
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Run one micro-batch through the alert machine from the carried runs; write alerts and open runs."""
-        last, hw0 = self.state.last_complete(batch_id)
-        open_runs = self.state.read("runs", RUN_SCHEMA, last) if last is not None else None
-        rows = batch.where(F.col(self.value).isNotNull()).select(
-            F.col(self.key).alias("k"), F.col(self.order).alias("o"), F.col(self.value).cast("double").alias("amount"),
-            F.col(self.ts).alias("ts"))
-        marked = with_high_water(rows, "o", "ts")
-        if hw0 is not None:
-            marked = marked.withColumn("hw", F.greatest(F.col("hw"), F.lit(hw0).cast("bigint")))
-        steps = marked.select("k", F.lit(1).alias("kind"), "o", "amount", "ts", F.col("hw").cast("double").alias("hw"))
-        if open_runs is not None:
-            carried = open_runs.select(F.col("brand_id").alias("k"), F.lit(0).alias("kind"), F.lit(-1).cast("bigint").alias("o"),
-                                       "amount", F.col("deadline_ms").alias("ts"), F.lit(None).cast("double").alias("hw"))
-            steps = carried.unionByName(steps)
-        hold_ms = self.hold_ms
-
-        def run(batches):
-            # Rows sorted by (key, kind, order); a kind-0 row carries the key's
-            # open run (amount, deadline in ``ts``).  Emits alerts and, per key,
-            # the run still open after its last row.
-            import pandas as pd
-
-            out = []
-            key, stored, deadline = None, 0.0, 0
-
-            def close():
-                if key is not None and deadline:
-                    out.append(("state", key, stored, deadline))
-
-            for pdf in batches:
-                cols = zip(pdf["k"].to_numpy(), pdf["kind"].to_numpy(), pdf["amount"].to_numpy(),
-                           pdf["ts"].to_numpy(), pdf["hw"].to_numpy())
-                for k, kind, amount, ts, hw in cols:
-                    if k != key:
-                        close()
-                        key, stored, deadline = k, 0.0, 0
-                    if kind == 0:
-                        stored, deadline = float(amount), int(ts)
-                        continue
-                    if deadline and hw == hw and deadline < hw:  # hw != hw only for NaN: no watermark yet
-                        out.append(("alert", k, stored, deadline))
-                        stored, deadline = 0.0, 0
-                    if amount >= stored:
-                        stored = float(amount)
-                        if not deadline:
-                            deadline = int(ts) + hold_ms
-                    else:
-                        stored, deadline = 0.0, 0
-                if out:
-                    yield pd.DataFrame(out, columns=["out", "brand_id", "amount", "deadline_ms"])
-                    out = []
-            close()
-            if out:
-                yield pd.DataFrame(out, columns=["out", "brand_id", "amount", "deadline_ms"])
-
-        stepped = steps.repartition("k").sortWithinPartitions("k", "kind", "o").mapInPandas(run, STEP_SCHEMA)
-        batch_max = rows.agg(F.max("ts").alias("m")).first()["m"]
-        hw_new = max([v for v in (hw0, batch_max) if v is not None], default=None)
-        due = (F.col("out") == "state") & (F.col("deadline_ms") < F.lit(hw_new)) if hw_new is not None else F.lit(False)
-        fired = stepped.where((F.col("out") == "alert") | due)
-        still_open = stepped.where((F.col("out") == "state") & ~due)
-        self.state.write("alerts", fired.select("brand_id", "amount", "deadline_ms"), batch_id)
-        self.state.write("runs", still_open.select("brand_id", "amount", "deadline_ms"), batch_id)
-        self.state.complete(batch_id, hw_new)
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        """Process the available input, resuming from ``checkpoint``."""
-        finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-               .trigger(availableNow=True).start())
-
-    def alerts(self, end_of_input: bool = True) -> DataFrame:
-        """All alerts emitted so far; at the end of input the runs still open fire too."""
-        out = self.state.read_all("alerts", RUN_SCHEMA)
-        if end_of_input:
-            last, _ = self.state.last_complete(2 ** 62)
-            if last is not None:
-                out = out.unionByName(self.state.read("runs", RUN_SCHEMA, last))
-        return out
-
-
-class TtlCounterStream:
-    """Running count per key that restarts after ``ttl_seconds`` of arrival-time silence, on a stream.
-
-    The carried state per key is its last arrival time and count; every row
-    refreshes it.  One output row per input row, keyed by its order column.
-    """
+    def __init__(self, hold_ms: int):
+        self.hold_ms = hold_ms
 
-    def __init__(self, spark: SparkSession, folder: str, ttl_seconds: int, key: str = "brand_id",
-                 order: str = "event_offset", arrival: str = "ingest_ts"):
-        self.state = _CarriedState(spark, folder)
-        self.spark, self.ttl_us = spark, ttl_seconds * 1_000_000
-        self.key, self.order, self.arrival = key, order, arrival
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Count one micro-batch's rows from the carried per-key state; write the counts and the new state."""
-        last, _ = self.state.last_complete(batch_id)
-        carried = self.state.read("last", "k bigint, t bigint, n bigint", last) if last is not None else None
-        rows = batch.select(F.col(self.key).alias("k"), F.lit(1).alias("kind"), F.col(self.order).alias("o"),
-                            F.unix_micros(F.col(self.arrival)).alias("t"), F.lit(0).cast("bigint").alias("n"))
-        steps = rows if carried is None else carried.select(
-            "k", F.lit(0).alias("kind"), F.lit(-1).cast("bigint").alias("o"), "t", "n").unionByName(rows)
-        ttl_us = self.ttl_us
-
-        def run(batches):
-            import pandas as pd
-
-            out = []
-            key, last_t, n = None, None, 0
-
-            def close():
-                if key is not None and last_t is not None:
-                    out.append(("state", key, -1, last_t, n))
-
-            for pdf in batches:
-                for k, kind, o, t, cnt in zip(pdf["k"].to_numpy(), pdf["kind"].to_numpy(), pdf["o"].to_numpy(),
-                                              pdf["t"].to_numpy(), pdf["n"].to_numpy()):
-                    if k != key:
-                        close()
-                        key, last_t, n = k, None, 0
-                    if kind == 0:
-                        last_t, n = int(t), int(cnt)
-                        continue
-                    n = 1 if last_t is None or int(t) - last_t > ttl_us else n + 1
-                    last_t = int(t)
-                    out.append(("row", k, int(o), int(t), n))
-                if out:
-                    yield pd.DataFrame(out, columns=["out", "k", "o", "t", "n"])
-                    out = []
-            close()
-            if out:
-                yield pd.DataFrame(out, columns=["out", "k", "o", "t", "n"])
-
-        stepped = steps.repartition("k").sortWithinPartitions("k", "kind", "o").mapInPandas(
-            run, "out string, k bigint, o bigint, t bigint, n bigint")
-        self.state.write("counts", stepped.where(F.col("out") == "row").select(
-            F.col("o").alias(self.order), F.col("k").alias(self.key), F.col("n").alias("cnt")), batch_id)
-        touched = stepped.where(F.col("out") == "state").select("k", "t", "n")
-        kept = touched if carried is None else carried.join(touched.select("k"), "k", "left_anti").unionByName(touched)
-        self.state.write("last", kept, batch_id)
-        self.state.complete(batch_id, None)
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        """Process the available input, resuming from ``checkpoint``."""
-        finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-               .trigger(availableNow=True).start())
-
-    def counts(self) -> DataFrame:
-        """One count per input row seen so far."""
-        return self.state.read_all("counts", f"{self.order} bigint, {self.key} bigint, cnt bigint")
-
-
-TTL_OUTPUT = "event_offset bigint, brand_id bigint, cnt bigint"
-TTL_STATE = "last_us bigint, n bigint"
-
-
-def ttl_counts_with_state(stream: DataFrame, ttl_seconds: int, key: str = "brand_id", order: str = "event_offset",
-                          arrival: str = "ingest_ts") -> DataFrame:
-    """The TTL counter as Spark's own keyed state (``applyInPandasWithState``), one output row per input row.
-
-    State per key is its last arrival (microseconds) and count.  A key's rows
-    of one micro-batch are sorted by ``order`` before they are counted; the
-    source must deliver ``order`` in increasing order across batches.  Keys
-    stay in state (one small row each); nothing depends on the wall clock,
-    so replays give the same counts.  Use in append mode.
-    """
-    ttl_us = ttl_seconds * 1_000_000
-    rows = stream.select(F.col(key).alias("brand_id"), F.col(order).alias("event_offset"),
-                         F.unix_micros(F.col(arrival)).alias("t"))
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.run = handle.getValueState("run", "amount double, deadline bigint")
 
-    def count(key_value, chunks, state):
-        import pandas as pd
+    def _set(self, run: tuple | None, old: tuple | None) -> None:
+        if old and (run is None or run[1] != old[1]):
+            self.handle.deleteTimer(old[1])
+        if run and (old is None or run[1] != old[1]):
+            self.handle.registerTimer(run[1])
+        self.run.update(run) if run else self.run.clear()
 
-        pdf = pd.concat(list(chunks)).sort_values("event_offset")
-        last, n = state.get if state.exists else (None, 0)
-        out = []
-        for off, t in zip(pdf["event_offset"].to_numpy(), pdf["t"].to_numpy()):
-            n = 1 if last is None or int(t) - last > ttl_us else n + 1
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        old = run = self.run.get()
+        found = []
+        for amount, ts, hw in in_order(rows, "o")[["amount", "ts", "hw"]].itertuples(index=False):
+            if run and run[1] < hw:  # never for the first row of all, which has no watermark before it
+                found.append((key[0], *run))
+                run = None
+            if amount >= (run[0] if run else 0):
+                run = float(amount), run[1] if run else int(ts) + self.hold_ms
+            else:
+                run = None
+        self._set(run, old)
+        yield pd.DataFrame(found, columns=["brand_id", "amount", "deadline_ms"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        run = self.run.get()
+        found = []
+        if run and run[1] == expiredTimerInfo.getExpiryTimeInMs():
+            found.append((key[0], *run))
+            self.run.clear()
+        yield pd.DataFrame(found, columns=["brand_id", "amount", "deadline_ms"])
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alerts_stream(stamped: DataFrame, hold_ms: int, key: str = "brand_id", order: str = "event_offset",
+                         ts: str = "event_ms", value: str = "amount") -> DataFrame:
+    """The rising-amount alert over rows of :func:`stamp_watermark`; rows without a value must not be among them."""
+    rows = with_clock(stamped, ts).select(F.col(key).alias("brand_id"), F.col(order).alias("o"), F.col(value).cast("double").alias("amount"),
+                                          F.col(ts).alias("ts"), "hw", "clock")
+    return rows.groupBy("brand_id").transformWithStateInPandas(RisingRuns(hold_ms), RisingRuns.OUTPUT, "Append", "EventTime")
+
+
+class RestartingCount(StatefulProcessor):
+    """Count a key's rows; the count restarts after ``ttl_ms`` of silence, and a timer drops it when that is certain."""
+
+    OUTPUT = "event_offset bigint, brand_id bigint, cnt bigint"
+
+    def __init__(self, ttl_us: int):
+        self.ttl_us = ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", "t bigint, n bigint")
+
+    def _expiry(self, t: int) -> int:
+        return (t + self.ttl_us) // 1000 + 1
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        old = self.last.get()
+        last, n = old or (None, 0)
+        found = []
+        for o, t in in_order(rows, "o")[["o", "t"]].itertuples(index=False):
+            n = 1 if last is None or t - last > self.ttl_us else n + 1
             last = int(t)
-            out.append((int(off), int(key_value[0]), n))
-        state.update((last, n))
-        yield pd.DataFrame(out, columns=["event_offset", "brand_id", "cnt"])
+            found.append((int(o), key[0], n))
+        if old:
+            self.handle.deleteTimer(self._expiry(old[0]))
+        self.handle.registerTimer(self._expiry(last))
+        self.last.update((last, n))
+        yield pd.DataFrame(found, columns=["event_offset", "brand_id", "cnt"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.last.clear()
+        yield pd.DataFrame({"event_offset": [], "brand_id": [], "cnt": []})
+
+    def close(self) -> None:
+        pass
 
-    return rows.groupBy("brand_id").applyInPandasWithState(count, TTL_OUTPUT, TTL_STATE, "append", "NoTimeout")
+
+def ttl_counts_stream(stream: DataFrame, ttl_seconds: int, key: str = "brand_id", order: str = "event_offset",
+                      arrival: str = "ingest_ts", disorder: str = "10 minutes") -> DataFrame:
+    """The running count that restarts after silence, one row per input row.
+
+    Rows come in the order of ``order`` from batch to batch; ``arrival`` may fall back by ``disorder`` at most.
+    """
+    rows = stream.withWatermark(arrival, disorder).select(
+        F.col(key).alias("brand_id"), F.col(order).alias("o"), F.unix_micros(arrival).alias("t"), arrival)
+    return rows.groupBy("brand_id").transformWithStateInPandas(
+        RestartingCount(ttl_seconds * 1_000_000), RestartingCount.OUTPUT, "Append", "EventTime")
 
 
 CHANGELOG_OUTPUT = "recv_seq bigint, op string, guid bigint, session_id string, event_id string, cnt bigint"
