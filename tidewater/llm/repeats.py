@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -15,6 +16,7 @@ from tidewater.llm.words import NOT_SPACE, blocks, covered, owners, text_bytes,
 
 PACKET = "bucket long, hashes binary, places binary, docs binary"
 REPLY = "_id long, _text long, _starts binary"
+_SUB_RANGES = 8  # a power of two
 _LAST = 2**63 - 1  # stands for a null doc_id: after all others
 
 
@@ -69,30 +71,48 @@ def _packets(width: int, buckets: int):
     return run
 
 
-def _replies(table: pa.Table) -> pa.Table:
-    """Places of one bucket's windows that stand in a document with a smaller id too."""
-    asked, known = [], []
-    for row in table.select(["hashes", "places", "docs"]).to_batches():
-        for hashes, places, docs in zip(*(c.to_pylist() for c in row.columns)):
-            places = _unpack(places)
-            ids, texts, offsets, firsts = np.frombuffer(docs, np.int64).reshape(4, -1)
-            counts = np.diff(np.r_[firsts, len(places)])
-            found = [np.repeat(ids, counts), np.repeat(texts, counts), places - np.repeat(offsets, counts)]
-            known.append(found) if hashes is None else asked.append([*found, np.frombuffer(hashes, np.uint64)])
-    if asked:
-        ids, texts, places, h = (np.concatenate(c) for c in zip(*asked))
-        order = np.lexsort((ids, h))
-        new = np.r_[True, h[order][1:] != h[order][:-1]]
-        later = order[ids[order] > ids[order[new]][np.cumsum(new) - 1]]
-        known.append([ids[later], texts[later], places[later]])
-    ids, texts, places = (np.concatenate(c) for c in zip(*known))
-    order = np.lexsort((places, texts, ids))
-    ids, texts, places = ids[order], texts[order], places[order]
+def _places(ids: np.ndarray, texts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Places as one row per document; those of a document stand together, ascending."""
     cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(texts) != 0)) + 1
     firsts = np.r_[0, cuts] if len(ids) else cuts
     starts = [_pack(p) for p in np.split(places, cuts)] if len(ids) else []
-    return pa.table({"_id": pa.array(ids[firsts], pa.int64()), "_text": pa.array(texts[firsts], pa.int64()),
-                     "_starts": pa.array(starts, pa.binary())})
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[firsts], pa.int64()), pa.array(texts[firsts], pa.int64()), pa.array(starts, pa.binary())], ["_id", "_text", "_starts"])
+
+
+def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of one bucket's windows that stand in a document with a smaller id too.
+
+    The packets stay packed; their windows are compared in sub-ranges of the hash, one after the other."""
+    asked = []
+    for batch in batches:
+        for hashes, places, docs in zip(*(batch.column(c) for c in ("hashes", "places", "docs"))):
+            packet = hashes.as_buffer(), places.as_buffer(), np.frombuffer(docs.as_buffer(), np.int64).reshape(4, -1)
+            if hashes.is_valid:
+                asked.append(packet)
+                continue
+            ids, texts, offsets, firsts = packet[2]
+            places = _unpack(packet[1])
+            counts = np.diff(np.r_[firsts, len(places)])
+            yield _places(np.repeat(ids, counts), np.repeat(texts, counts), places - np.repeat(offsets, counts))
+    later = []
+    for part in range(_SUB_RANGES):
+        found = []
+        for hashes, places, (ids, texts, offsets, firsts) in asked:
+            h = np.frombuffer(hashes, np.uint64)
+            at = np.flatnonzero(h >> np.uint64(32) & np.uint64(_SUB_RANGES - 1) == part)
+            doc = np.searchsorted(firsts, at, "right") - 1
+            found.append((ids[doc], texts[doc], (_unpack(places)[at] - offsets[doc]).astype(np.int32), h[at]))
+        if found:
+            ids, texts, places, h = (np.concatenate(c) for c in zip(*found))
+            order = np.lexsort((ids, h))
+            new = np.r_[True, h[order][1:] != h[order][:-1]][: len(h)]
+            repeated = order[ids[order] > ids[order[new]][np.cumsum(new) - 1]]
+            later.append((ids[repeated], texts[repeated], places[repeated]))
+    if later:
+        ids, texts, places = (np.concatenate(c) for c in zip(*later))
+        order = np.lexsort((places, texts, ids))
+        yield _places(ids[order], texts[order], places[order])
 
 
 def _cut(width: int):
