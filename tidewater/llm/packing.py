@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import lru_cache
@@ -18,22 +19,56 @@ from tidewater.session import new_work_dir
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# How byte-level BPE cuts texts into words before it merges: contractions, letters, numbers, other signs, white space.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _bytes_by_character() -> dict[str, int]:
+    """Vocabulary files write printable bytes as themselves, and the others as the characters from 256 on."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 @lru_cache(1)
-def _tokenizer(path: str):
+def text_encoder(path: str):
+    """A function from a text to its token ids, as an array of unsigned 32-bit numbers.
+
+    ``path`` is a vocabulary file of the tokenizers library.  Where its ids follow the order of the merges,
+    as in plain byte-level BPE, tiktoken finds the same ids in a fifth of the time.
+    """
+    with open(path, encoding="utf-8") as file:
+        kind = json.load(file)
+    split, model = kind["pre_tokenizer"] or {}, kind["model"]
+    plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+             and model["type"] == "BPE" and not kind["normalizer"])
+    if plain:
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        plain = all(model["vocab"][a + b] == 256 + i for i, (a, b) in enumerate(pairs))
+    if plain:
+        import tiktoken
+
+        added = {t["content"]: t["id"] for t in kind["added_tokens"]}
+        of = _bytes_by_character()
+        ranks = {bytes(of[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+        encoding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _pieces(tokenizer: str, end_id: int, most: int):
     def run(batches):
+        encode = text_encoder(tokenizer)
         for batch in blocks(batches, "text", 1 << 20):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
             rows = []
-            for doc, coded in zip(batch.column("doc_id").to_pylist(), _tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)):
-                ids = np.array([*coded.ids, end_id], "<u4")
-                cuts = [0, *range(len(ids) % most or most, len(ids), most), len(ids)]
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
+                n = len(ids)
+                cuts = [0, *range(n % most or most, n, most), n]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
