@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -44,3 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have the executors delete the shuffle files of steps whose result is written.
+
+    Spark does so once the driver's garbage collector finds that nothing refers to a shuffle, which may take
+    half an hour; a job of many large steps would keep all of them on disk until then.
+    """
+    gc.collect()  # lets go of the JVM objects behind Python ones
+    spark.sparkContext._jvm.System.gc()
