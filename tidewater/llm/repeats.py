@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import NOT_SPACE, blocks, covered, owners, text_bytes, windows, words
 
 PACKET = "bucket long, hashes binary, places binary, docs binary"
-REPLY = "_id long, _text long, _starts binary"
+REPLY = "part long, docs binary, starts array<binary>"
 _SUB_RANGES = 8  # a power of two
 _LAST = 2**63 - 1  # stands for a null doc_id: after all others
 
@@ -71,77 +71,89 @@ def _packets(width: int, buckets: int):
     return run
 
 
-def _places(ids: np.ndarray, texts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Places as one row per document; those of a document stand together, ascending."""
+def _by_part(ids: np.ndarray, texts: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Places, those of a document together and ascending, as one row for all documents of a part."""
     cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(texts) != 0)) + 1
     firsts = np.r_[0, cuts] if len(ids) else cuts
-    starts = [_pack(p) for p in np.split(places, cuts)] if len(ids) else []
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[firsts], pa.int64()), pa.array(texts[firsts], pa.int64()), pa.array(starts, pa.binary())], ["_id", "_text", "_starts"])
+    starts = [_pack(p) for p in np.split(places, cuts)]
+    part = (ids[firsts] ^ texts[firsts]) % parts
+    rows = []
+    for p in np.unique(part):
+        own = np.flatnonzero(part == p)
+        rows.append({"part": p, "docs": np.stack([ids[firsts[own]], texts[firsts[own]]]).tobytes(), "starts": [starts[i] for i in own]})
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int64()), ("docs", pa.binary()), ("starts", pa.list_(pa.binary()))]))
 
 
-def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replies(parts: int):
     """Places of one bucket's windows that stand in a document with a smaller id too.
 
     The packets stay packed; their windows are compared in sub-ranges of the hash, one after the other."""
-    asked = []
-    for batch in batches:
-        for hashes, places, docs in zip(*(batch.column(c) for c in ("hashes", "places", "docs"))):
-            packet = hashes.as_buffer(), places.as_buffer(), np.frombuffer(docs.as_buffer(), np.int64).reshape(4, -1)
-            if hashes.is_valid:
-                asked.append(packet)
-                continue
-            ids, texts, offsets, firsts = packet[2]
-            places = _unpack(packet[1])
-            counts = np.diff(np.r_[firsts, len(places)])
-            yield _places(np.repeat(ids, counts), np.repeat(texts, counts), places - np.repeat(offsets, counts))
-    later = []
-    for part in range(_SUB_RANGES):
-        found = []
-        for hashes, places, (ids, texts, offsets, firsts) in asked:
-            h = np.frombuffer(hashes, np.uint64)
-            at = np.flatnonzero(h >> np.uint64(32) & np.uint64(_SUB_RANGES - 1) == part)
-            doc = np.searchsorted(firsts, at, "right") - 1
-            found.append((ids[doc], texts[doc], (_unpack(places)[at] - offsets[doc]).astype(np.int32), h[at]))
-        if found:
-            ids, texts, places, h = (np.concatenate(c) for c in zip(*found))
-            order = np.lexsort((ids, h))
-            new = np.r_[True, h[order][1:] != h[order][:-1]][: len(h)]
-            repeated = order[ids[order] > ids[order[new]][np.cumsum(new) - 1]]
-            later.append((ids[repeated], texts[repeated], places[repeated]))
-    if later:
-        ids, texts, places = (np.concatenate(c) for c in zip(*later))
-        order = np.lexsort((places, texts, ids))
-        yield _places(ids[order], texts[order], places[order])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            for hashes, places, docs in zip(*(batch.column(c) for c in ("hashes", "places", "docs"))):
+                packet = hashes.as_buffer(), places.as_buffer(), np.frombuffer(docs.as_buffer(), np.int64).reshape(4, -1)
+                if hashes.is_valid:
+                    asked.append(packet)
+                    continue
+                ids, texts, offsets, firsts = packet[2]
+                places = _unpack(packet[1])
+                counts = np.diff(np.r_[firsts, len(places)])
+                yield _by_part(np.repeat(ids, counts), np.repeat(texts, counts), places - np.repeat(offsets, counts), parts)
+        later = []
+        for part in range(_SUB_RANGES):
+            found = []
+            for hashes, places, (ids, texts, offsets, firsts) in asked:
+                h = np.frombuffer(hashes, np.uint64)
+                at = np.flatnonzero(h >> np.uint64(32) & np.uint64(_SUB_RANGES - 1) == part)
+                doc = np.searchsorted(firsts, at, "right") - 1
+                found.append((ids[doc], texts[doc], (_unpack(places)[at] - offsets[doc]).astype(np.int32), h[at]))
+            if found:
+                ids, texts, places, h = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((ids, h))
+                new = np.r_[True, h[order][1:] != h[order][:-1]][: len(h)]
+                repeated = order[ids[order] > ids[order[new]][np.cumsum(new) - 1]]
+                later.append((ids[repeated], texts[repeated], places[repeated]))
+        if later:
+            ids, texts, places = (np.concatenate(c) for c in zip(*later))
+            order = np.lexsort((places, texts, ids))
+            yield _by_part(ids[order], texts[order], places[order], parts)
 
-def _cut(width: int):
-    """Take the repeated windows out of the texts."""
+    return run
 
-    def run(batches):
-        for batch in blocks(batches, "text"):
-            w = words(batch.column("text"), NOT_SPACE, lower=False)
-            data, bounds = text_bytes(batch.column("text"))
-            raw, rows = data.tobytes(), []
-            for i, starts in enumerate(batch.column("_found").to_pylist()):
-                a, b, text = w.offsets[i], w.offsets[i + 1], raw[bounds[i] : bounds[i + 1]]
-                kept = text.split()
-                removed = 0
-                if starts:
-                    gone = covered(np.concatenate([_unpack(s) for s in starts]), width, b - a)
-                    removed = int(gone.sum())
-                    kept = list(compress(kept, ~gone))
-                    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=1, append=1))
-                    begin = np.r_[w.starts[a:b], bounds[i + 1]]
-                    text = b"".join(raw[begin[s] : begin[e]] for s, e in zip(edges[::2], edges[1::2]))
-                rows.append((int(b - a), removed, hashlib.sha256(b" ".join(kept)).hexdigest(), text.decode()))
-            n, gone, digest, text = zip(*rows)
-            text = pa.array(text, pa.string())
-            text = pc.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), text)
-            keep = [c for c in batch.schema.names if c not in ("_found", "text")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), text, pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(digest)],
-                [*keep, "text", "n_words", "n_removed", "kept_sha256"])
+
+def _cut(width: int):
+    """Take the repeated windows out of the texts of one part."""
+
+    def run(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        found = {}
+        for docs, starts in zip(*(replies.column(c).to_pylist() for c in ("docs", "starts") if replies.num_rows)):
+            for doc, places in zip(np.frombuffer(docs, np.int64).reshape(2, -1).T.tolist(), starts):
+                found.setdefault(tuple(doc), []).append(places)
+        return pa.Table.from_batches(cut(batch, found) for batch in blocks(rows.to_batches(), "text"))
+
+    def cut(batch: pa.RecordBatch, found: dict) -> pa.RecordBatch:
+        w = words(batch.column("text"), NOT_SPACE, lower=False)
+        data, bounds = text_bytes(batch.column("text"))
+        raw, rows = data.tobytes(), []
+        for i, doc in enumerate(zip(batch.column("_id").to_pylist(), batch.column("_text").to_pylist())):
+            a, b, text = w.offsets[i], w.offsets[i + 1], raw[bounds[i] : bounds[i + 1]]
+            kept, removed = text.split(), 0
+            if doc in found:
+                gone = covered(np.concatenate([_unpack(s) for s in found[doc]]), width, b - a)
+                removed = int(gone.sum())
+                kept = list(compress(kept, ~gone))
+                edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=1, append=1))
+                begin = np.r_[w.starts[a:b], bounds[i + 1]]
+                text = b"".join(raw[begin[s] : begin[e]] for s, e in zip(edges[::2], edges[1::2]))
+            rows.append((int(b - a), removed, hashlib.sha256(b" ".join(kept)).hexdigest(), text.decode()))
+        n, gone, digest, text = zip(*rows)
+        text = pc.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), pa.array(text, pa.string()))
+        keep = [c for c in batch.schema.names if c not in ("_part", "_id", "_text", "text")]
+        return pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in keep), text, pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(digest)],
+            [*keep, "text", "n_words", "n_removed", "kept_sha256"])
 
     return run
 
@@ -156,16 +168,16 @@ def remove_repeats(docs: DataFrame, width: int = 13, bucket_bytes: int = 32 << 2
     after all others.
 
     Each window crosses the network once, packed by block and hash bucket; about ``bucket_bytes``
-    of text meet in one bucket, so buckets grow in number, not in size.
+    of text meet in one bucket, so buckets grow in number, not in size.  The answers go to as many parts
+    of the documents, one row for each bucket and part.
     """
     docs = docs.drop("n_words", "n_removed", "kept_sha256")
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_text": F.xxhash64("text")})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // bucket_bytes
-    found = (keyed.select("_id", "_text", "text").mapInArrow(_packets(width, buckets), PACKET)
-             .repartition(int(buckets), "bucket").groupBy("bucket").applyInArrow(_replies, REPLY)
-             .groupBy("_id", "_text").agg(F.collect_list("_starts").alias("_found")))
-    joined = keyed.join(found, ["_id", "_text"], "left").drop("_id", "_text")
+    buckets = int(1 + size // bucket_bytes)
+    replies = (keyed.select("_id", "_text", "text").mapInArrow(_packets(width, buckets), PACKET)
+               .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_replies(buckets), REPLY))
+    rows = keyed.withColumn("_part", F.pmod(F.col("_id").bitwiseXOR(F.col("_text")), F.lit(buckets).cast("long")))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
     schema = ", ".join([*fields, "text string", "n_words long", "n_removed long", "kept_sha256 string"])
-    return joined.mapInArrow(_cut(width), schema)
+    return rows.groupBy("_part").cogroup(replies.groupBy("part")).applyInArrow(_cut(width), schema)
