@@ -50,10 +50,11 @@ def test_trace_global_windows_drop_late_rows(spark, trace_dir):
 
 
 def test_rising_alert_sample(spark, tmp_path):
-    rows = amount_rows([(1, 1, 200.0, 11), (2, 1, 400.0, 12), (3, 1, 600.0, 14), (4, 1, 700.0, 20), (5, 1, 900.0, 23)])
+    # The fall at 47 s clears the first run; the second is due at 58 s and seen as due when the row of 63 s comes.
+    rows = amount_rows([(1, 8, 35.0, 40), (2, 8, 35.5, 43), (3, 8, 12.0, 47), (4, 8, 60.0, 48), (5, 8, 61.0, 55), (6, 8, 75.0, 59), (7, 8, 80.0, 63)])
     write_table(spark, str(tmp_path), "amount_events", rows)
-    got = [(r.brand_id, r.amount, r.deadline_ms) for r in alerts.rising_amount_alert(spark, str(tmp_path)).collect()]
-    assert got == [(1, 900.0, at(21))]
+    got = sorted((r.brand_id, r.amount, r.deadline_ms) for r in alerts.rising_amount_alert(spark, str(tmp_path)).collect())
+    assert got == [(8, 75.0, at(58)), (8, 80.0, at(73))]
 
 
 def test_ttl_counter_restarts_after_gap(spark, tmp_path):
@@ -66,10 +67,10 @@ def test_ttl_counter_restarts_after_gap(spark, tmp_path):
 
 
 def test_word_count_has_no_empty_token(spark, tmp_path):
-    lines = [("f1", ts(BASE_MS), 1, "a,b,c,"), ("f1", ts(BASE_MS), 2, "a,x,c,m,s,m")]
+    lines = [("f1", ts(BASE_MS), 1, "pear,fig,plum,fig,"), ("f1", ts(BASE_MS), 2, "quince,pear")]
     write_table(spark, str(tmp_path), "raw_lines", lines)
     got = {r.word: r.cnt for r in feeds.word_count_file(spark, str(tmp_path)).collect()}
-    assert got == {"a": 2, "b": 1, "c": 2, "m": 2, "s": 1, "x": 1}
+    assert got == {"pear": 2, "fig": 2, "plum": 1, "quince": 1}
 
 
 def test_running_aggregates_table(spark, tmp_path):
