@@ -77,31 +77,25 @@ def behavior_value(value: Column) -> dict[str, Column]:
 # ---------------------------------------------------------------- client session log
 
 
-def session_payload(payload: Column, parsed: Column | None = None) -> dict[str, Column]:
-    """Decode one client log object; all fields are null when it is corrupt."""
-    v = parsed if parsed is not None else J.parse(payload)
-    whole = J.is_object(v, payload)
-    fields = {
+def session_payload(v: Column) -> dict[str, Column]:
+    """Fields of one parsed client log object; all are null when it is corrupt."""
+    return {
         "guid": J.json_bigint(v, "$.guid"),
         "session_id": J.json_string(v, "$.sessionId"),
         "event_id": J.json_string(v, "$.eventId"),
         "event_time": J.json_bigint(v, "$.eventTime"),
         "channel": J.json_string(v, "$.channel"),
+        "corrupt": v.isNull(),
     }
-    out = {k: F.when(whole, c) for k, c in fields.items()}
-    out["corrupt"] = ~whole
-    return out
 
 
-def session_checks(payload: Column) -> Column:
-    """First failed check of a client log line, or null when it is valid."""
-    v = J.parse(payload)
-    return (
-        F.when(~J.is_object(v, payload), F.lit("malformed"))
+def check_session_log(log: DataFrame) -> DataFrame:
+    """recv_seq, recv_ts, payload and ``reason``: the first failed check of each client log line, or null."""
+    return J.decode_columns(log, "payload", ["recv_seq", "recv_ts", "payload"], lambda v: {"reason": (
+        F.when(v.isNull(), F.lit("malformed"))
         .when(~J.json_present(v, "$.guid"), F.lit("missing_guid"))
         .when(~J.json_present(v, "$.eventId"), F.lit("missing_event"))
-        .when(~J.is_json_number(v, "$.eventTime"), F.lit("bad_time"))
-    )
+        .when(~J.is_json_number(v, "$.eventTime"), F.lit("bad_time")))})
 
 
 def decode_session_log(log: DataFrame) -> DataFrame:
@@ -110,10 +104,9 @@ def decode_session_log(log: DataFrame) -> DataFrame:
     ``countable`` marks rows the session count accepts: a parsed object with
     an integer guid and string session and event ids.
     """
-    payload = F.col("payload")
 
     def fields(v: Column) -> dict[str, Column]:
-        out = session_payload(payload, v)
+        out = session_payload(v)
         out["countable"] = (~out["corrupt"] & out["guid"].isNotNull() & out["session_id"].isNotNull()
                             & out["event_id"].isNotNull())
         return out
@@ -128,16 +121,19 @@ def countable_sessions(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- user profiles
 
-FRIENDS_TYPE = "array<struct<name:string,info:struct<addr:string,gender:string>>>"
 REG_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def user_payload(payload: Column, parsed: Column | None = None) -> dict[str, Column]:
-    """Decode a user profile object with a fixed nested schema."""
-    v = parsed if parsed is not None else J.parse(payload)
-    whole = J.is_object(v, payload)
+def _friend(v: Column) -> Column:
+    info = F.try_variant_get(v, "$.info", "variant")
+    text = lambda of, *names: {n: J.json_string(of, f"$.{n}") for n in names}
+    return J.json_object(v, {**text(v, "name"), "info": J.json_object(info, text(info, "addr", "gender"))})
+
+
+def user_payload(v: Column) -> dict[str, Column]:
+    """Fields of one parsed user profile with a fixed nested schema; all are null when it is corrupt."""
     reg_text = J.json_string(v, "$.regTime")
-    fields = {
+    return {
         "id": J.json_bigint(v, "$.id"),
         "name": J.json_string(v, "$.name"),
         "nick": J.json_string(v, "$.nick"),
@@ -145,16 +141,11 @@ def user_payload(payload: Column, parsed: Column | None = None) -> dict[str, Col
         "gender": J.json_string(v, "$.gender"),
         "reg_time": F.when(reg_text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"),
                            parse_utc(reg_text, REG_TIME_PATTERN)),
-        "friends": F.when(J.json_type(v, "$.friends").startswith("ARRAY"),
-                          J.json_struct(v, "$.friends", FRIENDS_TYPE)),
+        "friends": J.json_array(v, "$.friends", _friend),
+        "corrupt": v.isNull(),
     }
-    out = {k: F.when(whole, c) for k, c in fields.items()}
-    out["corrupt"] = ~whole
-    return out
 
 
 def decode_user_topic(topic: DataFrame) -> DataFrame:
     """Position, broker metadata and the decoded profile of every user record (payload parsed once)."""
-    payload = F.col("payload")
-    return J.decode_columns(topic, "payload", ["topic_partition", "topic_offset", "msg_ts", "msg_key"],
-                            lambda v: user_payload(payload, v))
+    return J.decode_columns(topic, "payload", ["topic_partition", "topic_offset", "msg_ts", "msg_key"], user_payload)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.records import countable_sessions, decode_session_log, session_checks
+from tidewater.functions.records import check_session_log, countable_sessions, decode_session_log
 from tidewater.operators import windows
 from tidewater.operators.changelog import count_changelog
 from tidewater.operators.lateness import ascending_violations
+from tidewater.sinks.routes import routed
 from tidewater.sources.tables import read_table
 
 # The decoded log in SQL: strict JSON types, a payload that is not one JSON
@@ -153,15 +154,13 @@ FROM s GROUP BY guid, sid
 
 def validated_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every log row with ``status`` ('valid' or 'rejected'), the first failed check and the raw payload."""
-    log = read_table(spark, base_dir, "session_log")
-    reason = session_checks(F.col("payload"))
-    return log.select("recv_seq", "recv_ts", "payload", reason.alias("reason")).withColumn(
+    return check_session_log(read_table(spark, base_dir, "session_log")).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
 
 
 def session_log_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Check each log line against the event schema; bad lines are named with their first failure."""
-    return validated_log(spark, base_dir).select("recv_seq", "status", "reason")
+    """Check each log line against the event schema; bad lines go to a quarantine table with their first failure."""
+    return routed(validated_log(spark, base_dir), "session-log", "status").select("recv_seq", "status", "reason")
 
 
 SESSION_LOG_VALIDATE_SQL = """
