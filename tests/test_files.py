@@ -162,7 +162,7 @@ def test_keyed_store_replay_and_delete(spark, tmp_path):
     store.write(first, 1, order=F.col("o"))
     second = spark.createDataFrame([(2, None, 1, True), (3, "c", 1, False)], "k long, v string, o long, gone boolean")
     store.write(second, 2, order=F.col("o"), deleted=F.col("gone"))
-    store.write(second, 2, order=F.col("o"), deleted=F.col("gone"))  # a replayed batch replaces itself
+    store.write(second, 2, order=F.col("o"), deleted=F.col("gone"))  # a replayed batch changes nothing
     assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (3, "c")]
     store.write(spark.createDataFrame([(2, "b3", 1, False)], "k long, v string, o long, gone boolean"), 3)
     assert sorted(tuple(r) for r in store.read().select("k", "v").collect()) == [(1, "a2"), (2, "b3"), (3, "c")]

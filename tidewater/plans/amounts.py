@@ -27,6 +27,7 @@ from tidewater.operators.ordering import (
     running_min,
     running_sum,
 )
+from tidewater.sinks.routes import routed
 from tidewater.sources.tables import read_table
 
 DEDUP_EVENTS = "(SELECT DISTINCT * FROM amount_events)"
@@ -91,9 +92,9 @@ def status_routes(ev: DataFrame) -> DataFrame:
 
 
 def brand_status_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Main output with every event plus a side output copying events of disabled brands."""
-    return status_routes(events(spark, base_dir)).select(
-        "event_offset", "route", "brand_id", "brand_status", "amount")
+    """Main table with every event plus a side table copying events of disabled brands, written in one pass."""
+    rows = status_routes(events(spark, base_dir)).select("event_offset", "route", "brand_id", "brand_status", "amount")
+    return routed(rows, "brand-status", "route")
 
 
 BRAND_STATUS_SPLIT_SQL = f"""

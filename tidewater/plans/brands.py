@@ -66,8 +66,8 @@ def apply_change_batches(store: KeyedStore, snapshot: DataFrame, feed: DataFrame
 
     The snapshot is batch 0.  Batch ``i`` holds the changes with position in
     ``batch_bounds[i-1]`` (``[lo, hi)``), reduced to the last change per key.
-    A batch listed in ``replay`` is written twice, as after a failure; the
-    store keeps one copy per batch id, so a replay has no further effect.
+    A batch listed in ``replay`` is sent twice, as after a failure; the
+    store skips a batch that it holds already.
     """
     cols = ["brand_id"] + MIRROR_COLUMNS
     store.write(snapshot.select(*cols), 0)
@@ -104,10 +104,16 @@ SINK_JDBC_EXACTLY_ONCE_SQL = BRAND_CDC_MIRROR_SQL
 
 
 def sink_upsert_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change feed as upsert messages keyed by brand id: JSON image, or null for a delete."""
+    """The change feed as upsert messages keyed by brand id: JSON image, or null for a delete.
+
+    The messages are written to a folder topic in log order, so those of each key are in order too.
+    """
     fields = [F.col("brand_id"), F.col("brand_name"), F.col("telephone"), F.col("brand_status"), F.col("brand_order"),
               utc_format(F.col("modified_time"), "yyyy-MM-dd HH:mm:ss.SSS").alias("modified_time")]
-    return upsert_messages(changes(spark, base_dir), "brand_id", "change_seq", fields)
+    messages = upsert_messages(changes(spark, base_dir), "brand_id", "change_seq", fields)
+    topic = new_work_dir(spark, "brand-upserts") + "/topic"
+    messages.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(topic)
+    return spark.read.schema(messages.schema).parquet(topic)
 
 
 SINK_UPSERT_LOG_SQL = f"""
@@ -280,3 +286,29 @@ n AS (SELECT *, lead(valid_from) OVER (PARTITION BY brand_id ORDER BY seq) AS va
 SELECT brand_id, row_number() OVER (PARTITION BY brand_id ORDER BY seq) AS version_no, {', '.join(HISTORY_COLUMNS)}, valid_from, valid_to
 FROM n WHERE op <> '-D'
 """
+
+AUDITED = ["brand_name", "telephone", "brand_status", "brand_order"]
+
+
+def compare_copy(copy: DataFrame, source: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Rows of ``copy`` that are missing, surplus or changed against ``source``, with the columns that differ."""
+    side = lambda df, name: df.select(key, F.struct(*columns).alias(name))
+    both = side(copy, "copy").join(side(source, "source"), key, "full")
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"copy.{c}").eqNullSafe(F.col(f"source.{c}")), F.lit(c)) for c in columns]))
+    kind = F.when(F.col("copy").isNull(), "missing").when(F.col("source").isNull(), "surplus").when(F.size(differ) > 0, "changed")
+    return both.select(key, kind.alias("difference"), F.when(kind == "changed", differ).alias("changed_columns")).where("difference is not null")
+
+
+def brand_copy_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brands that the brand table misses, has too many or holds with other values than its change feed gives."""
+    return compare_copy(brand_table(spark, base_dir), brand_cdc_mirror(spark, base_dir), "brand_id", AUDITED)
+
+
+BRAND_COPY_AUDIT_SQL = f"""
+WITH b AS (SELECT coalesce(c.brand_id, s.brand_id) AS brand_id, c.brand_id IS NULL AS missing, s.brand_id IS NULL AS surplus,
+                  list_filter([{', '.join(f"CASE WHEN c.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in AUDITED)}], lambda x: x IS NOT NULL) AS differ
+           FROM brand_info c FULL JOIN ({BRAND_CDC_MIRROR_SQL}) s ON s.brand_id = c.brand_id)
+SELECT brand_id, CASE WHEN missing THEN 'missing' WHEN surplus THEN 'surplus' ELSE 'changed' END AS difference,
+       CASE WHEN NOT missing AND NOT surplus THEN differ END AS changed_columns
+FROM b WHERE missing OR surplus OR len(differ) > 0
+"""

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import parse_brand_lines
 from tidewater.functions.text import split_keep_inner
-from tidewater.operators.changelog import latest_per_key
+from tidewater.session import new_work_dir
+from tidewater.sinks.store import KeyedStore
 from tidewater.sources.tables import read_table
+from tidewater.streaming.jobs import finish, table_stream
 
 LINE_ORDER = ["file_mtime", "file_path", "line_no"]
 
@@ -88,16 +90,13 @@ FROM {PARSED_FEED_SQL}
 """
 
 
-def feed_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The last valid line per brand, in line order: the rows an upsert load leaves in its target."""
-    valid = parsed_feed(spark, base_dir).where(F.col("valid"))
-    return latest_per_key(valid, ["brand_id"], [F.col(c) for c in LINE_ORDER],
-                          ["brand_name", "telephone", "brand_status"])
-
-
 def brand_feed_upsert_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The brand table after upserting every valid feed line by brand id (last line wins)."""
-    return feed_upserts(spark, base_dir)
+    """Upsert every valid feed line into the brand table by brand id (last line wins); other lines go to a reject table."""
+    work = new_work_dir(spark, "brand-feed")
+    feed_rejects(spark, base_dir).write.parquet(f"{work}/rejects")
+    target = KeyedStore(spark, f"{work}/brands", ["brand_id"], ["brand_name", "telephone", "brand_status"])
+    target.write(parsed_feed(spark, base_dir).where("valid"), 1, order=F.struct(*LINE_ORDER))
+    return target.read().select("brand_id", "brand_name", "telephone", "brand_status")
 
 
 BRAND_FEED_UPSERT_LOAD_SQL = f"""
@@ -108,16 +107,24 @@ WHERE rn = 1
 """
 
 
-def feed_appends(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_appends(lines: DataFrame) -> DataFrame:
     """Every valid feed line as a text row for an append-only store (duplicates kept)."""
-    valid = parsed_feed(spark, base_dir).where(F.col("valid"))
+    valid = parse_brand_lines(lines).where(F.col("valid"))
     return valid.select(F.col("brand_id").cast("string").alias("brand_id"), "brand_name", "telephone",
                         "brand_status", *LINE_ORDER)
 
 
+def append_feed(appended: DataFrame, checkpoint: str, folder: str) -> None:
+    """Append a stream of rows to the table under ``folder``, batch by batch; a batch that failed is written again whole."""
+    finish(appended.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(folder))
+
+
 def brand_feed_append_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows an append load writes: one per valid line of every file version."""
-    return feed_appends(spark, base_dir).select("brand_id", "brand_name", "telephone", "brand_status")
+    """Append every valid line of every file version to a table of text columns."""
+    work = new_work_dir(spark, "brand-appends")
+    rows = feed_appends(table_stream(spark, f"{base_dir}/raw_lines.parquet", "raw_lines"))
+    append_feed(rows, f"{work}/checkpoint", f"{work}/table")
+    return spark.read.schema(rows.schema).parquet(f"{work}/table").select("brand_id", "brand_name", "telephone", "brand_status")
 
 
 BRAND_FEED_APPEND_LOAD_SQL = f"""

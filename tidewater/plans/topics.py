@@ -14,6 +14,8 @@ from tidewater.functions.records import behavior_value, decode_user_topic
 from tidewater.functions.timefmt import utc_date, utc_format, utc_hour
 from tidewater.operators.changelog import latest_per_key
 from tidewater.operators.ordering import last_value, segmented_scan
+from tidewater.session import new_work_dir
+from tidewater.sinks.store import KeyedStore
 from tidewater.sources.tables import read_table
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -231,9 +233,10 @@ def user_profile_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_profile_wide_column(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide-column user table after the load: the last record per row key wins."""
-    rows = user_profile_rows(spark, base_dir)
-    return latest_per_key(rows, ["rowkey"], [F.col("topic_partition"), F.col("topic_offset")], ["info"])
+    """Load decoded users into the wide-column user table: the last record per row key wins."""
+    table = KeyedStore(spark, new_work_dir(spark, "wide-users"), ["rowkey"], ["info"])
+    table.write(user_profile_rows(spark, base_dir), 1, order=F.struct(*POSITION))
+    return table.read().select("rowkey", "info")
 
 
 USER_PROFILE_WIDE_COLUMN_SQL = f"""
