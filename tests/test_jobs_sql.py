@@ -4,9 +4,16 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck_rows
-from tidewater.plans import alerts, amounts, brands, enrich, feeds, outputs, sessions, shoppers, shows, topics
+from tidewater.plans import alerts, amounts, brands, enrich, feeds, journeys, outputs, sales, sessions, shoppers, shows, topics
 
 CASES = [
+    (journeys.user_retention_daily, journeys.USER_RETENTION_DAILY_SQL),
+    (journeys.purchase_channel_attribution, journeys.PURCHASE_CHANNEL_ATTRIBUTION_SQL),
+    (journeys.client_event_flow, journeys.CLIENT_EVENT_FLOW_SQL),
+    (journeys.user_overview_table, journeys.USER_OVERVIEW_TABLE_SQL),
+    (sales.sales_surge_alert, sales.SALES_SURGE_ALERT_SQL),
+    (sales.brand_revenue_changelog, sales.BRAND_REVENUE_CHANGELOG_SQL),
+    (brands.brand_copy_audit, brands.BRAND_COPY_AUDIT_SQL),
     (feeds.word_count_file, feeds.WORD_COUNT_FILE_SQL),
     (feeds.brand_feed_upsert_load, feeds.BRAND_FEED_UPSERT_LOAD_SQL),
     (feeds.brand_feed_append_load, feeds.BRAND_FEED_APPEND_LOAD_SQL),
