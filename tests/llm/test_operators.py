@@ -213,6 +213,47 @@ def test_license_notices_get_their_label(spark):
     assert {t: found[i] for i, t in enumerate(notices)} == {t: {label} for t, label in notices.items()}
 
 
+def test_first_phrase_is_counted_in_words(spark):
+    rows = [(1, "😀 漢 😀a the MIT License and 😀 mit license"), (2, "mit license")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.first_word, r.last_word) for r in found] == [(4, 8), (0, 0)]
+
+
+def test_license_rules_of_higher_tiers_win(spark):
+    rows = {
+        "She took artistic licence with the plot.": "",
+        "You may use it under the Artistic License 2.0.": "artistic",
+        "Licensed under the Artistic License.": "artistic",
+        # A name beside a sentence of another license: both count.
+        "BSD license permission is hereby granted free of charge to any person obtaining a copy": "bsd,mit",
+        "Apache license GPL license": "apache",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(rows.values())
+    tiers = [("long", "x y z"), ("short", "w x")]
+    one = spark.createDataFrame([(1, "w x y z")], "doc_id long, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(licenses, "signature_tiers", lambda: [[tiers[0]], [tiers[1]]])
+        patch.setattr(licenses, "KEYWORDS", "x")
+        assert licenses.scan_licenses(one).first().labels == "long"
+
+
+def test_columns_of_the_caller_stay(spark):
+    """Columns named like what an operator might add for itself."""
+    names = ["_id", "_text", "_part", "_key", "_mask", "_items", "_letters"]
+    docs = spark.createDataFrame([(i, f"some words {i} of text", *names) for i in range(3)], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([("a", "other words")], "item_id string, text string")
+    for found in (repeats.remove_repeats(docs), near_copies.link_near_copies(docs), contamination.find_contamination(docs, benchmark)):
+        assert [tuple(r) for r in found.select(names).collect()] == [tuple(names)] * 3
+
+
+def test_document_without_id_is_depleted_too(spark):
+    line = "the same line of words stands in every document of the host and says nothing at all to anyone who reads it"
+    rows = [(None if i == 0 else i, "host", f"{line}\n{i}") for i in range(30)]
+    found = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert found.where("doc_id is null and not base_failed and not kept").count() == 1
+
+
 def test_language_stage_keeps_unlabelled_texts(spark):
     texts = ["some words", "漢字", "12 !", "", None]
     rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")

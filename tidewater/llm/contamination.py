@@ -76,7 +76,7 @@ def _hits(tests):
             for doc, t in set(zip((np.searchsorted(edges, at, "right") - 1).tolist(), test.tolist())):
                 items.setdefault(doc, set()).update(names[t])
             masks, totals, lists = [], [], []
-            for i, (before, had) in enumerate(zip(batch.column("_mask").to_pylist(), batch.column("_items").to_pylist())):
+            for i, (before, had) in enumerate(zip(batch.column("_tw_mask").to_pylist(), batch.column("_tw_items").to_pylist())):
                 mask = hit[edges[i] : edges[i + 1] - 1]
                 if before:
                     mask = mask | np.unpackbits(np.frombuffer(before, np.uint8), count=len(mask)).astype(bool)
@@ -84,7 +84,7 @@ def _hits(tests):
                 masks.append(np.packbits(mask).tobytes() if totals[-1] else None)
                 lists.append(sorted(items.get(i, set()).union(had)))
             new = {"n_words": pa.array(np.diff(w.offsets), pa.int64()), "n_hit": pa.array(totals, pa.int64()),
-                   "_mask": pa.array(masks, pa.binary()), "_items": pa.array(lists, pa.list_(pa.string()))}
+                   "_tw_mask": pa.array(masks, pa.binary()), "_tw_items": pa.array(lists, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in batch.schema.names], batch.schema.names)
 
     return run
@@ -102,10 +102,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, b
     The benchmark is sent to the tasks in blocks of about ``block_bytes``; the documents pass
     through one search for each block, without a shuffle.
     """
-    made = ["n_words", "n_hit", "_mask", "_items"]
+    made = ["n_words", "n_hit", "_tw_mask", "_tw_items"]
     rows = docs.drop("items", "contaminated", *made).withColumns({
-        "n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "_mask": F.lit(None).cast("binary"),
-        "_items": F.array().cast("array<string>")})
+        "n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "_tw_mask": F.lit(None).cast("binary"),
+        "_tw_items": F.array().cast("array<string>")})
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + size // block_bytes
@@ -114,4 +114,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, b
         tests = docs.sparkSession.sparkContext.broadcast(test_windows(items, width))
         rows = rows.mapInArrow(_hits(tests), schema)
     return (rows.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-            .withColumnRenamed("_items", "items").drop("_mask"))
+            .withColumnRenamed("_tw_items", "items").drop("_tw_mask"))

@@ -124,10 +124,10 @@ def _identify(model):
             scores = np.diff(sums, axis=0)
             best = scores.argmax(1)
             sure = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
-            known = batch.column("_letters").to_pylist()
+            known = batch.column("_tw_letters").to_pylist()
             new = {"lang_pred": pa.array([names[b] if k else "und" for b, k in zip(best, known)], pa.string()),
                    "score": pa.array(np.where(np.array(known, bool), sure, 0.0))}
-            keep = [c for c in batch.schema.names if c != "_letters"]
+            keep = [c for c in batch.schema.names if c != "_tw_letters"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new.values()], [*keep, *new])
 
     return run
@@ -149,4 +149,4 @@ def identify_language(docs: DataFrame, labelled: DataFrame, vocabulary: str, sam
     model = docs.sparkSession.sparkContext.broadcast(learn_pieces(sample, "lang", read_pieces(vocabulary)))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "lang_pred string", "score double"])
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return rows.withColumn("_letters", letters).mapInArrow(_identify(model), schema)
+    return rows.withColumn("_tw_letters", letters).mapInArrow(_identify(model), schema)

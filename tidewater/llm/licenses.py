@@ -101,18 +101,28 @@ VERBS = "released|distributed|available|published"
 KEYWORDS = "|".join(["licen[sc]", "creative commons", f"(?:{VERBS}) under", *(sentence for _, sentence in SENTENCES)])
 
 
-def signature_rules() -> list[tuple[str, str]]:
-    """(label, regular expression) in order of priority: whole sentences, then statements that name a
+#: Names that are ordinary phrases too; on their own they count only with a version behind them.
+PHRASE_NAMES = {"artistic"}
+
+
+def signature_tiers() -> list[list[tuple[str, str]]]:
+    """(label, regular expression) in order of priority, by tier: whole sentences, then statements that name a
     license, then bare license names."""
     lead = f"(?:(?:re)?licen[sc]ed|{VERBS}) under(?: the| an?)?(?: terms of the)?"
-    rules = list(SENTENCES)
+    statements, bare = [], []
     for label, names in FAMILIES:
-        rules += [(label, f"spdx license identifier (?:{names}|{label.replace('-', ' ')}){VERSION}"),
+        statements += [(label, f"spdx license identifier (?:{names}|{label.replace('-', ' ')}){VERSION}"),
                   (label, f"{lead} (?:{names}){VERSION}")]
     for label, names in FAMILIES:
         full = "|".join(n for n in names.split("|") if "licen" in n or "creative commons" in n)
-        rules += [(label, f"(?:{full}){VERSION}")] if full else []
-    return rules
+        version = " (?:version |v ?)?[0-9](?: [0-9])?" if label in PHRASE_NAMES else VERSION
+        bare += [(label, f"(?:{full}){version}")] if full else []
+    return [SENTENCES, statements, bare]
+
+
+def signature_rules() -> list[tuple[str, str]]:
+    """All rules of :func:`signature_tiers`, in order of priority."""
+    return [rule for tier in signature_tiers() for rule in tier]
 
 
 def spaced_words(text: Column) -> Column:
@@ -125,9 +135,9 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[str, str]] | None = None) -
     """Find license phrases and signatures in every whole text.
 
     A keyword test comes first; only texts that pass it meet the rules (all do, if the caller brings
-    its own rules).  One left-to-right scan tries
-    the rules in order at each word, and goes on behind a match: the rule of higher priority wins a
-    place, and detections inside another one are dropped.
+    its own rules).  The tiers of rules take turns: each scans what the ones before it have left, from left to
+    right, and tries its rules in order at each word.  So a detection gives way to any that overlaps it and
+    comes from a higher tier, wherever that starts, and detections inside another one are dropped.
 
     Returns doc_id, n_words, n_base, first_word, last_word (places of the plain phrases),
     base_labels, labels (all, comma-joined), score (share of the text's words in signatures, raised
@@ -135,32 +145,38 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[str, str]] | None = None) -
     """
     words = F.col("_words")
     licensed = words.rlike(KEYWORDS) if rules is None else F.lit(True)
-    rules = signature_rules() if rules is None else rules
+    tiers = signature_tiers() if rules is None else [rules]
     phrase = " (?:" + "|".join(PHRASES) + ")(?= )"
     spaces = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     rows = docs.select("doc_id", spaced_words(F.col("text")).alias("_words"))
-    found = F.regexp_extract_all(words, F.lit(" (" + "|".join(f"(?:{r})" for _, r in rules) + ")(?= )"), F.lit(1))
-    none = F.array().cast("array<string>")
     rows = rows.select(
         "doc_id", (spaces(words) - 1).cast("long").alias("n_words"),
         F.when(licensed, F.regexp_count(words, F.lit(phrase))).otherwise(0).cast("long").alias("n_base"),
-        F.when(licensed, found).otherwise(none).alias("_found"),
+        F.when(licensed, words).otherwise(" ").alias("_left"),
         F.when(licensed & words.rlike(phrase), F.struct(
-            spaces(F.substring(words, F.lit(1), F.regexp_instr(words, F.lit(phrase)) - 1)).alias("first"),
+            spaces(F.regexp_extract(words, "(?s)^(.*?)" + phrase, 1)).alias("first"),
             spaces(F.regexp_extract(words, "(?s)^(.*)" + phrase, 1)).alias("last"))).alias("_at"),
         F.array_compact(F.array(*[F.when(words.contains(f" {p} "), F.lit(label)) for p, label in PHRASES.items()])).alias("_base"))
 
-    def label(match: Column) -> Column:
-        chosen = F
-        for name, rule in rules:
-            chosen = chosen.when(match.rlike(f"^(?:{rule})$"), F.lit(name))
-        return chosen
+    def named(found: str, tier: list[tuple[str, str]]) -> Column:
+        def label(match: Column) -> Column:
+            chosen = F
+            for name, rule in tier:
+                chosen = chosen.when(match.rlike(f"^(?:{rule})$"), F.lit(name))
+            return chosen
+
+        return F.transform(F.array_distinct(found), label)
 
+    for i, tier in enumerate(tiers):
+        rule = F.lit(" (" + "|".join(f"(?:{r})" for _, r in tier) + ")(?= )")
+        rows = rows.withColumns({f"_found{i}": F.regexp_extract_all("_left", rule, F.lit(1)), "_left": F.regexp_replace("_left", rule, F.lit(" |"))})
+    every = [f"_found{i}" for i in range(len(tiers))]
+    rows = rows.withColumn("_found", F.concat(*every))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     covered = F.aggregate("_found", F.lit(0), lambda n, m: n + spaces(m) + 1)
     return rows.select(
         "doc_id", "n_words", "n_base", F.col("_at.first").cast("long").alias("first_word"),
         F.col("_at.last").cast("long").alias("last_word"), joined(F.col("_base")).alias("base_labels"),
-        joined(F.concat("_base", F.transform(F.array_distinct("_found"), label))).alias("labels"),
+        joined(F.concat("_base", *map(named, every, tiers))).alias("labels"),
         F.when((F.size("_found") == 0) & (F.col("n_base") == 0), 0.0)
         .otherwise(F.least(F.lit(1.0), 0.5 + covered / (2.0 * F.greatest("n_words", F.lit(1))))).alias("score"))

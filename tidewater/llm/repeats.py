@@ -39,14 +39,14 @@ def _packets(width: int, buckets: int):
 
     def run(batches):
         for batch in blocks(batches, "text"):
-            batch = batch.take(pc.sort_indices(batch.column("_id")))
+            batch = batch.take(pc.sort_indices(batch.column("_tw_id")))
             w = words(batch.column("text"), NOT_SPACE, lower=False)
             h = windows(w.hashes, width)
             owner = owners(w.offsets)
             at = np.flatnonzero(owner[: len(h)] == owner[width - 1 :]) if len(h) else np.zeros(0, np.int64)
             if not len(at):
                 continue
-            ids, texts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_id", "_text"))
+            ids, texts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_tw_id", "_tw_text"))
             at = at[np.argsort(h[at], kind="stable")]
             new = np.r_[True, h[at][1:] != h[at][:-1]]
             first = ids[owner[at[new]]][np.cumsum(new) - 1]
@@ -137,7 +137,7 @@ def _cut(width: int):
         w = words(batch.column("text"), NOT_SPACE, lower=False)
         data, bounds = text_bytes(batch.column("text"))
         raw, rows = data.tobytes(), []
-        for i, doc in enumerate(zip(batch.column("_id").to_pylist(), batch.column("_text").to_pylist())):
+        for i, doc in enumerate(zip(batch.column("_tw_id").to_pylist(), batch.column("_tw_text").to_pylist())):
             a, b, text = w.offsets[i], w.offsets[i + 1], raw[bounds[i] : bounds[i + 1]]
             kept, removed = text.split(), 0
             if doc in found:
@@ -150,7 +150,7 @@ def _cut(width: int):
             rows.append((int(b - a), removed, hashlib.sha256(b" ".join(kept)).hexdigest(), text.decode()))
         n, gone, digest, text = zip(*rows)
         text = pc.if_else(batch.column("text").is_null(), pa.scalar(None, pa.string()), pa.array(text, pa.string()))
-        keep = [c for c in batch.schema.names if c not in ("_part", "_id", "_text", "text")]
+        keep = [c for c in batch.schema.names if c not in ("_tw_part", "_tw_id", "_tw_text", "text")]
         return pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in keep), text, pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(digest)],
             [*keep, "text", "n_words", "n_removed", "kept_sha256"])
@@ -172,12 +172,12 @@ def remove_repeats(docs: DataFrame, width: int = 13, bucket_bytes: int = 32 << 2
     of the documents, one row for each bucket and part.
     """
     docs = docs.drop("n_words", "n_removed", "kept_sha256")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_text": F.xxhash64("text")})
+    keyed = docs.withColumns({"_tw_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_tw_text": F.xxhash64("text")})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(1 + size // bucket_bytes)
-    replies = (keyed.select("_id", "_text", "text").mapInArrow(_packets(width, buckets), PACKET)
+    replies = (keyed.select("_tw_id", "_tw_text", "text").mapInArrow(_packets(width, buckets), PACKET)
                .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_replies(buckets), REPLY))
-    rows = keyed.withColumn("_part", F.pmod(F.col("_id").bitwiseXOR(F.col("_text")), F.lit(buckets).cast("long")))
+    rows = keyed.withColumn("_tw_part", F.pmod(F.col("_tw_id").bitwiseXOR(F.col("_tw_text")), F.lit(buckets).cast("long")))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
     schema = ", ".join([*fields, "text string", "n_words long", "n_removed long", "kept_sha256 string"])
-    return rows.groupBy("_part").cogroup(replies.groupBy("part")).applyInArrow(_cut(width), schema)
+    return rows.groupBy("_tw_part").cogroup(replies.groupBy("part")).applyInArrow(_cut(width), schema)
