@@ -8,6 +8,8 @@ segmented scan so a hot key is cut into parallel chunks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from tidewater.operators.ordering import (
     segmented_scan,
 )
 
+#: An aggregate of rows, and the aggregate function that merges its values: ``(F.count("*"), F.sum)``.
+Merged = tuple[Column, Callable[[Column], Column]]
+
 
 def ms_window_start(ts_ms: Column, size_ms: int) -> Column:
     """Start (as a timestamp) of the epoch-aligned window of ``size_ms`` holding epoch-ms ``ts_ms``."""
@@ -38,31 +43,29 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: list[str], *aggs: Column)
     return _window_agg(df, F.window(ts, size), keys, aggs)
 
 
+def _by_pane(df: DataFrame, keys: list[str], pane: dict[str, Column], aggs: dict[str, Merged]) -> DataFrame:
+    return df.groupBy(*keys, *(c.alias(name) for name, c in pane.items())).agg(*(part.alias(name) for name, (part, _) in aggs.items()))
+
+
 def sliding(df: DataFrame, ts: str, size: str, slide: str, keys: list[str], *aggs: Column) -> DataFrame:
     """Aggregate per key and sliding window; each row counts once in every window that holds it."""
     return _window_agg(df, F.window(ts, size, slide), keys, aggs)
 
 
-def cumulate_ends_ms(ts_ms: Column, max_ms: int, step_ms: int) -> Column:
-    """Ends of the cumulating windows (fixed start every ``max_ms``, end growing by ``step_ms``) holding a row."""
-    start = F.floor(ts_ms / F.lit(max_ms)).cast("bigint") * F.lit(max_ms)
-    first_end = F.floor(ts_ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms) + F.lit(step_ms)
-    return F.sequence(first_end, start + F.lit(max_ms), F.lit(step_ms).cast("bigint"))
-
-
-def cumulate(df: DataFrame, ts_ms: str, max_ms: int, step_ms: int, keys: list[str], *aggs: Column) -> DataFrame:
-    """Cumulating windows: one row per key and window end that holds at least one row.
+def cumulate(df: DataFrame, ts_ms: str, max_ms: int, step_ms: int, keys: list[str], aggs: dict[str, Merged]) -> DataFrame:
+    """Cumulating windows (fixed start every ``max_ms``, end growing by ``step_ms``): one row per key and end that holds a row.
 
-    Each row is exploded to the ends of its own day (or ``max_ms`` period)
-    that come after it; the explode is at most ``max_ms / step_ms`` rows per
-    input row and is followed by a partial (map-side) aggregate.
+    Rows are aggregated once, in their own step; the steps of a period are then merged in order, and a total
+    stands for all ends up to the key's next step.
     """
-    ends = df.withColumn("_tw_end", F.explode(cumulate_ends_ms(F.col(ts_ms), max_ms, step_ms)))
-    out = ends.groupBy(*keys, "_tw_end").agg(*aggs)
-    start = F.floor((F.col("_tw_end") - F.lit(1)) / F.lit(max_ms)).cast("bigint") * F.lit(max_ms)
-    return out.select(*keys, F.timestamp_millis(start).alias("window_start"),
-                      F.timestamp_millis(F.col("_tw_end")).alias("window_end"),
-                      *[c for c in out.columns if c not in keys and c != "_tw_end"])
+    floor = lambda x, size: F.floor(x / F.lit(size)).cast("bigint") * F.lit(size)
+    steps = _by_pane(df, keys, {"_tw_start": floor(F.col(ts_ms), max_ms), "_tw_end": floor(F.col(ts_ms), step_ms) + F.lit(step_ms)}, aggs)
+    order = Window.partitionBy(*keys, "_tw_start").orderBy("_tw_end")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("_tw_end").over(order) - F.lit(step_ms), F.col("_tw_start") + F.lit(max_ms))
+    merged = steps.select(*keys, "_tw_start", "_tw_end", until.alias("_tw_until"), *(merge(F.col(name)).over(so_far).alias(name) for name, (_, merge) in aggs.items()))
+    return (merged.withColumn("_tw_end", F.explode(F.sequence("_tw_end", "_tw_until", F.lit(step_ms).cast("bigint"))))
+            .select(*keys, F.timestamp_millis("_tw_start").alias("window_start"), F.timestamp_millis("_tw_end").alias("window_end"), *aggs))
 
 
 def sessions(df: DataFrame, keys: list[str], ts: str, gap_ms: int, tie: list[str] | None = None) -> DataFrame:

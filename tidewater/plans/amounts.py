@@ -314,7 +314,7 @@ GROUP BY brand_id, ws
 def window_cumulate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per brand, cumulative daily totals emitted every hour (fixed day start, growing end)."""
     ev = events(spark, base_dir, F.col("amount").isNotNull())
-    out = windows.cumulate(ev, "event_ms", 86_400_000, 3_600_000, ["brand_id"], F.sum("amount").alias("total"))
+    out = windows.cumulate(ev, "event_ms", 86_400_000, 3_600_000, ["brand_id"], {"total": (F.sum("amount"), F.sum)})
     return out.select("brand_id", "window_start", "window_end", "total")
 
 
