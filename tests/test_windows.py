@@ -28,6 +28,18 @@ def found(df):
         "k", F.unix_millis("window_start").alias("s"), F.unix_millis("window_end").alias("e"), "n", "total", "least").collect()}
 
 
+@pytest.mark.parametrize(("size", "slide"), [(60, 15), (50, 20), (40, 40)])
+def test_sliding_windows_hold_the_rows_between_their_bounds(spark, size, slide):
+    data, held = rows(size), {}
+    for k, ts, v in data:
+        for start in range(-600, 3000, slide) if ts is not None else ():
+            start -= start % slide
+            if start <= ts < start + size:
+                held.setdefault((k, start, start + size), []).append(v)
+    df = spark.createDataFrame(data, "k long, ts long, v long")
+    assert found(windows.sliding(df, "ts", size, slide, ["k"], aggregates())) == totals(held)
+
+
 def test_cumulating_windows_hold_the_rows_since_their_start(spark):
     data, held = rows(7), {}
     for k, ts, v in data:
@@ -40,7 +52,7 @@ def test_cumulating_windows_hold_the_rows_since_their_start(spark):
     assert found(windows.cumulate(df, "ts", 240, 20, ["k"], aggregates())) == totals(held)
 
 
-@pytest.mark.parametrize("job", ["cumulate"])
+@pytest.mark.parametrize("job", ["sliding", "cumulate"])
 def test_rows_are_not_multiplied_before_they_are_added_up(spark, job):
     df = spark.range(1000).selectExpr("id as k", "id * 7 as ts", "id as v")
     plan = getattr(windows, job)(df, "ts", 240, 20, ["k"], aggregates())._jdf.queryExecution().optimizedPlan().toString()

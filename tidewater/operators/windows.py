@@ -8,6 +8,7 @@ segmented scan so a hot key is cut into parallel chunks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,9 +48,27 @@ def _by_pane(df: DataFrame, keys: list[str], pane: dict[str, Column], aggs: dict
     return df.groupBy(*keys, *(c.alias(name) for name, c in pane.items())).agg(*(part.alias(name) for name, (part, _) in aggs.items()))
 
 
-def sliding(df: DataFrame, ts: str, size: str, slide: str, keys: list[str], *aggs: Column) -> DataFrame:
-    """Aggregate per key and sliding window; each row counts once in every window that holds it."""
-    return _window_agg(df, F.window(ts, size, slide), keys, aggs)
+def sliding(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int, keys: list[str], aggs: dict[str, Merged]) -> DataFrame:
+    """Aggregate per key and sliding window; each row counts once in every window that holds it.
+
+    Rows are aggregated once, in panes that no window cuts.  The first pane of a window then looks ahead to
+    the window's end, so a task holds its panes but never one total for each row and window.
+    """
+    pane_ms = math.gcd(size_ms, slide_ms)
+    at = F.col("_tw_pane")
+    panes = _by_pane(df, keys, {"_tw_pane": F.floor(F.col(ts_ms) / F.lit(pane_ms)).cast("bigint") * F.lit(pane_ms)}, aggs)
+    order = Window.partitionBy(*keys).orderBy("_tw_pane")
+    ahead = {name: F.array(*[merge(F.col(name)).over(order.rangeBetween(0, i * pane_ms)) for i in range(size_ms // pane_ms)])
+             for name, (_, merge) in aggs.items()}
+    seen = panes.select(*keys, "_tw_pane", F.lag("_tw_pane").over(order).alias("_tw_before"), *(c.alias(name) for name, c in ahead.items()))
+    # The windows that hold this pane and none before it.
+    slot = lambda x: F.floor(x / F.lit(slide_ms)).cast("bigint") * F.lit(slide_ms)
+    first, last = slot(F.greatest("_tw_before", at - F.lit(size_ms))) + F.lit(slide_ms), slot(at)
+    start = F.col("_tw_start")
+    reach = ((start + F.lit(size_ms) - at) / F.lit(pane_ms)).cast("int")
+    return (seen.withColumn("_tw_start", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("bigint")))))
+            .select(*keys, F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + F.lit(size_ms)).alias("window_end"),
+                    *(F.element_at(name, reach).alias(name) for name in aggs)))
 
 
 def cumulate(df: DataFrame, ts_ms: str, max_ms: int, step_ms: int, keys: list[str], aggs: dict[str, Merged]) -> DataFrame:

@@ -297,8 +297,8 @@ GROUP BY brand_id, ws
 
 def window_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per brand, event counts in 1-hour windows sliding every 15 minutes."""
-    ev = _event_time(events(spark, base_dir))
-    return windows.sliding(ev, "event_ts", "1 hour", "15 minutes", ["brand_id"], F.count(F.lit(1)).alias("cnt"))
+    ev = events(spark, base_dir)
+    return windows.sliding(ev, "event_ms", 3_600_000, 900_000, ["brand_id"], {"cnt": (F.count(F.lit(1)), F.sum)})
 
 
 WINDOW_SLIDING_SQL = f"""
