@@ -63,3 +63,9 @@ def test_windows_close_as_in_a_replay(spark, seed):
     assert {r.window_end_ms: (r.strict_closed_ms, r.strict_n_late) for r in found} == strict
     assert sum(r.n_rows for r in found) == len(reads)
     assert skipping != strict
+
+
+def test_hits_are_scanned_once_for_both_rules(spark):
+    rows = spark.createDataFrame([(p, 10 * i + p, 1000 * i, 990 * i) for i in range(50) for p in range(3)], "part long, seq long, clock long, ts long")
+    plan = window_closings(rows, "part", "seq", "clock", "ts", SIZE, DELAY, IDLE)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 3  # marks of the partitions, moments, window ends

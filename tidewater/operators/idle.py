@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import window_end_ms
-from tidewater.operators.scan import Running, last_value, running_max, segmented_scan
+from tidewater.operators.scan import Cuts, Running, last_value, plan_cuts, running_max, segmented_scan
 
 READ, IDLE = 0, 1
 
@@ -30,41 +30,41 @@ def partition_clocks(reads: DataFrame, partition: str, order: str, clock: str, t
         "_mark_before": running_max(F.col(ts), inclusive=False),
     })
     silent_since = F.col("_before.v.at")
-    read = seen.select(F.col(clock).alias("at"), F.lit(READ).alias("kind"), F.col(order).alias("seq"), partition, F.col("_mark").alias("mark"))
-    paused = seen.where(F.col(clock) - silent_since > idle_ms).select(
-        (silent_since + idle_ms).alias("at"), F.lit(IDLE).alias("kind"), F.col("_before")[order].alias("seq"), partition, F.col("_mark_before").alias("mark"))
+    moment = lambda at, kind, seq, mark: F.struct(at.alias("at"), F.lit(kind).alias("kind"), seq.alias("seq"), mark.alias("mark"))
+    read = moment(F.col(clock), READ, F.col(order), F.col("_mark"))
+    paused = moment(silent_since + idle_ms, IDLE, F.col("_before")[order], F.col("_mark_before"))
+    changes = seen.select(partition, F.inline(F.when(F.col(clock) - silent_since > idle_ms, F.array(read, paused)).otherwise(F.array(read))))
     ended = reads.groupBy(partition).agg(F.max(clock).alias("at"), F.max(order).alias("seq"), F.max(ts).alias("mark")).select(
-        (F.col("at") + idle_ms).alias("at"), F.lit(IDLE).alias("kind"), "seq", partition, "mark")
-    return read.unionByName(paused).unionByName(ended)
+        partition, (F.col("at") + idle_ms).alias("at"), F.lit(IDLE).alias("kind"), "seq", "mark")
+    return changes.unionByName(ended)
 
 
-def closing_moments(clocks: DataFrame, partition: str, ends: DataFrame, delay_ms: int, skip_idle: bool) -> DataFrame:
-    """For each window end in ``ends`` (window_end_ms): ``closed``, the first moment with the watermark at or past it.
+def closing_moments(clocks: DataFrame, partition: str, names: list, ends: DataFrame, size_ms: int, delay_ms: int, cuts: Cuts) -> DataFrame:
+    """For each window end in ``ends`` (window_end_ms): the first moments with the watermark at or past it.
 
-    The watermark is the smallest mark of the partitions less ``delay_ms``; with ``skip_idle``, of those not
-    idle, or the largest mark if all are.  Null if the input ends before.  The partitions are the columns
-    of one scan over all moments, so their number is that of a topic's partitions, not of its keys.
+    The watermark is the smallest mark of the partitions less ``delay_ms``: for ``closed``, of those not idle,
+    or the largest mark if all are; for ``strict``, of all.  Null if the input ends before.  The partitions
+    (``names``) are the columns of one scan over all moments, so their number is that of a topic's partitions,
+    not of its keys.  ``cuts`` split the moments by time.
     """
-    names = sorted(r[0] for r in clocks.select(partition).distinct().collect())
-    if not skip_idle:
-        clocks = clocks.where(F.col("kind") == READ)
     state = {f"_p{i}": Running("max", F.when(F.col(partition) == name, F.struct("at", "kind", "seq", "mark"))) for i, name in enumerate(names)}
-    marked = segmented_scan(clocks, [], ["at", "kind", "seq"], state)
+    marked = segmented_scan(clocks, [], ["at", "kind", "seq"], state, cuts=cuts)
     marks = [F.col(f"_p{i}.mark") for i in range(len(names))]
     nothing = [F.lit(None).cast("bigint")] * 2  # least and greatest skip nulls, and want two columns
-    if skip_idle:
-        active = [F.when(F.col(f"_p{i}.kind") == READ, m) for i, m in enumerate(marks)]
-        mark = F.coalesce(F.least(*active, *nothing), F.greatest(*marks, *nothing))
-    else:
-        mark = F.when(reduce(Column.__and__, [m.isNotNull() for m in marks], F.lit(True)), F.least(*marks, *nothing))
-    moment = F.struct("at", "kind", "seq")
-    reached = marked.select((-mark).alias("down"), moment.alias("moment")).groupBy("down").agg(F.min("moment").alias("moment")).where("down is not null")
-    wanted = ends.select((-(F.col("window_end_ms") + delay_ms)).alias("down"), F.lit(1).alias("asks"), "window_end_ms")
-    # From the largest mark down, the earliest moment so far is the first one at which the mark was as high.
-    both = reached.select("down", F.lit(0).alias("asks"), F.lit(None).cast("bigint").alias("window_end_ms"), "moment").unionByName(
-        wanted, allowMissingColumns=True)
-    found = segmented_scan(both, [], ["down", "asks"], {"closed": Running("min", F.col("moment"))})
-    return found.where("asks = 1").select("window_end_ms", "closed")
+    active = [F.when(F.col(f"_p{i}.kind") == READ, m) for i, m in enumerate(marks)]
+    closed = F.coalesce(F.least(*active, *nothing), F.greatest(*marks, *nothing))
+    strict = F.when(reduce(Column.__and__, [m.isNotNull() for m in marks], F.lit(True)), F.least(*marks, *nothing))
+    # A watermark closes all windows up to the last end that it has reached, so one moment for each end will do.
+    down = lambda mark: -F.floor((mark - delay_ms) / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
+    moment, rules = F.struct("at", "kind", "seq"), {"closed": closed, "strict": strict}
+    reached = (marked.select(moment.alias("moment"), F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), down(m).alias("down")) for r, m in rules.items()])).alias("end"))
+               .where("end.down is not null").groupBy("end.down").agg(*(F.min(F.when(F.col("end.rule") == r, F.col("moment"))).alias(r) for r in rules)))
+    wanted = ends.select((-F.col("window_end_ms")).alias("down"), F.lit(1).alias("asks"), "window_end_ms")
+    # From the largest end down, the earliest moment so far is the first one at which the watermark was as high.
+    both = wanted.unionByName(reached.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+    spread = plan_cuts(wanted, F.col("down"), min_buckets=ends.sparkSession.sparkContext.defaultParallelism)
+    found = segmented_scan(both, [], ["down", "asks"], {f"_{r}": Running("min", F.col(r)) for r in rules}, cuts=spread)
+    return found.where("asks = 1").select("window_end_ms", *(F.col(f"_{r}").alias(r) for r in rules))
 
 
 def window_closings(reads: DataFrame, partition: str, order: str, clock: str, ts: str, size_ms: int, delay_ms: int, idle_ms: int) -> DataFrame:
@@ -77,8 +77,9 @@ def window_closings(reads: DataFrame, partition: str, order: str, clock: str, ts
     reads = reads.select(partition, order, clock, ts, window_end_ms(F.col(ts), size_ms).alias("window_end_ms")).dropDuplicates([order])
     clocks = partition_clocks(reads, partition, order, clock, ts, idle_ms)
     ends = reads.select("window_end_ms").distinct()
-    closings = closing_moments(clocks, partition, ends, delay_ms, True).join(
-        closing_moments(clocks, partition, ends, delay_ms, False).withColumnRenamed("closed", "strict"), "window_end_ms")
+    names = sorted(r[0] for r in reads.select(partition).distinct().collect())
+    cuts = plan_cuts(reads, F.col(clock), min_buckets=reads.sparkSession.sparkContext.defaultParallelism)
+    closings = closing_moments(clocks, partition, names, ends, size_ms, delay_ms, cuts)
     late = lambda c: F.count(F.when(F.struct(F.col(clock).alias("at"), F.lit(READ).alias("kind"), F.col(order).alias("seq")) > F.col(c), 1))
     return (reads.join(closings, "window_end_ms").groupBy("window_end_ms")
             .agg(F.count("*").alias("n_rows"), F.first("closed.at").alias("closed_ms"), late("closed").alias("n_late"),
