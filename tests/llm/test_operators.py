@@ -155,6 +155,11 @@ def test_boilerplate_needs_the_same_documents_on_every_host(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == {*range(21), *range(60, 81)}
 
 
+def test_shingles_are_counted_in_all_documents(spark):
+    counts = near_copies.shingle_counts(spark.range(6000).selectExpr("concat('one two three four five ', id) text"), 5)
+    assert counts.max() == 6000 and counts.sum() == 12000
+
+
 def test_licenses_match_brute_force(spark, empty):
     texts = [None, "", "MIT License", "the mit-license, Apache   License and mit license", "GNU General Public License v3",
              "licensed under the Apache License, Version 2.0", "mit licenses", "SPDX-License-Identifier: MPL-2.0", "éapache license",

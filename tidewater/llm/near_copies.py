@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from tidewater.session import free_shuffle_files, new_work_dir
 
 SET = "doc_id long, _tw_text long, n long, digest long, prefix array<long>, bins binary"
 LEAST_BINS = 128
+COUNT_BINS, COUNT_PARTS = 1 << 20, 64
 
 
 def shingles(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +38,9 @@ def _sets(width: int, percent: int, common):
     """Size, digest and prefix of each document's set; similar sets share a shingle of their prefixes."""
 
     def run(batches):
-        often, counts = common.value
         for batch in blocks(batches, "text"):
             text, h = shingles(batch.column("text"), width)
-            rank = np.zeros(len(h), np.int64)
-            if len(often):
-                at = np.minimum(np.searchsorted(often, h), len(often) - 1)
-                rank = np.where(often[at] == h, counts[at], 0)
+            rank = common.value[(h % np.uint64(COUNT_BINS)).astype(np.int64)]
             order = np.lexsort((h, rank, text))
             n = np.bincount(text, minlength=batch.num_rows)
             edges = np.r_[0, np.cumsum(n)]
@@ -61,21 +60,34 @@ def _sets(width: int, percent: int, common):
     return run
 
 
-def _common_shingles(docs: DataFrame, width: int, sample_docs: int, least: int = 4):
-    """Shingles that recur in a sample of documents, with their counts.
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many documents hold the shingles of each hash bin, over all documents.
 
-    They only set the order in which sets are searched, so the sample never changes a result."""
-    share = sample_docs / max(docs.count(), 1)
+    Bins that hold no more than twice the average count as zero: their shingles are rare."""
 
-    def run(batches):
+    def count(batches):
+        counts = np.zeros(COUNT_BINS, np.int64)
         for batch in blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(shingles(batch.column("text"), width)[1].view(np.int64))], ["h"])
+            h = shingles(batch.column("text"), width)[1]
+            counts += np.bincount((h % np.uint64(COUNT_BINS)).astype(np.int64), minlength=COUNT_BINS)
+        rows = [(i, part.tobytes()) for i, part in enumerate(np.split(counts, COUNT_PARTS)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary()))], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(COUNT_BINS // COUNT_PARTS, np.int64), None
+        for batch in batches:
+            part = batch.column("part")[:1]
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([part, pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(1 << 30)) / float(1 << 30)
-    often = docs.where(draw < share).select("text").mapInArrow(run, "h long").groupBy("h").count().where(F.col("count") >= least).toArrow()
-    h = often.column("h").to_numpy().view(np.uint64)
-    order = np.argsort(h)
-    return h[order], often.column("count").to_numpy()[order]
+    schema = "part long, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
+    counts = np.zeros((COUNT_PARTS, COUNT_BINS // COUNT_PARTS), np.int64)
+    for part, row in zip(found.column("part").to_pylist(), found.column("counts").to_pylist()):
+        counts[part] = np.frombuffer(row, np.int64)
+    counts = counts.ravel()
+    return np.where(counts > 2 * counts.mean(), counts, 0)
 
 
 def most_shared(a: bytes, b: bytes) -> tuple[int, int]:
@@ -142,14 +154,15 @@ def components(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
                  .where("a > b").distinct())
 
 
-def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, sample_docs: int = 4000) -> DataFrame:
+def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent``/100.
 
     Adds n_shingles and component_id (the smallest doc_id that links lead to) to ``docs``.  Null and
     empty texts have no shingles and stay alone; a text of fewer words is one shingle; rows that repeat
     a doc_id or a text are kept.
 
-    Equal sets share one answer.  Each different set is listed under the shingles of its prefix, and
+    Equal sets share one answer.  Each different set is listed under the shingles of its prefix, those that
+    are rare in all documents first, and
     sizes, places in the lists and counts by hash rule pairs out before any text is compared.  First each set meets only
     one set of each list, its centre; sets tied together by this need no further comparison with each
     other, so only pairs across the groups found so far are left for the second pass.  The centre is the
@@ -160,7 +173,7 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, sample_
     path = new_work_dir(spark, "near-copies")
     docs = docs.drop("n_shingles", "component_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("_tw_text"), "text")
-    common = spark.sparkContext.broadcast(_common_shingles(rows, width, sample_docs))
+    common = spark.sparkContext.broadcast(shingle_counts(rows, width))
     rows.mapInArrow(_sets(width, percent, common), SET).write.parquet(f"{path}/sets")
     sets = spark.read.schema(SET).parquet(f"{path}/sets")
     sets.where("n > 0").groupBy("digest").agg(
