@@ -155,6 +155,13 @@ def test_boilerplate_needs_the_same_documents_on_every_host(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == {*range(21), *range(60, 81)}
 
 
+def test_clean_text_lacks_the_lines_that_a_host_repeats(spark):
+    own = lambda i: " ".join(chr(97 + i) + chr(97 + k) for k in range(26))
+    rows = [(i, f"Page {i}\n\n{own(i)}\n  Imprint \n", "host") for i in range(21)] + [(50, "Page 1\nimprint", "other"), (51, None, "host"), (52, "", "host")]
+    found = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.clean_text for r in found} == {**{i: f"\n{own(i)}\n" for i in range(21)}, 50: "Page 1\nimprint", 51: None, 52: ""}
+
+
 def test_shingles_are_counted_in_all_documents(spark):
     counts = near_copies.shingle_counts(spark.range(6000).selectExpr("concat('one two three four five ', id) text"), 5)
     assert counts.max() == 6000 and counts.sum() == 12000

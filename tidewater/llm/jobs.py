@@ -70,8 +70,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality rules for every document."""
-    return quality.quality_rules(table(spark, base_dir, "documents"))
+    """Quality rules for every document, with a digest of the text that is left without boilerplate."""
+    judged = quality.quality_rules(table(spark, base_dir, "documents"))
+    return judged.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def _statistics(width: int):
             new = [np.diff(w.offsets), per_text(_STARTS_CHARACTER[data] & NOT_SPACE[data]), per_text(_SYMBOL[data]),
                    repeats, np.diff(repeated[w.offsets])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"), batch.column("_text"), *(pa.array(c, pa.int64()) for c in new)],
-                ["doc_id", "source", "_text", *STATISTICS])
+                [batch.column("doc_id"), batch.column("source"), batch.column("_text"), batch.column("text"), *(pa.array(c, pa.int64()) for c in new)],
+                ["doc_id", "source", "_text", "text", *STATISTICS])
 
     return run
 
@@ -48,27 +48,28 @@ def quality_rules(docs: DataFrame, width: int = 8, host_docs: int = 20, least_le
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words in windows of
     ``width`` words that recur in the text), base_failed (under 20 words, or over 30% repeated),
-    line_share_left and kept.  Null and empty texts have no words and fail.  Documents without a
+    line_share_left, kept and clean_text (the text without boilerplate lines).  Null and empty texts have no words and fail.  Documents without a
     source share one host.
     """
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", F.xxhash64("text").alias("_text"))
     known = rows.select("doc_id", "source", "_text", "text").mapInArrow(
-        _statistics(width), "doc_id long, source string, _text long, " + ", ".join(f"{c} long" for c in STATISTICS))
+        _statistics(width), "doc_id long, source string, _text long, text string, " + ", ".join(f"{c} long" for c in STATISTICS))
     row = F.struct("doc_id", "_text")  # equal to itself even if the id is null
-    line = lambda x: F.struct(F.xxhash64(F.regexp_replace(F.lower(F.trim(x)), "[0-9]+", "0")).alias("line"), F.length(x).alias("size"))
-    lines = F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), line)
-    rows = rows.select("doc_id", "source", "_text", lines.alias("lines"))
-    common = (rows.select("doc_id", "source", "_text", F.array_distinct(F.transform("lines", lambda x: x["line"])).alias("line"))
-              .distinct().select("source", F.explode("line").alias("line"))
+    line = lambda x: F.xxhash64(F.regexp_replace(F.lower(F.trim(x)), "[0-9]+", "0"))
+    written = lambda x: F.trim(x) != ""
+    rows = rows.select("doc_id", "source", "_text", F.array_distinct(F.transform(F.filter(F.split("text", "\n"), written), line)).alias("line"))
+    common = (rows.distinct().select("source", F.explode("line").alias("line"))
               .groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > host_docs)
               .select("source", "line", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
-    lost = (rows.select("doc_id", "source", "_text", F.inline("lines"))
+    lost = (rows.select("doc_id", "source", "_text", F.explode("line").alias("line"))
             .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
-            .join(common, ["source", "line", "salt"]).groupBy(row.alias("_row")).agg(F.sum("size").alias("lost")))
-    size = rows.select(row.alias("_row"), F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["size"]).alias("size"))
-    left = (lost.join(size.groupBy("_row").agg(F.sum("size").alias("size")), "_row")
-            .select("_row", (1 - F.col("lost") / F.col("size")).alias("left")))
+            .join(common, ["source", "line", "salt"]).groupBy(row.alias("_row"), "source").agg(F.collect_set("line").alias("lost")))
+    size = lambda lines: F.aggregate(F.filter(lines, written), F.lit(0).cast("long"), lambda n, x: n + F.length(x))
+    clean = F.when(F.col("lost").isNull(), F.col("text")).otherwise(
+        F.array_join(F.filter(F.split("text", "\n"), lambda x: ~written(x) | ~F.array_contains("lost", line(x))), "\n"))
+    left = F.when(F.col("lost").isNotNull(), size(F.split("clean_text", "\n")) / size(F.split("text", "\n")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (known.join(left, row == F.col("_row"), "left")
-            .select("doc_id", *STATISTICS, failed.alias("base_failed"), F.coalesce("left", F.lit(1.0)).alias("line_share_left"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("line_share_left") >= least_left)))
+    judged = (known.withColumn("_row", row).join(lost, ["_row", "source"], "left").withColumn("clean_text", clean)
+              .select("doc_id", *STATISTICS, failed.alias("base_failed"), F.coalesce(left, F.lit(1.0)).alias("line_share_left"), "clean_text"))
+    return judged.select("doc_id", *STATISTICS, "base_failed", "line_share_left",
+                         (~F.col("base_failed") & (F.col("line_share_left") >= least_left)).alias("kept"), "clean_text")
