@@ -167,6 +167,11 @@ def test_shingles_are_counted_in_all_documents(spark):
     assert counts.max() == 6000 and counts.sum() == 12000
 
 
+def test_rare_shingles_are_counted_too(spark):
+    texts = spark.range(300).selectExpr("concat_ws(' ', transform(sequence(1, 5000), i -> id * 5000 + i)) text")
+    assert near_copies.shingle_counts(texts, 5).sum() == 300 * 4996
+
+
 def test_licenses_match_brute_force(spark, empty):
     texts = [None, "", "MIT License", "the mit-license, Apache   License and mit license", "GNU General Public License v3",
              "licensed under the Apache License, Version 2.0", "mit licenses", "SPDX-License-Identifier: MPL-2.0", "éapache license",

@@ -63,7 +63,7 @@ def _sets(width: int, percent: int, common):
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many documents hold the shingles of each hash bin, over all documents.
 
-    Bins that hold no more than twice the average count as zero: their shingles are rare."""
+    The rare shingles' counts stay exact too: against them, one that a few dozen documents share stands out."""
 
     def count(batches):
         counts = np.zeros(COUNT_BINS, np.int64)
@@ -86,8 +86,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     counts = np.zeros((COUNT_PARTS, COUNT_BINS // COUNT_PARTS), np.int64)
     for part, row in zip(found.column("part").to_pylist(), found.column("counts").to_pylist()):
         counts[part] = np.frombuffer(row, np.int64)
-    counts = counts.ravel()
-    return np.where(counts > 2 * counts.mean(), counts, 0)
+    return counts.ravel()
 
 
 def most_shared(a: bytes, b: bytes) -> tuple[int, int]:
