@@ -113,7 +113,7 @@ def _may_be_similar(percent: int):
 def _similar(width: int, percent: int):
     def run(batches):
         for whole in batches:
-            for batch in blocks([whole], "text_a", 4 << 20):
+            for batch in blocks([whole], "text_a"):
                 keys = []
                 for side in ("text_a", "text_b"):
                     pair, h = shingles(batch.column(side), width)

@@ -38,24 +38,26 @@ def _packets(width: int, buckets: int):
     """
 
     def run(batches):
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", 8 << 20):  # fewer blocks make fewer packets
             batch = batch.take(pc.sort_indices(batch.column("_tw_id")))
             w = words(batch.column("text"), NOT_SPACE, lower=False)
-            h = windows(w.hashes, width)
-            owner = owners(w.offsets)
-            at = np.flatnonzero(owner[: len(h)] == owner[width - 1 :]) if len(h) else np.zeros(0, np.int64)
+            offsets, h = w.offsets, windows(w.hashes, width)
+            del w  # large, like the arrays below, which are kept narrow
+            owner = owners(offsets).astype(np.int32)
+            at = np.flatnonzero(owner[: len(h)] == owner[width - 1 :]).astype(np.int32) if len(h) else np.zeros(0, np.int32)
             if not len(at):
                 continue
             ids, texts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_tw_id", "_tw_text"))
             at = at[np.argsort(h[at], kind="stable")]
-            new = np.r_[True, h[at][1:] != h[at][:-1]]
-            first = ids[owner[at[new]]][np.cumsum(new) - 1]
-            repeat = ids[owner[at]] > first
+            ordered = h[at]
+            new = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+            del ordered
+            repeat = ids[owner[at]] > np.repeat(ids[owner[at[new]]], np.diff(new, append=len(at)))
             rows = []
 
             def add(bucket, places, ask):
                 docs, firsts = np.unique(owner[places], return_index=True)
-                table = np.stack([ids[docs], texts[docs], w.offsets[docs], firsts])
+                table = np.stack([ids[docs], texts[docs], offsets[docs], firsts])
                 rows.append((bucket, h[places].tobytes() if ask else None, _pack(places), table.astype(np.int64).tobytes()))
 
             for part, ask in ((np.sort(at[~repeat]), True), (np.sort(at[repeat]), False)):

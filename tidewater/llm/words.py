@@ -112,8 +112,11 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def blocks(batches, column: str, most: int = 8 << 20):
-    """Cut Arrow batches into slices of about ``most`` bytes of text, one row at least."""
+def blocks(batches, column: str, most: int = 1 << 20):
+    """Cut Arrow batches into slices of about ``most`` bytes of text, one row at least.
+
+    The arrays of words take many times the memory of their text, so slices are small.
+    """
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         start = 0
