@@ -72,6 +72,13 @@ def test_repeats_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_cut_from_each_of_several_equal_rows(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, passage), *[(2, f"own {passage} words {passage} end")] * 3, *[(None, f"{passage} last")] * 2]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 9, r.n_removed, r.text) for r in found) == [(1, 0, passage), *[(2, 40, "own words end")] * 3, *[(9, 20, "last")] * 2]
+
+
 def test_near_copies_match_brute_force(docs, empty):
     sets = {}
     for doc, text, *_ in corpus():

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidewater.llm import language, near_copies
+from tidewater.llm import language, near_copies, repeats
 
 
 class Shared:
@@ -38,3 +38,13 @@ def test_arrays_take_a_few_times_the_text(task):
         assert tracemalloc.get_traced_memory()[1] < 8 * batch.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_a_larger_corpus_has_more_parts_to_cut_not_larger_ones(spark, monkeypatch):
+    def measured(width):
+        return lambda rows, replies: pa.table({"doc_id": [0], "text": [""], "n_words": [rows.nbytes + replies.nbytes], "n_removed": [0], "kept_sha256": [""]})
+
+    monkeypatch.setattr(repeats, "_cut", measured)
+    docs = spark.range(2400).selectExpr("id doc_id", "repeat(concat(id + 10000, ' '), 3500) text")
+    sizes = [r.n_words for r in repeats.remove_repeats(docs).collect()]
+    assert sum(sizes) > 2400 * 21_000 and max(sizes) < 14 << 20
