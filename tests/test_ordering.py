@@ -1,6 +1,7 @@
 """Order-dependent operators give the same rows whatever the bucket count (hot key included)."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import windows
 from tidewater.operators.joins import as_of
-from tidewater.operators.ordering import bounded_frame_list
+from tidewater.operators.ordering import bounded_frame_list, plan_cuts
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,17 @@ def test_count_sliding_matches_window(spark, rows, buckets):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_count_sliding_cuts_only_the_large_keys(spark, rows, monkeypatch):
+    """Key 1 has some 800 rows and is cut; the others, one of them null, are taken whole."""
+    rows = rows.unionByName(rows.where("k = 2").withColumns({"k": F.lit(None).cast("long"), "seq": F.col("seq") + 5000}))
+    whole = windows.count_sliding(rows, ["k"], "seq", 10, 5, "v").collect()
+    monkeypatch.setattr(windows, "ROWS_PER_KEY", 200)
+    cuts = plan_cuts(rows, F.col("seq"), None, 200, keys=["k"])
+    assert len(cuts.slices) == 1 and cuts.count >= 4
+    assert Counter(windows.count_sliding(rows, ["k"], "seq", 10, 5, "v").collect()) == Counter(whole)
+    assert {r.k for r in whole} >= {None, 1, 2}
+
+
 def test_sessions_gap_is_inclusive(spark):
     df = spark.createDataFrame([(1, 0, 1), (1, 600_000, 2), (1, 1_200_001, 3), (2, 5, 4)], "k long, t long, id long")
     got = sorted((r.k, r.t, r.session_start) for r in windows.sessions(df, ["k"], "t", 600_000, tie=["id"]).collect())

@@ -7,6 +7,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.test_jobs_sql import CASES
+from tidewater.operators import windows
 from tidewater.plans import alerts, amounts, sessions
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -34,3 +35,8 @@ def test_scans_prune_columns(spark):
     assert "PushedFilters: [IsNotNull(brand_status), EqualTo(brand_status,1)]" in plan
     narrow = physical_plan(amounts.udaf_mergeable(spark, data_dir("sf0.001")), "formatted")
     assert "ReadSchema: struct<event_offset:bigint,brand_id:bigint,amount:double>" in narrow
+
+
+def test_count_windows_shuffle_the_rows_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 as k", "id as seq", "cast(id as double) as v")
+    assert physical_plan(windows.count_sliding(df, ["k"], "seq", 10, 5, "v")).count("Exchange") == 1

Sliding count windows shuffle each row once per key

Symptom: window_trigger_evict wrote 220 MB of shuffle files for 0.04 GB of events, and far more for each event once there were over two million of them.
Evidence: with one bucket the rows were dealt three times, by key struct and literal, by key struct, and by key columns; with several buckets every brand and hour was treated as if it spanned buckets.
Fix: keys are counted in slices and only those with more than 250,000 rows are cut into buckets; all others are numbered and framed after a single shuffle by the key columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 338 s, shuffle 5.58 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 4071 -> 1127 s, shuffle 35.06 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.39 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 898 -> 358 s, shuffle 5.04 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.56 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (
+    ROWS_PER_KEY,
     Cuts,
     Running,
     bucket_expr,
+    by_key_size,
     first_value,
     last_value,
     plan_cuts,
@@ -26,7 +28,7 @@ from tidewater.operators.scan import (
 )
 
 __all__ = [
-    "Cuts", "Running", "first_value", "last_value", "running_count", "running_max", "running_min",
+    "ROWS_PER_KEY", "Cuts", "Running", "by_key_size", "first_value", "last_value", "running_count", "running_max", "running_min",
     "running_sum", "segmented_scan", "plan_cuts", "with_high_water", "bounded_frame_list", "distinct_rows",
     "running_metrics",
 ]

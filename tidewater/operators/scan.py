@@ -22,18 +22,22 @@ Only associative aggregates are allowed: ``sum``, ``count``, ``min`` and
 Everything stays in DataFrame operations: one shuffle of the rows on
 ``(key, bucket)`` (reused by the chunk totals), a small shuffle of the chunk
 table, and a join that keeps the rows' partitioning.  When the input fits one
-bucket the operator is a plain window.
+bucket the operator is a plain window over the key columns, so later windows
+over the same keys need no further shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_KEY = 250_000
+KEY_SLICES = 8192
 QUANTILE_BUCKETS = 1024
 BROADCAST_CARRY_BUCKETS = 65_536
 MIN_ROWS_PER_BUCKET = 1_000
@@ -93,13 +97,15 @@ class Cuts:
     each quantile range is split again into ``sub`` equal-width ranges, so
     the bucket count grows with the data while the per-row bucket lookup
     stays a comparison tree of fixed depth plus one array lookup.  ``lo`` and
-    ``hi`` are the smallest and largest values.
+    ``hi`` are the smallest and largest values.  ``slices`` are the slices of
+    keys that the cuts are for; empty if they are for every key.
     """
 
     edges: tuple[int, ...] = ()
     sub: int = 1
     lo: int = 0
     hi: int = 0
+    slices: tuple[int, ...] = ()
 
     @property
     def count(self) -> int:
@@ -129,8 +135,20 @@ def bucket_expr(x: Column, cuts: Cuts) -> Column:
     return q * F.lit(cuts.sub) + s
 
 
+def _slice_of(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLICES))
+
+
+def by_key_size(df: DataFrame, keys: list[str], cuts: Cuts, scan: Callable[[DataFrame, Cuts], DataFrame]) -> DataFrame:
+    """``scan(rows, cuts)`` of the keys that ``cuts`` are for, and ``scan(rows, Cuts())`` of all others."""
+    if not cuts.slices:
+        return scan(df, cuts)
+    large = _slice_of(keys).isin(*cuts.slices)
+    return scan(df.where(~large), Cuts()).unionByName(scan(df.where(large), cuts))
+
+
 def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-              quantile_buckets: int = QUANTILE_BUCKETS, min_buckets: int = 1) -> Cuts:
+              quantile_buckets: int = QUANTILE_BUCKETS, min_buckets: int = 1, keys: list[str] | None = None) -> Cuts:
     """Cuts splitting ``by`` into ranges of about ``rows_per_bucket`` rows each.
 
     Runs one aggregate job (count, min, max and a quantile sketch); only the
@@ -138,7 +156,19 @@ def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None, rows_per_bu
     ``min_buckets`` asks for at least that many (with at least
     ``MIN_ROWS_PER_BUCKET`` rows each), so an order with no key is spread
     over the cluster even when it is small.
+
+    With ``keys``, only keys of more than ``rows_per_bucket`` rows are cut
+    (see :func:`by_key_size`).  They are counted in slices, so a task sends
+    at most ``KEY_SLICES`` counts however many keys there are; a slice has at
+    least the rows of its largest key.
     """
+    slices: tuple[int, ...] = ()
+    if keys and buckets is None:
+        counts = df.groupBy(_slice_of(keys).alias("slice")).count().where(F.col("count") > rows_per_bucket)
+        slices = tuple(sorted(r["slice"] for r in counts.collect()))
+        if not slices:
+            return Cuts()
+        df = df.where(_slice_of(keys).isin(*slices))
     steps = _QUANTILE_STEPS
     probs = [i / steps for i in range(1, steps)]
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(by).alias("lo"), F.max(by).alias("hi"),
@@ -151,7 +181,7 @@ def plan_cuts(df: DataFrame, by: Column, buckets: int | None = None, rows_per_bu
     qn = min(n, quantile_buckets)
     qs = row["q"]
     edges = tuple(sorted({int(qs[min(len(qs) - 1, round(i * steps / qn) - 1)]) for i in range(1, qn)}))
-    return Cuts(edges, max(1, math.ceil(n / qn)), int(row["lo"]), int(row["hi"]))
+    return Cuts(edges, max(1, math.ceil(n / qn)), int(row["lo"]), int(row["hi"]), slices)
 
 
 def segmented_scan(
@@ -175,6 +205,15 @@ def segmented_scan(
     if cuts is None:
         spread = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
         cuts = plan_cuts(df, F.col(by), buckets, min_buckets=spread)
+
+    def frame(part: list[str], inclusive: bool):
+        w = Window.partitionBy(*part).orderBy(*order)
+        return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+    if keys and not cuts:
+        rows = df.repartition(*keys).dropDuplicates(keys + distinct_on) if distinct_on else df
+        return rows.withColumns({name: _AGG[a.kind](a.expr).over(frame(keys, a.inclusive)) for name, a in aggs.items()})
+
     b = "_tw_bucket"
     kc = "_tw_key"
     vals = {name: f"_tw_v_{name}" for name in aggs}
@@ -190,12 +229,8 @@ def segmented_scan(
     if distinct_on:
         parts = parts.dropDuplicates(part + distinct_on)
 
-    def frame(inclusive: bool):
-        w = Window.partitionBy(*part).orderBy(*order)
-        return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-
     local = parts.withColumns({
-        name: _AGG[a.kind](F.col(vals[name])).over(frame(a.inclusive)) for name, a in aggs.items()
+        name: _AGG[a.kind](F.col(vals[name])).over(frame(part, a.inclusive)) for name, a in aggs.items()
     })
     helpers = [b, *vals.values()] + ([kc] if keys else [])
     if not cuts:

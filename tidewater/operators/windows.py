@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordering import (
+    ROWS_PER_KEY,
+    Cuts,
     Running,
     bounded_frame_list,
+    by_key_size,
     last_value,
     plan_cuts,
     running_count,
@@ -119,11 +122,14 @@ def count_groups(df: DataFrame, keys: list[str], order: str, n: int, value: str)
 def count_sliding(df: DataFrame, keys: list[str], order: str, size: int, every: int, value: str,
                   buckets: int | None = None) -> DataFrame:
     """Every ``every`` rows of a key, the count and sum over its last ``size`` rows (or fewer)."""
-    cuts = plan_cuts(df, F.col(order), buckets)
-    numbered = segmented_scan(df, keys, [order], {"_tw_n": running_count()}, cuts=cuts)
-    framed = bounded_frame_list(numbered, keys, order, size, F.col(value), "_tw_frame", cuts=cuts)
-    fire = framed.where(F.col("_tw_n") % every == 0)
-    return fire.select(
+    cuts = plan_cuts(df, F.col(order), buckets, ROWS_PER_KEY, keys=keys)
+
+    def fired(rows: DataFrame, cuts: Cuts) -> DataFrame:
+        numbered = segmented_scan(rows, keys, [order], {"_tw_n": running_count()}, cuts=cuts)
+        framed = bounded_frame_list(numbered, keys, order, size, F.col(value), "_tw_frame", cuts=cuts)
+        return framed.where(F.col("_tw_n") % every == 0)
+
+    return by_key_size(df, keys, cuts, fired).select(
         *keys, F.col(order).alias("trigger_offset"),
         F.least(F.col("_tw_n"), F.lit(size)).cast("int").alias("cnt"),
         F.aggregate(F.col("_tw_frame"), F.lit(None).cast("double"),
