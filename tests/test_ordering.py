@@ -59,6 +59,19 @@ def test_sessions_gap_is_inclusive(spark):
     assert got == [(1, 0, 0), (1, 600_000, 0), (1, 1_200_001, 1_200_001), (2, 5, 5)]
 
 
+def test_sessions_cut_only_the_large_keys(spark, rows, monkeypatch):
+    rows = rows.unionByName(rows.where("k = 2").withColumns({"k": F.lit(None).cast("long"), "seq": F.col("seq") + 5000}))
+    whole = windows.sessions(rows, ["k"], "ts", 2_000, tie=["seq"]).select("seq", "k", "session_start").collect()
+    opened, before = {}, {}
+    for r in sorted(rows.collect(), key=lambda r: (r.ts, r.seq)):
+        new = r.k not in before or r.ts - before[r.k] > 2_000
+        opened[r.k] = r.ts if new else opened[r.k]
+        before[r.k] = r.ts
+        assert (r.seq, r.k, opened[r.k]) in whole
+    monkeypatch.setattr(windows, "ROWS_PER_KEY", 200)
+    assert Counter(windows.sessions(rows, ["k"], "ts", 2_000, tie=["seq"]).select("seq", "k", "session_start").collect()) == Counter(whole)
+
+
 def test_as_of_takes_version_at_or_before_fact(spark):
     versions = spark.createDataFrame([(1, 10, 1, "a"), (1, 20, 2, "b"), (1, 20, 3, "c"), (1, 30, 4, None), (2, 5, 5, "z")],
                                      "k long, t long, seq long, name string")

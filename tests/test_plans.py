@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.test_jobs_sql import CASES
 from tidewater.operators import windows
-from tidewater.plans import alerts, amounts, sessions
+from tidewater.plans import alerts, amounts, enrich, sessions
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 JOBS = [job for job, _ in CASES] + [alerts.rising_amount_alert, amounts.map_project,
@@ -40,3 +40,15 @@ def test_scans_prune_columns(spark):
 def test_count_windows_shuffle_the_rows_once(spark):
     df = spark.range(1000).selectExpr("id % 7 as k", "id as seq", "cast(id as double) as v")
     assert physical_plan(windows.count_sliding(df, ["k"], "seq", 10, 5, "v")).count("Exchange") == 1
+
+
+def test_sessions_shuffle_the_rows_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 as k", "id * 10 as t")
+    assert physical_plan(windows.sessions(df, ["k"], "t", 60)).count("Exchange") == 1
+
+
+def test_both_sides_of_a_session_join_read_the_same_columns(spark):
+    """Then Spark forms the sessions once and reuses them."""
+    plan = physical_plan(enrich.join_session(spark, data_dir("sf0.001")), "formatted")
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "event_offset" in line]
+    assert len(read) == 2 and len(set(read)) == 1

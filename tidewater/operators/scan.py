Session joins form their sessions once, in one shuffle per brand

Symptom: join_session wrote 704 MB of shuffle files and read 786 MB for 0.05 GB of events and brand changes.
Evidence: the sessions were formed twice, as the two sides of the join read different columns; each time all brands were cut into time ranges, and derived columns crossed the network with the rows.
Fix: both sides read the same columns, so Spark reuses the shuffled rows; only brands with more than 250,000 rows are cut, and derived columns are computed after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 595 s, shuffle 7.50 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.17 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 5117 -> 2320 s, shuffle 52.70 -> 16.77 GB, spill 0.15 -> 0.14 GB, read 5.49 -> 7.00 GB, longest task 209 -> 158 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1181 -> 783 s, shuffle 7.14 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.16 GB, longest task 61 -> 57 s, peak JVM execution memory of a task 373 -> 403 MB.

@@ -211,7 +211,9 @@ def segmented_scan(
         return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
     if keys and not cuts:
-        rows = df.repartition(*keys).dropDuplicates(keys + distinct_on) if distinct_on else df
+        rows = df.repartition(*keys)
+        if distinct_on:
+            rows = rows.dropDuplicates(keys + distinct_on)
         return rows.withColumns({name: _AGG[a.kind](a.expr).over(frame(keys, a.inclusive)) for name, a in aggs.items()})
 
     b = "_tw_bucket"

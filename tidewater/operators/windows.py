@@ -99,14 +99,18 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_ms: int, tie: list[str
     row's time, then the latest session opening.
     """
     order = [ts] + (tie or [])
-    cuts = plan_cuts(df, F.col(ts))
-    prev = segmented_scan(df, keys, order, {"_tw_prev": last_value(order, F.col(ts), inclusive=False)},
-                          bucket_by=ts, cuts=cuts)
-    opens = (F.col("_tw_prev").isNull()) | (F.col(ts) - F.col("_tw_prev.v") > F.lit(gap_ms))
-    flagged = prev.withColumn("_tw_open", F.when(opens, F.struct(*[F.col(c) for c in order], F.col(ts).alias("v"))))
-    numbered = segmented_scan(flagged, keys, order, {"_tw_last_open": Running("max", F.col("_tw_open"))},
+    cuts = plan_cuts(df, F.col(ts), None, ROWS_PER_KEY, keys=keys)
+
+    def opened(rows: DataFrame, cuts: Cuts) -> DataFrame:
+        prev = segmented_scan(rows, keys, order, {"_tw_prev": last_value(order, F.col(ts), inclusive=False)},
+                              bucket_by=ts, cuts=cuts)
+        opens = (F.col("_tw_prev").isNull()) | (F.col(ts) - F.col("_tw_prev.v") > F.lit(gap_ms))
+        flagged = prev.withColumn("_tw_open", F.when(opens, F.struct(*[F.col(c) for c in order], F.col(ts).alias("v"))))
+        return segmented_scan(flagged, keys, order, {"_tw_last_open": Running("max", F.col("_tw_open"))},
                               bucket_by=ts, cuts=cuts)
-    return numbered.withColumn("session_start", F.col("_tw_last_open.v")).drop("_tw_prev", "_tw_open", "_tw_last_open")
+
+    return (by_key_size(df, keys, cuts, opened).withColumn("session_start", F.col("_tw_last_open.v"))
+            .drop("_tw_prev", "_tw_open", "_tw_last_open"))
 
 
 def count_groups(df: DataFrame, keys: list[str], order: str, n: int, value: str) -> DataFrame:

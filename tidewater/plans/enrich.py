@@ -137,15 +137,20 @@ def join_session(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _session_pairs(left: DataFrame, right: DataFrame, sessions_of) -> DataFrame:
-    """Tag both sides, form sessions over their union, then pair left and right rows per session."""
+    """Tag both sides, form sessions over their union, then pair left and right rows per session.
+
+    A pair takes its amount from the row that has one.  So both sides read
+    the same columns of the sessions, and these are formed once.
+    """
     tagged = (left.withColumn("_tw_side", F.lit(0))
               .unionByName(right.withColumn("_tw_side", F.lit(1)), allowMissingColumns=True))
     s = sessions_of(tagged)
-    lrows = s.where(F.col("_tw_side") == 0).select("brand_id", "session_start", "event_offset", "amount")
-    rrows = s.where(F.col("_tw_side") == 1).select("brand_id", "session_start", "change_seq")
+    lrows = s.where(F.col("_tw_side") == 0).alias("l")
+    rrows = s.where(F.col("_tw_side") == 1).alias("r")
     out = lrows.join(rrows, ["brand_id", "session_start"])
-    return out.select("event_offset", "change_seq", "brand_id",
-                      F.timestamp_micros(F.col("session_start")).alias("session_start"), "amount")
+    return out.select(F.col("l._id").alias("event_offset"), F.col("r._id").alias("change_seq"), "brand_id",
+                      F.timestamp_micros(F.col("session_start")).alias("session_start"),
+                      F.coalesce("l.amount", "r.amount").alias("amount"))
 
 
 JOIN_SESSION_SQL = f"""
