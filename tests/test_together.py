@@ -31,3 +31,12 @@ def test_one_member_with_very_many_items(spark):
     robot = spark.range(20_000).selectExpr("0L as m", "id as i")  # 200 million pairs of items
     found = {(r.item, r["rank"]): (r.other, r.members) for r in top_companions(robot.union(few), "m", "i", 2).where("item < 8").collect()}
     assert found[5, 1] == (6, 2) and found[5, 2] == (0, 1) and found[0, 1] == (1, 1) and len(found) == 16
+
+
+def test_no_job_runs_before_the_result_is_asked_for(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 6), (1, 6), (2, 5)], "m long, i long")
+    spark.sparkContext.setJobGroup("companions", "planning")
+    found = top_companions(rows, "m", "i", 5)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("companions")
+    assert sorted(map(tuple, found.collect())) == [(5, 1, 6, 1), (6, 1, 5, 1)]
+    assert top_companions(rows.where("i > 9"), "m", "i", 5).collect() == []

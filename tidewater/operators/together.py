@@ -52,12 +52,15 @@ def top_companions(rows: DataFrame, member: str, item: str, top: int, block_item
     popular items small.
     """
     rows = rows.select(F.col(member).alias("member"), F.col(item).cast("bigint").alias("item")).where("member is not null and item is not null")
-    blocks = 1 + (rows.agg(F.approx_count_distinct("item")).first()[0] or 0) // block_items
-    held = (rows.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
-            .groupBy("member", "block").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    # Counted within the query, which then reads its input once for this and for the pairs.
+    blocks = F.floor(rows.agg(F.approx_count_distinct("item")).scalar() / block_items) + 1
+    block_of = lambda x: F.pmod(F.xxhash64(x), blocks).cast("int")
+    held = rows.withColumn("block", block_of("item")).groupBy("member", "block").agg(F.array_sort(F.collect_set("item")).alias("items"))
     other = held.select("member", F.col("block").alias("other_block"), F.col("items").alias("others"))
+    # The items tell their block, so it need not cross the network with them.
     shared = (held.join(other, "member").where("block < other_block or (block = other_block and size(items) > 1)")
-              .groupBy("block", "other_block", "items", "others").agg(F.count("*").alias("n")))
+              .groupBy("items", "others").agg(F.count("*").alias("n"))
+              .withColumns({"block": block_of(F.col("items")[0]), "other_block": block_of(F.col("others")[0])}))
     found = shared.groupBy("block", "other_block").applyInArrow(_count(top), "item long, other long, members long")
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("members"), "other"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("item", "rank", "other", "members")
